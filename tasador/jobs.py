@@ -312,3 +312,357 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir, fit_models=False)
     return standardize(run.split_features, run.scaler).select("row_id", feature_array().alias("features"), "label")
 
+
+
+# ----------------------------------------------------------------------------- training
+
+def _run(spark: SparkSession, data_dir: str):
+    from tasador.plans.training import training_run
+
+    return training_run(spark, data_dir)
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric, categorical and target drift between the training and test splits."""
+    rows = _run(spark, data_dir).drift
+    return spark.createDataFrame(rows, "kind string, column string, drift double, threshold double, flagged boolean")
+
+
+def search_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree counts tried by the early-stopping search, their validation accuracy and the pick."""
+    search = _run(spark, data_dir).search
+    rows = [(n, acc, n == search.chosen) for n, acc in search.history]
+    return spark.createDataFrame(rows, "n_trees int, validation_accuracy double, chosen boolean")
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities and predicted band of every test listing."""
+    return _run(spark, data_dir).test_predictions.select("row_id", "label", "prediction", "probabilities")
+
+
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test listings predicted in their true band."""
+    from tasador.operators.evaluation import accuracy as acc
+
+    return acc(_run(spark, data_dir).test_predictions)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test listings by true and predicted band, all nine cells."""
+    from tasador.operators.evaluation import confusion_matrix as cm
+
+    return cm(_run(spark, data_dir).test_predictions)
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per band, with accuracy and averages."""
+    from tasador.operators.evaluation import classification_report as report, confusion_matrix as cm
+
+    return report(cm(_run(spark, data_dir).test_predictions))
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per true band: support, predicted counts, precision, recall, F1 and accuracy."""
+    from tasador.operators.evaluation import holdout_evaluation as holdout
+
+    return holdout(_run(spark, data_dir).test_predictions)
+
+
+def confidence_when_correct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean confidence of correct test predictions and the share above 0.6."""
+    from tasador.operators.evaluation import confidence_when_correct as confidence
+
+    return confidence(_run(spark, data_dir).test_predictions)
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per fold and its mean over the five folds."""
+    run = _run(spark, data_dir)
+    rows = [(k, n, a) for k, n, a in run.cv] + [(None, sum(n for _, n, _ in run.cv), run.cv_mean)]
+    return spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each feature, ranked largest first."""
+    run = _run(spark, data_dir)
+    order = {f: i for i, (f, _) in enumerate(run.importances)}
+    ranked = sorted(run.importances, key=lambda fi: (-fi[1], order[fi[0]]))
+    rows = [(f, v, i + 1) for i, (f, v) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def train_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row of the whole training run; also saves the bundle and metadata."""
+    from tasador.plans.bundle import save_bundle
+    from tasador.session import work_path
+
+    run = _run(spark, data_dir)
+    save_bundle(spark, run, work_path(spark, "bundle"))
+    row = (
+        run.split.total_rows, run.split.train_rows, run.split.test_rows, run.thresholds.p33, run.thresholds.p66,
+        run.search.chosen, _holdout_accuracy(run), run.cv_mean,
+    )
+    return spark.createDataFrame(
+        [row],
+        "total_rows bigint, train_rows bigint, test_rows bigint, p33 double, p66 double, chosen_trees int, "
+        "holdout_accuracy double, cv_mean double",
+    )
+
+
+def _holdout_accuracy(run) -> float:
+    from tasador.operators.evaluation import accuracy as acc
+
+    return float(acc(run.test_predictions).first()["accuracy"])
+
+
+def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run record, written as one JSON document next to a saved bundle and read back."""
+    from tasador.plans.bundle import read_json_document, save_bundle
+    from tasador.plans.training import metadata_frame
+    from tasador.session import work_path
+
+    base = save_bundle(spark, _run(spark, data_dir), work_path(spark, "bundle"))
+    return metadata_frame(spark, read_json_document(spark, f"{base}/metadata"))
+
+
+def acceptance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's cross-validated accuracy, per-class precision and recall and confidence
+    when correct against the stated goals."""
+    from tasador.config import CLASS_LABELS, TARGET_CLASS_PRECISION_RECALL, TARGET_CONFIDENCE, TARGET_CV_ACCURACY
+    from tasador.operators.evaluation import confidence_when_correct as confidence, confusion_matrix as cm
+    from tasador.operators.evaluation import per_class_metrics
+
+    run = _run(spark, data_dir)
+    metrics = {r["name"]: r for r in per_class_metrics(cm(run.test_predictions)).collect()}
+    conf = confidence(run.test_predictions).first()["mean_confidence"]
+    rows = [("cv_accuracy", run.cv_mean, TARGET_CV_ACCURACY)]
+    rows += [(f"precision_{c}", float(metrics[c]["precision"]), TARGET_CLASS_PRECISION_RECALL) for c in CLASS_LABELS]
+    rows += [(f"recall_{c}", float(metrics[c]["recall"]), TARGET_CLASS_PRECISION_RECALL) for c in CLASS_LABELS]
+    rows += [("confidence_when_correct", conf, TARGET_CONFIDENCE)]
+    df = spark.createDataFrame(rows, "target string, value double, threshold double")
+    return df.withColumn("met", F.coalesce(F.col("value") > F.col("threshold"), F.lit(False)))
+
+
+# ----------------------------------------------------------------------------- requests
+
+def request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded request files, one row per file."""
+    return L.read_table(spark, data_dir, "request_files")
+
+
+def read_requests_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record or line error per non-blank line of JSON Lines files."""
+    from tasador.sources import requests as R
+
+    return R.read_requests_jsonl(request_files(spark, data_dir))
+
+
+def read_requests_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of JSON documents: JSON Lines, one object or an array."""
+    from tasador.sources import requests as R
+
+    return R.read_requests_json(request_files(spark, data_dir))
+
+
+def read_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of CSV request files."""
+    from tasador.sources import requests as R
+
+    return R.read_requests_csv(request_files(spark, data_dir))
+
+
+def extract_markdown_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of fenced JSON blocks in Markdown files."""
+    from tasador.sources import requests as R
+
+    return R.extract_markdown_json(request_files(spark, data_dir))
+
+
+def extract_markdown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of pipe tables in Markdown files without JSON block records."""
+    from tasador.sources import requests as R
+
+    return R.extract_markdown_tables(request_files(spark, data_dir))
+
+
+def read_requests_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of Markdown files: JSON blocks first, then pipe tables."""
+    from tasador.sources import requests as R
+
+    return R.read_requests_markdown(request_files(spark, data_dir))
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of all request files, the reader chosen by suffix."""
+    from tasador.sources import requests as R
+
+    return R.read_requests(request_files(spark, data_dir))
+
+
+def _scoring_model(spark: SparkSession, data_dir: str):
+    from tasador.plans.bundle import scoring_model
+
+    return scoring_model(_run(spark, data_dir))
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation result of every parsed request."""
+    from tasador.plans import scoring as S
+
+    return S.validate_requests(read_requests(spark, data_dir)).select(*S.validated_columns())
+
+
+def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighborhood and property type codes of every parsed request record."""
+    from tasador.config import CATEGORICAL_COLUMNS as CATS
+    from tasador.operators.features import encode_categories
+    from tasador.plans.scoring import request_text
+
+    recs = read_requests(spark, data_dir).where(F.col("record").isNotNull())
+    texts = {c: request_text(F.try_element_at(F.col("record"), F.lit(c))) for c in CATS}
+    vocab = _scoring_model(spark, data_dir).vocabulary
+    coded = encode_categories(recs, vocab, text_columns=texts)
+    return coded.select(
+        "source", "position",
+        *[F.when(F.map_contains_key("record", c), F.col(c)).alias(c) for c in CATS],
+    )
+
+
+def _featurized(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans import scoring as S
+
+    model = _scoring_model(spark, data_dir)
+    return S.featurize_requests(S.validate_requests(read_requests(spark, data_dir)), model)
+
+
+def featurize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven-feature vector and unscaled price per m2 of every valid request."""
+    model = _scoring_model(spark, data_dir)
+    scaled = standardize(_featurized(spark, data_dir).where("valid"), model.scaler)
+    return scaled.select("source", "position", F.col("price_per_m2_raw").alias("price_per_m2"),
+                         feature_array().alias("features"))
+
+
+def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tasador.plans import scoring as S
+
+    model = _scoring_model(spark, data_dir)
+    return S.predict_requests(_featurized(spark, data_dir), model).where("valid")
+
+
+def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest class probabilities of every valid request."""
+    return _predicted(spark, data_dir).select("source", "position", "probabilities")
+
+
+def pick_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most probable band, its confidence and the unscaled price per m2 of each valid request."""
+    return _predicted(spark, data_dir).select(
+        "source", "position", F.lit("success").alias("status"), "prediction", "confidence",
+        F.col("price_per_m2_raw").alias("price_per_m2"), "probabilities",
+    )
+
+
+def listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Spanish analysis report of every successfully scored request."""
+    from tasador.plans.scoring import listing_report
+
+    picked = pick_class(spark, data_dir)
+    return picked.select(
+        "source", "position", "prediction", "confidence", "price_per_m2", "probabilities",
+        listing_report(F.col("prediction"), F.col("confidence"), F.col("price_per_m2"), F.col("probabilities"))
+        .alias("report"),
+    )
+
+
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result or error per parsed request."""
+    from tasador.plans.scoring import score_requests
+
+    return score_requests(read_requests(spark, data_dir), _scoring_model(spark, data_dir))
+
+
+def score_jsonl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON Lines files scored line by line, with line-numbered parse errors."""
+    from tasador.plans.scoring import score_requests
+
+    return score_requests(read_requests_jsonl(spark, data_dir), _scoring_model(spark, data_dir), key="line")
+
+
+def score_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw listing capture scored as a request (or given its validation error)."""
+    from tasador.plans.scoring import listing_requests, score_requests
+
+    requests = listing_requests(listing_rows(spark, data_dir))
+    return score_requests(requests, _scoring_model(spark, data_dir), key="row_id")
+
+
+def batch_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the trained bundle, reload it, score every request file and write the results
+    as UTF-8 JSON records; returns the written results."""
+    from tasador.plans.batch import batch_score_files as run_batch
+    from tasador.plans.bundle import save_bundle
+    from tasador.session import work_path
+
+    bundle = save_bundle(spark, _run(spark, data_dir), work_path(spark, "bundle"))
+    return run_batch(spark, request_files(spark, data_dir), bundle, work_path(spark, "results"))
+
+
+def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring results written as UTF-8 JSON records and read back."""
+    from tasador.sources.sinks import write_results as write
+
+    return write(spark, score_batch(spark, data_dir), work_path_for(spark, "results"))
+
+
+def work_path_for(spark: SparkSession, name: str) -> str:
+    from tasador.session import work_path
+
+    return work_path(spark, name)
+
+
+def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the in-memory model next to those of the saved and reloaded bundle."""
+    from tasador.plans import scoring as S
+    from tasador.plans.bundle import load_bundle, save_bundle
+
+    run = _run(spark, data_dir)
+    path = save_bundle(spark, run, work_path_for(spark, "bundle"))
+    reloaded = load_bundle(spark, path)
+    requests = S.validate_requests(read_requests(spark, data_dir))
+    model = _scoring_model(spark, data_dir)
+    live = S.predict_requests(S.featurize_requests(requests, model), model).where("valid")
+    again = S.predict_requests(S.featurize_requests(requests, reloaded), reloaded).where("valid")
+    both = live.select("source", "position", "prediction", F.col("probabilities").alias("_p1")).join(
+        again.select("source", "position", F.col("prediction").alias("reloaded_prediction"),
+                     F.col("probabilities").alias("_p2")),
+        on=["source", "position"],
+    )
+    same = (F.col("prediction") == F.col("reloaded_prediction")) & (F.col("_p1") == F.col("_p2"))
+    return both.select("source", "position", "prediction", "reloaded_prediction", same.alias("same"))
+
+
+def unseen_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests whose neighborhood or property type the vocabulary has never seen."""
+    from tasador.plans import scoring as S
+    from tasador.plans.monitoring import unseen_category_rate as unseen
+
+    model = _scoring_model(spark, data_dir)
+    return unseen(S.validate_requests(read_requests(spark, data_dir)), model.vocabulary)
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of valid requests against the training split, per feature."""
+    from tasador.plans.monitoring import request_drift as drift
+
+    run = _run(spark, data_dir)
+    train = run.split_features.where(~F.col("is_test"))
+    return drift(train, _featurized(spark, data_dir).where("valid"))
+
+
+def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request errors by reason, with the rows and files affected."""
+    from tasador.plans import scoring as S
+    from tasador.plans.monitoring import request_error_counts as counts
+
+    return counts(S.validate_requests(read_requests(spark, data_dir)))
