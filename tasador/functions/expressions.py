@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador.config import LISTING_MISSING_TOKENS, PLAIN_DECIMAL_REGEX
@@ -80,3 +80,17 @@ def expenses_ratio(expenses: Column, price: Column) -> Column:
 def category_text(value: Column) -> Column:
     """Category value as vocabulary text: a missing value is the text ``nan``."""
     return F.coalesce(value, F.lit("nan"))
+
+
+def computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Catalyst substitutes a projected expression into every later filter and projection
+    that references it. For heavy expressions (JSON parsing, regex extraction) used by
+    several later steps that multiplies the work and bloats generated code. Computing them
+    in a one-element generator (``inline`` of a one-struct array) makes them plain
+    attributes for everything above.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    keep = [c for c in df.columns if c not in columns]
+    return df.select(*keep, F.inline(F.array(row)))

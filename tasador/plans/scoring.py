@@ -31,7 +31,7 @@ from tasador.config import (
     REQUEST_NUMERIC_RANGES,
     UNKNOWN_REQUEST_ID,
 )
-from tasador.functions.expressions import strip_whitespace
+from tasador.functions.expressions import computed, strip_whitespace
 from tasador.operators.features import BandThresholds, ScalerStats, encode_categories
 from tasador.plans.training import predict
 
@@ -133,25 +133,34 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     Rows that already carry a read error keep it and are not valid.
     """
     record = F.col("record")
-    id_text = request_id_text(record)
-    numbers = {f: request_number(F.try_element_at(record, F.lit(f))) for f in NUMERIC_REQUEST_FIELDS}
-    checks = [F.when(~F.map_contains_key(record, f), _message(MSG_MISSING_FIELD, f, id_text))
-              for f in REQUEST_FIELDS]
+    # Parse each field once into a struct, then build messages from plain references.
+    parsed = computed(
+        requests,
+        {
+            "_n": F.struct(*[request_number(F.try_element_at(record, F.lit(f))).alias(f)
+                             for f in NUMERIC_REQUEST_FIELDS]),
+            "_id": request_id_text(record),
+            "_has": F.struct(*[F.map_contains_key(record, f).alias(f) for f in REQUEST_FIELDS]),
+        }
+    )
+    id_text = F.col("_id")
+    checks = [F.when(~F.col(f"_has.{f}"), _message(MSG_MISSING_FIELD, f, id_text)) for f in REQUEST_FIELDS]
     for f, op, bound in REQUEST_NUMERIC_RANGES:
-        checks.append(F.when(numbers[f].isNull(), _message(MSG_INVALID_VALUE, f, id_text)))
-        checks.append(F.when(~_in_range(numbers[f], op, bound), _message(MSG_OUT_OF_RANGE, f, id_text)))
+        value = F.col(f"_n.{f}")
+        checks.append(F.when(value.isNull(), _message(MSG_INVALID_VALUE, f, id_text)))
+        checks.append(F.when(~_in_range(value, op, bound), _message(MSG_OUT_OF_RANGE, f, id_text)))
     error = F.when(F.col("error").isNotNull(), F.col("error")).when(record.isNull(), F.lit(None)).otherwise(
         F.coalesce(*checks)
     )
-    out = requests.withColumn("_numbers", F.struct(*[numbers[f].alias(f) for f in NUMERIC_REQUEST_FIELDS]))
-    out = out.withColumn("error", error).withColumn("valid", F.col("error").isNull() & record.isNotNull())
+    out = computed(parsed, {"error": error})
+    out = computed(out, {"valid": F.col("error").isNull() & record.isNotNull()})
     values = {}
     for f in NUMERIC_REQUEST_FIELDS:
-        v = F.col(f"_numbers.{f}")
+        v = F.col(f"_n.{f}")
         if f in ("rooms", "floor"):
             v = _truncate(v)
         values[f] = F.when(F.col("valid"), v)
-    return out.withColumns(values).drop("_numbers")
+    return out.withColumns(values).drop("_n", "_id", "_has")
 
 
 def validated_columns(key: str = "position") -> list[str]:
@@ -177,7 +186,7 @@ def featurize_requests(validated: DataFrame, model: ScoringModel) -> DataFrame:
         }
     )
     texts = {c: request_text(F.try_element_at(record, F.lit(c))) for c in CATEGORICAL_COLUMNS}
-    df = df.withColumns({f"_{c}_text": texts[c] for c in CATEGORICAL_COLUMNS})
+    df = computed(df, {f"_{c}_text": texts[c] for c in CATEGORICAL_COLUMNS})
     encoded = encode_categories(
         df, model.vocabulary, text_columns={c: F.col(f"_{c}_text") for c in CATEGORICAL_COLUMNS}
     )

@@ -28,7 +28,7 @@ from tasador.config import (
     PLAIN_DECIMAL_REGEX,
     REQUEST_FIELDS,
 )
-from tasador.functions.expressions import WHITESPACE
+from tasador.functions.expressions import WHITESPACE, computed
 
 RECORD_TYPE = "map<string,string>"
 REQUEST_COLUMNS = ("source", "position", "record", "error")
@@ -38,12 +38,19 @@ LINE_BREAK = r"\r\n|\r|\n"
 # Fenced Markdown code blocks: three backticks, an optional json tag in any case, the
 # block text (lazily, across lines), and the closing backticks.
 FENCED_BLOCK = r"(?is)```(?:json)?\s*(.*?)```"
+# The brackets around a one-element JSON array, removed to get the element's JSON text.
+ARRAY_BRACKETS = r"^\[|\]$"
 
 
 def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _escaped(pattern: str) -> str:
+    """A regular expression as the body of a SQL string literal."""
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _strip(col: str) -> str:
     return f"trim(BOTH {_sql_str(WHITESPACE)} FROM {col})"
 
@@ -107,16 +114,16 @@ def read_requests_jsonl(files: DataFrame) -> DataFrame:
     lines = jsonl.select(
         F.col("file_path").alias("source"),
         F.posexplode(F.split(F.col("content"), LINE_BREAK)).alias("idx", "raw"),
-    ).withColumn("text", F.expr(_strip("raw")))
-    lines = lines.where(F.col("text") != "")
-    record = F.expr(_single_object_record("text"))
+    )
+    lines = computed(lines, {"text": F.expr(_strip("raw"))}).where(F.col("text") != "")
+    lines = computed(lines, {"record": F.expr(_single_object_record("text")).cast(RECORD_TYPE)})
+    head, tail = MSG_JSON_LINE.split("{line}")
     error = F.when(
-        record.isNull(),
-        F.concat(F.lit(MSG_JSON_LINE.split("{line}")[0]), (F.col("idx") + 1).cast("string"),
-                 F.lit(MSG_JSON_LINE.split("{line}")[1] + MSG_JSON_LINE_REASON)),
+        F.col("record").isNull(),
+        F.concat(F.lit(head), (F.col("idx") + 1).cast("string"), F.lit(tail + MSG_JSON_LINE_REASON)),
     )
     return lines.select(
-        F.col("source"), (F.col("idx") + 1).cast("long").alias("line"), record.cast(RECORD_TYPE).alias("record"),
+        F.col("source"), (F.col("idx") + 1).cast("long").alias("line"), F.col("record"),
         error.cast("string").alias("error"),
     )
 
@@ -132,51 +139,51 @@ def read_requests_json(files: DataFrame, suffixes: tuple[str, ...] = ("json", "j
     or a parse failure gives one error row for the file at position 0.
     """
     docs = files.where(suffix_of(F.col("file_path")).isin(list(suffixes))).select(
-        F.col("file_path").alias("source"), F.expr(_strip("content")).alias("text")
-    ).where(F.col("text") != "")
-    docs = docs.withColumn(
-        "lines", F.expr(f"filter(split(text, '{LINE_BREAK.replace(chr(92), chr(92) * 2)}'), l -> {_strip('l')} != '')")
+        F.col("file_path").alias("source"), "content"
     )
-    docs = docs.withColumn(
-        "as_lines",
-        F.expr(
-            "forall(lines, l -> startswith(l, '{') AND "
-            f"({_single_object_record('l')}) IS NOT NULL)"
-        ),
+    docs = computed(docs, {"text": F.expr(_strip("content"))}).where(F.col("text") != "").drop("content")
+    docs = computed(
+        docs,
+        {"lines": F.expr(f"filter(split(text, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')")},
     )
     whole = _object_array("text")
-    docs = docs.withColumn("whole", F.expr(f"CASE WHEN size({whole}) = 1 THEN element_at({whole}, 1) END"))
-    docs = docs.withColumn(
-        "kind",
+    docs = computed(
+        docs,
+        {
+            "as_lines": F.expr(f"forall(lines, l -> startswith(l, '{{') AND ({_single_object_record('l')}) IS NOT NULL)"),
+            "whole": F.expr(f"CASE WHEN size({whole}) = 1 THEN element_at({whole}, 1) END"),
+        },
+    )
+    docs = computed(
+        docs,
+        {
+            "whole_object": F.expr("try_variant_get(whole, '$', 'map<string,variant>') IS NOT NULL"),
+            "whole_array": F.expr("try_variant_get(whole, '$', 'array<variant>')"),
+        },
+    )
+    kind = (
         F.when(F.col("as_lines"), F.lit("lines"))
         .when(F.col("whole").isNull(), F.lit("invalid"))
-        .when(F.expr("try_variant_get(whole, '$', 'map<string,variant>') IS NOT NULL"), F.lit("object"))
-        .when(F.expr("try_variant_get(whole, '$', 'array<variant>') IS NOT NULL"), F.lit("array"))
-        .otherwise(F.lit("scalar")),
+        .when(F.col("whole_object"), F.lit("object"))
+        .when(F.col("whole_array").isNotNull(), F.lit("array"))
+        .otherwise(F.lit("scalar"))
     )
-    # Elements to expand: line texts, the single object, or the array's elements.
-    elements = docs.select(
-        "source",
-        "kind",
-        F.expr(
-            "CASE kind "
-            "WHEN 'lines' THEN transform(lines, l -> try_parse_json(l)) "
-            "WHEN 'object' THEN array(whole) "
-            "WHEN 'array' THEN try_variant_get(whole, '$', 'array<variant>') "
-            "END"
-        ).alias("items"),
+    docs = computed(docs, {"kind": kind})
+    # Elements to expand: the line objects, the single object, or the array's elements.
+    items = F.expr(
+        "CASE kind "
+        "WHEN 'lines' THEN transform(lines, l -> try_parse_json(l)) "
+        "WHEN 'object' THEN array(whole) "
+        "WHEN 'array' THEN whole_array "
+        "END"
     )
-    good = elements.where(F.col("kind").isin("lines", "object", "array")).select(
-        "source", F.posexplode("items").alias("idx", "item")
+    good = docs.where(F.col("kind").isin("lines", "object", "array")).select(
+        "source", F.posexplode(items).alias("idx", "item")
     )
-    record = F.expr(_as_record("item"))
+    good = computed(good, {"record": F.expr(_as_record("item")).cast(RECORD_TYPE)})
     good_rows = good.select(
-        *_result(
-            F.col("source"),
-            F.col("idx") + 1,
-            record,
-            F.when(record.isNull(), F.lit(MSG_JSON_UNSUPPORTED)),
-        )
+        *_result(F.col("source"), F.col("idx") + 1, F.col("record"),
+                 F.when(F.col("record").isNull(), F.lit(MSG_JSON_UNSUPPORTED)))
     )
     bad_rows = docs.where(F.col("kind").isin("invalid", "scalar")).select(
         *_result(
@@ -198,7 +205,7 @@ CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 def _csv_cells(line_sql: str) -> str:
     """SQL: the unquoted cells of one CSV line."""
     return (
-        f"transform(regexp_extract_all({line_sql}, '{CSV_FIELD.replace(chr(92), chr(92) * 2)}', 1), "
+        f"transform(regexp_extract_all({line_sql}, '{_escaped(CSV_FIELD)}', 1), "
         "c -> CASE WHEN startswith(c, '\"') AND endswith(c, '\"') AND length(c) >= 2 "
         "THEN replace(substring(c, 2, length(c) - 2), '\"\"', '\"') ELSE c END)"
     )
@@ -221,16 +228,15 @@ def read_requests_csv(files: DataFrame) -> DataFrame:
     empty cells ``NaN``. A file that lacks a canonical column gives one error row at
     position 0 naming every missing column.
     """
-    csv = files.where(suffix_of(F.col("file_path")) == "csv").select(
-        F.col("file_path").alias("source"),
-        F.expr(f"filter(split(content, '{LINE_BREAK.replace(chr(92), chr(92) * 2)}'), l -> {_strip('l')} != '')")
-        .alias("lines"),
-    ).where(F.size("lines") > 0)
-    csv = csv.withColumn("header", F.expr(_csv_cells("element_at(lines, 1)")))
+    csv = files.where(suffix_of(F.col("file_path")) == "csv").select(F.col("file_path").alias("source"), "content")
+    csv = computed(
+        csv, {"lines": F.expr(f"filter(split(content, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')")}
+    ).drop("content").where(F.size("lines") > 0)
+    csv = computed(csv, {"header": F.expr(_csv_cells("element_at(lines, 1)"))})
     missing = F.array_compact(
         F.array(*[F.when(~F.array_contains("header", f), F.lit(f)) for f in REQUEST_FIELDS])
     )
-    csv = csv.withColumn("missing", missing)
+    csv = computed(csv, {"missing": missing})
     bad_rows = csv.where(F.size("missing") > 0).select(
         *_result(F.col("source"), F.lit(0), F.lit(None),
                  F.concat(F.lit(MSG_CSV_MISSING_COLUMNS), F.array_join("missing", ", ")))
@@ -238,15 +244,16 @@ def read_requests_csv(files: DataFrame) -> DataFrame:
     rows = csv.where(F.size("missing") == 0).select(
         "source", "header", F.posexplode(F.expr("slice(lines, 2, size(lines))")).alias("idx", "line")
     )
-    regex = PLAIN_DECIMAL_REGEX.replace("\\", "\\\\")
+    regex = _escaped(PLAIN_DECIMAL_REGEX)
+    cell = "try_element_at(cells, i + 1)"
     json_cells = (
         "transform(header, (h, i) -> CASE "
-        f"WHEN try_element_at(cells, i + 1) IS NULL OR {_strip('try_element_at(cells, i + 1)')} = '' THEN 'NaN' "
-        f"WHEN {_strip('try_element_at(cells, i + 1)')} RLIKE '{regex}' THEN {_strip('try_element_at(cells, i + 1)')} "
-        "ELSE substring(to_json(array(try_element_at(cells, i + 1))), 2, "
-        "length(to_json(array(try_element_at(cells, i + 1)))) - 2) END)"
+        f"WHEN {cell} IS NULL OR {_strip(cell)} = '' THEN 'NaN' "
+        f"WHEN {_strip(cell)} RLIKE '{regex}' THEN {_strip(cell)} "
+        f"ELSE regexp_replace(to_json(array({cell})), '{_escaped(ARRAY_BRACKETS)}', '') END)"
     )
-    rows = rows.withColumn("cells", F.expr(_csv_cells("line"))).withColumn("values", F.expr(json_cells))
+    rows = computed(rows, {"cells": F.expr(_csv_cells("line"))})
+    rows = computed(rows, {"values": F.expr(json_cells)})
     good_rows = rows.select(
         *_result(F.col("source"), F.col("idx") + 1, F.expr(_keep_last_map("header", "values")), F.lit(None))
     )
@@ -259,29 +266,38 @@ def _markdown_blocks(files: DataFrame) -> DataFrame:
     md = files.where(suffix_of(F.col("file_path")).isin("md", "markdown")).select(
         F.col("file_path").alias("source"), "content"
     )
-    return md.withColumn(
-        "blocks",
-        F.expr(
-            f"filter(transform(regexp_extract_all(content, '{FENCED_BLOCK.replace(chr(92), chr(92) * 2)}', 1), "
-            f"b -> {_strip('b')}), b -> b != '')"
-        ),
-    ).withColumn(
-        # Each block as its array of values: an object alone, an array's elements, none for
-        # a scalar, or null when the block is not JSON.
-        "parsed",
-        F.expr(
-            "transform(blocks, b -> CASE "
-            f"WHEN size({_object_array('b')}) = 1 THEN CASE "
-            f"  WHEN try_variant_get(element_at({_object_array('b')}, 1), '$', 'map<string,variant>') IS NOT NULL "
-            f"    THEN array(element_at({_object_array('b')}, 1)) "
-            f"  WHEN try_variant_get(element_at({_object_array('b')}, 1), '$', 'array<variant>') IS NOT NULL "
-            f"    THEN try_variant_get(element_at({_object_array('b')}, 1), '$', 'array<variant>') "
-            "  ELSE array() END "
-            "END)"
-        ),
-    ).withColumn("failed", F.expr("exists(parsed, p -> p IS NULL)")).withColumn(
-        "items", F.expr("CASE WHEN failed THEN array() ELSE flatten(parsed) END")
+    md = computed(
+        md,
+        {
+            "blocks": F.expr(
+                f"filter(transform(regexp_extract_all(content, '{_escaped(FENCED_BLOCK)}', 1), "
+                f"b -> {_strip('b')}), b -> b != '')"
+            )
+        },
     )
+    # Each block as its array of values: an object alone, an array's elements, none for a
+    # scalar, or null when the block is not JSON.
+    md = computed(md, {"values": F.expr(f"transform(blocks, b -> {_object_array('b')})")})
+    md = computed(
+        md,
+        {
+            "parsed": F.expr(
+                "transform(values, v -> CASE WHEN size(v) = 1 THEN CASE "
+                "WHEN try_variant_get(element_at(v, 1), '$', 'map<string,variant>') IS NOT NULL "
+                "THEN array(element_at(v, 1)) "
+                "WHEN try_variant_get(element_at(v, 1), '$', 'array<variant>') IS NOT NULL "
+                "THEN try_variant_get(element_at(v, 1), '$', 'array<variant>') "
+                "ELSE array() END END)"
+            )
+        },
+    )
+    return computed(
+        md,
+        {
+            "failed": F.expr("exists(parsed, p -> p IS NULL)"),
+            "items": F.expr("CASE WHEN exists(parsed, p -> p IS NULL) THEN array() ELSE flatten(parsed) END"),
+        },
+    ).drop("values", "parsed", "blocks")
 
 
 def extract_markdown_json(files: DataFrame) -> DataFrame:
@@ -293,9 +309,10 @@ def extract_markdown_json(files: DataFrame) -> DataFrame:
     """
     md = _markdown_blocks(files)
     good = md.where(~F.col("failed")).select("source", F.posexplode("items").alias("idx", "item"))
-    record = F.expr(_as_record("item"))
+    good = computed(good, {"record": F.expr(_as_record("item")).cast(RECORD_TYPE)})
     good_rows = good.select(
-        *_result(F.col("source"), F.col("idx") + 1, record, F.when(record.isNull(), F.lit(MSG_JSON_UNSUPPORTED)))
+        *_result(F.col("source"), F.col("idx") + 1, F.col("record"),
+                 F.when(F.col("record").isNull(), F.lit(MSG_JSON_UNSUPPORTED)))
     )
     bad_rows = md.where(F.col("failed")).select(
         *_result(F.col("source"), F.lit(0), F.lit(None), F.lit(MSG_MARKDOWN_BAD_BLOCK))
@@ -304,23 +321,27 @@ def extract_markdown_json(files: DataFrame) -> DataFrame:
 
 
 def _table_rows(md: DataFrame) -> DataFrame:
-    lines = md.select(
-        "source",
-        F.expr(
-            f"filter(split(content, '{LINE_BREAK.replace(chr(92), chr(92) * 2)}'), "
-            f"l -> contains(l, '|') AND NOT startswith({_strip('l')}, '#'))"
-        ).alias("table"),
-    )
+    lines = computed(
+        md,
+        {
+            "table": F.expr(
+                f"filter(split(content, '{_escaped(LINE_BREAK)}'), "
+                f"l -> contains(l, '|') AND NOT startswith({_strip('l')}, '#'))"
+            )
+        },
+    ).drop("content")
     cells = f"filter(transform(split(l, '[|]'), c -> {_strip('c')}), c -> c != '')"
-    lines = lines.withColumn(
-        "header", F.expr(f"CASE WHEN size(table) > 0 THEN filter(transform(split(try_element_at(table, 1), '[|]'), "
-                         f"c -> {_strip('c')}), c -> c != '') ELSE array() END")
-    ).withColumn(
-        "body",
-        F.expr(f"filter(transform(slice(table, 3, greatest(size(table) - 2, 0)), l -> {cells}), "
-               "r -> size(r) = size(header) AND size(header) > 0)"),
+    lines = computed(
+        lines,
+        {"header": F.expr(f"CASE WHEN size(table) > 0 THEN "
+                          f"filter(transform(split(try_element_at(table, 1), '[|]'), c -> {_strip('c')}), "
+                          f"c -> c != '') ELSE array() END")},
+    )
+    return computed(
+        lines,
+        {"body": F.expr(f"filter(transform(slice(table, 3, greatest(size(table) - 2, 0)), l -> {cells}), "
+                        "r -> size(r) = size(header) AND size(header) > 0)")},
     )
-    return lines
 
 
 def extract_markdown_tables(files: DataFrame, only_without_blocks: bool = True) -> DataFrame:
@@ -334,7 +355,7 @@ def extract_markdown_tables(files: DataFrame, only_without_blocks: bool = True)
     if only_without_blocks:
         md = md.where(~F.col("failed") & (F.size("items") == 0))
     table = _table_rows(md.select("source", "content"))
-    quoted = "transform(r, c -> substring(to_json(array(c)), 2, length(to_json(array(c))) - 2))"
+    quoted = f"transform(r, c -> regexp_replace(to_json(array(c)), '{_escaped(ARRAY_BRACKETS)}', ''))"
     records = table.select("source", "header", F.posexplode("body").alias("idx", "r"))
     good_rows = records.select(
         *_result(
