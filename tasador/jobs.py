@@ -666,3 +666,21 @@ def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans.monitoring import request_error_counts as counts
 
     return counts(S.validate_requests(read_requests(spark, data_dir)))
+
+
+def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table read as a stream of arriving files and scored with a fixed bundle;
+    the final output equals batch scoring of every file."""
+    from tasador.plans.bundle import save_bundle
+    from tasador.streaming.score_stream import score_arrived_files
+
+    bundle = save_bundle(spark, _run(spark, data_dir), work_path_for(spark, "bundle"))
+    return score_arrived_files(
+        spark, data_dir, bundle, work_path_for(spark, "stream-results"), work_path_for(spark, "stream-checkpoint"),
+        glob="request_files.parquet",
+    )
+
+
+def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table written with its column order and thresholds, read back."""
+    return P.write_feature_table(spark, prepared(spark, data_dir), work_path_for(spark, "feature-table"))

@@ -1,23 +1,9 @@
--- Listings per price band after cleaning, with the exact p33 / p66 price-per-m2 cutoffs
--- (DuckDB dialect). `clean_listings` is the cleaned listing view.
-WITH ratios AS (
-    SELECT
-        row_id,
-        CASE WHEN surface_covered > 0 THEN price / surface_covered ELSE price / surface_total END AS price_per_m2
-    FROM clean_listings
-),
-cuts AS (
-    SELECT quantile_cont(price_per_m2, 0.33) AS p33, quantile_cont(price_per_m2, 0.66) AS p66 FROM ratios
-),
-labelled AS (
-    SELECT CASE WHEN price_per_m2 <= p33 THEN 'BARATO' WHEN price_per_m2 <= p66 THEN 'REGULAR' ELSE 'CARO' END AS label
-    FROM ratios, cuts
-)
+-- Listings per price band with their share and the band cutoffs (DuckDB dialect).
 SELECT
     label,
     count(*) AS rows,
     count(*) / sum(count(*)) OVER () AS share,
-    (SELECT p33 FROM cuts) AS p33,
-    (SELECT p66 FROM cuts) AS p66
-FROM labelled
+    any_value(p33) AS p33,
+    any_value(p66) AS p66
+FROM labelled_listings
 GROUP BY label
