@@ -28,7 +28,7 @@ from tasador.session import checkpoint_small
 EXACT_LIMIT = 200_000
 GRID_STEPS = 1000
 SKETCH_ACCURACY = 10_000
-MAX_ROUNDS = 12
+MAX_ROUNDS = 8
 BROADCAST_GROUP_LIMIT = 200_000
 
 _GROUP = "_qgroup"
@@ -77,61 +77,61 @@ def exact_quantiles(
         .withColumn("hi", F.lit(None).cast("double"))
         .withColumn("below", F.lit(0).cast("long"))
         .withColumn("m", F.col("n"))
+        .withColumn("done", F.col("n") <= exact_limit)
     )
     state = checkpoint_small(state)
     n_states = state.count()
     keys_q = keys + ["qi"]
+    grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
 
     for _ in range(MAX_ROUNDS):
-        largest = state.agg(F.max("m")).first()[0]
-        if largest is None or largest <= exact_limit:
+        if state.where(~F.col("done")).limit(1).count() == 0:
             break
         # Approximate grid over each bracket that is still too wide.
-        wide = state.where(F.col("m") > exact_limit)
+        wide = state.where(~F.col("done"))
         cand = _join_state(data, wide, keys, n_states)
-        grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
-        sketch = cand.groupBy(*keys_q).agg(
-            F.percentile_approx("_v", grid, SKETCH_ACCURACY).alias("grid")
-        )
+        sketch = cand.groupBy(*keys_q).agg(F.percentile_approx("_v", grid, SKETCH_ACCURACY).alias("grid"))
         rel_lo = (F.col("k") - F.col("below")) / F.greatest(F.col("m") - 1, F.lit(1))
         rel_hi = (F.col("k2") - F.col("below")) / F.greatest(F.col("m") - 1, F.lit(1))
-        idx_lo = F.floor(rel_lo * GRID_STEPS).cast("int") - 2
-        idx_hi = F.ceil(rel_hi * GRID_STEPS).cast("int") + 2
-        proposal = (
+        idx_lo = F.greatest(F.floor(rel_lo * GRID_STEPS).cast("int") - 2, F.lit(0))
+        idx_hi = F.least(F.ceil(rel_hi * GRID_STEPS).cast("int") + 2, F.lit(GRID_STEPS))
+        proposal = checkpoint_small(
             wide.join(sketch, on=keys_q, how="inner")
-            .withColumn("new_lo", F.when(idx_lo >= 0, F.element_at("grid", idx_lo + 1)).otherwise(F.col("lo")))
-            .withColumn(
-                "new_hi", F.when(idx_hi <= GRID_STEPS, F.element_at("grid", idx_hi + 1)).otherwise(F.col("hi"))
-            )
+            .withColumn("new_lo", F.element_at("grid", idx_lo + 1))
+            .withColumn("new_hi", F.element_at("grid", idx_hi + 1))
             .drop("grid")
         )
-        proposal = checkpoint_small(proposal)
-        # Verify the proposal by counting inside the old bracket.
+        # Verify the proposal by counting inside the old bracket; a failed side keeps its bound.
         cand = _join_state(data, proposal, keys, n_states)
-        hi_ok = F.col("new_hi").isNull() | (F.col("_v") <= F.col("new_hi"))
         checks = cand.groupBy(*keys_q).agg(
-            F.count_if(F.col("new_lo").isNotNull() & (F.col("_v") < F.col("new_lo"))).alias("n_below"),
-            F.count_if(hi_ok).alias("n_upto"),
+            F.count_if(F.col("_v") < F.col("new_lo")).alias("n_below"),
+            F.count_if(F.col("_v") <= F.col("new_hi")).alias("n_upto"),
         )
         verified = proposal.join(checks, on=keys_q, how="left").fillna(0, ["n_below", "n_upto"])
         lo_valid = F.col("below") + F.col("n_below") <= F.col("k")
         hi_valid = F.col("below") + F.col("n_upto") >= F.col("k2") + 1
+        new_below = F.when(lo_valid, F.col("below") + F.col("n_below")).otherwise(F.col("below"))
+        new_m = (
+            F.when(hi_valid, F.col("below") + F.col("n_upto")).otherwise(F.col("below") + F.col("m"))
+            - new_below
+        )
+        new_lo = F.when(lo_valid, F.col("new_lo")).otherwise(F.col("lo"))
+        new_hi = F.when(hi_valid, F.col("new_hi")).otherwise(F.col("hi"))
         narrowed = verified.select(
             *keys_q, "n", "q", "k", "frac", "k2",
-            F.when(lo_valid, F.col("new_lo")).otherwise(F.col("lo")).alias("lo"),
-            F.when(hi_valid, F.col("new_hi")).otherwise(F.col("hi")).alias("hi"),
-            F.when(lo_valid, F.col("below") + F.col("n_below")).otherwise(F.col("below")).alias("below"),
-            # Rows inside the new bracket: up to hi, minus those below lo.
-            (
-                F.when(hi_valid, F.col("below") + F.col("n_upto")).otherwise(F.col("below") + F.col("m"))
-                - F.when(lo_valid, F.col("below") + F.col("n_below")).otherwise(F.col("below"))
-            ).alias("m"),
+            new_lo.alias("lo"), new_hi.alias("hi"), new_below.alias("below"), new_m.alias("m"),
+            # Done when small enough, when the bracket is one value (all candidates tie),
+            # or when a round no longer shrinks it.
+            ((new_m <= exact_limit) | (new_lo == new_hi) | (new_m >= F.col("m"))).alias("done"),
         )
-        settled = state.where(F.col("m") <= exact_limit)
-        state = checkpoint_small(settled.unionByName(narrowed))
+        state = checkpoint_small(state.where(F.col("done")).unionByName(narrowed))
 
-    # Rank the remaining candidates of each (group, quantile) and interpolate.
-    cand = _join_state(data, state, keys, n_states)
+    # A bracket of one value is the answer; otherwise rank the remaining candidates.
+    tied = state.where(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).select(
+        *keys_q, F.col("lo").alias("v_lo"), F.col("hi").alias("v_hi"), "frac", "n"
+    )
+    open_state = state.where(~(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))))
+    cand = _join_state(data, open_state, keys, n_states)
     order = Window.partitionBy(*keys_q).orderBy("_v")
     ranked = cand.withColumn("r", F.col("below") + F.row_number().over(order) - 1).where(
         (F.col("r") == F.col("k")) | (F.col("r") == F.col("k2"))
@@ -141,7 +141,7 @@ def exact_quantiles(
         F.max(F.when(F.col("r") == F.col("k2"), F.col("_v"))).alias("v_hi"),
         F.first("frac").alias("frac"),
         F.first("n").alias("n"),
-    )
+    ).unionByName(tied)
     # Linear interpolation, anchored at the nearer order statistic.
     gap = F.col("v_hi") - F.col("v_lo")
     value = F.when(F.col("frac") >= 0.5, F.col("v_hi") - gap * (F.lit(1.0) - F.col("frac"))).otherwise(

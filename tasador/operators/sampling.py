@@ -64,7 +64,7 @@ def rank_within_class(
     )
 
 
-def test_quotas(counts: dict[str, int], fraction: float = TEST_FRACTION) -> dict[str, int]:
+def split_quotas(counts: dict[str, int], fraction: float = TEST_FRACTION) -> dict[str, int]:
     """Test rows per class: ``ceil(fraction * n)`` in total, shared by largest remainder.
 
     Each class gets ``floor(test * n_c / n)``; the rows still missing go one each to the
@@ -87,7 +87,7 @@ def stratified_split(
     """Add ``is_test``: an exact, seeded, class-stratified test side of ``ceil(fraction*n)`` rows."""
     counts = class_counts(df, label_col)
     n = sum(counts.values())
-    quotas = test_quotas(counts, fraction)
+    quotas = split_quotas(counts, fraction)
     if n == 0 or sum(quotas.values()) == 0 or sum(quotas.values()) == n:
         raise EmptySplitError(f"Split of {n} rows leaves one side empty")
     quota = F.lit(0)
