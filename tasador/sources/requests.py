@@ -198,14 +198,16 @@ def read_requests_json(files: DataFrame, suffixes: tuple[str, ...] = ("json", "j
 
 # --------------------------------------------------------------------------- CSV
 
-# One CSV field: a double-quoted field with doubled quotes inside, or unquoted text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separator: a double-quoted field with doubled quotes inside, or
+# unquoted text. Lines get a leading comma so that every field, the first included,
+# consumes its separator and no match is empty.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _csv_cells(line_sql: str) -> str:
     """SQL: the unquoted cells of one CSV line."""
     return (
-        f"transform(regexp_extract_all({line_sql}, '{_escaped(CSV_FIELD)}', 1), "
+        f"transform(regexp_extract_all(concat(',', {line_sql}), '{_escaped(CSV_FIELD)}', 1), "
         "c -> CASE WHEN startswith(c, '\"') AND endswith(c, '\"') AND length(c) >= 2 "
         "THEN replace(substring(c, 2, length(c) - 2), '\"\"', '\"') ELSE c END)"
     )
