@@ -594,7 +594,7 @@ def score_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans.scoring import listing_requests, score_requests
 
     requests = listing_requests(listing_rows(spark, data_dir))
-    return score_requests(requests, _scoring_model(spark, data_dir), key="row_id")
+    return score_requests(requests, _scoring_model(spark, data_dir), key="row_id").drop("source")
 
 
 def batch_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
