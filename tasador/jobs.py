@@ -16,7 +16,7 @@ from tasador.config import CATEGORICAL_COLUMNS, SCALED_COLUMNS
 from tasador.operators import cleaning as C
 from tasador.operators import quality as Q
 from tasador.operators.drift import categorical_drift, monthly_drift as month_drift, numeric_drift, utc_month
-from tasador.operators.features import add_ratios, feature_array, fit_vocabulary, standardize
+from tasador.operators.features import add_ratios, feature_array, standardize
 from tasador.operators.quantiles import approx_quantile_values
 from tasador.operators.sampling import stratified_folds as folds_of, stratified_split as split_of
 from tasador.plans import prepare as P
@@ -43,13 +43,18 @@ def canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 _PREPARED: dict[tuple, P.PreparedListings] = {}
 
 
-def prepared(spark: SparkSession, data_dir: str, with_time: bool = False) -> P.PreparedListings:
-    """The labelled feature table of a folder, built once per session and folder."""
-    key = (id(spark), data_dir, with_time)
+def prepared(spark: SparkSession, data_dir: str) -> P.PreparedListings:
+    """The labelled feature table of a folder, built once per session and folder.
+
+    The cleaned and labelled tables also keep the capture time for monthly jobs.
+    """
+    key = (id(spark), data_dir)
     if key not in _PREPARED:
-        keys = ("row_id", "scraped_at") if with_time else ("row_id",)
+        keys = ("row_id", "scraped_at")
         trimmed = P.clean_listings(listing_rows(spark, data_dir), key_columns=keys)
-        _PREPARED[key] = P.prepare_from_clean(trimmed.rows, trimmed.price_cutoff, key_columns=keys)
+        _PREPARED[key] = P.prepare_from_clean(
+            trimmed.rows, trimmed.price_cutoff, key_columns=keys, feature_keys=("row_id",)
+        )
     return _PREPARED[key]
 
 
@@ -151,7 +156,7 @@ def sanitize_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer code tables for neighborhood and property type."""
-    return fit_vocabulary(prepared(spark, data_dir).cleaned)
+    return prepared(spark, data_dir).vocabulary
 
 
 def band_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,10 +258,10 @@ def approx_price_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of each capture month against the month before."""
-    prep = prepared(spark, data_dir, with_time=True)
+    labelled = prepared(spark, data_dir).labelled_text
     tz = spark.conf.get("spark.sql.session.timeZone")
     return month_drift(
-        prep.features, utc_month(F.col("scraped_at"), tz), ["price", "price_per_m2"], ["neighborhood", "label"]
+        labelled, utc_month(F.col("scraped_at"), tz), ["price", "price_per_m2"], ["neighborhood", "label"]
     )
 
 

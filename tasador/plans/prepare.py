@@ -53,11 +53,14 @@ def prepare_from_clean(
     price_cutoff_value: float | None,
     key_columns: tuple[str, ...] = ("row_id",),
     materialize: bool = True,
+    feature_keys: tuple[str, ...] | None = None,
 ) -> PreparedListings:
     """Ratios, vocabularies, thresholds and labels over already cleaned listings.
 
     An empty cleaned table is an error. With ``materialize`` the cleaned rows are
     checkpointed once, since three global statistics and every later job read them.
+    ``feature_keys`` (default: ``key_columns``) are the key columns kept in the feature
+    table; the cleaned and labelled tables keep all of ``key_columns``.
     """
     if price_cutoff_value is None:
         raise EmptyInputError("No listing survived cleaning")
@@ -68,7 +71,7 @@ def prepare_from_clean(
     thresholds = band_thresholds(with_ratios)
     labelled = assign_price_band(with_ratios, thresholds)
     encoded = encode_categories(labelled, vocabulary)
-    features = encoded.select(*key_columns, *FEATURE_COLUMNS, "label")
+    features = encoded.select(*(feature_keys or key_columns), *FEATURE_COLUMNS, "label")
     return PreparedListings(features, cleaned, labelled, vocabulary, thresholds, price_cutoff_value)
 
 

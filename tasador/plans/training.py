@@ -54,6 +54,7 @@ MIN_FIT_PARTITIONS = 8
 # Independent fits submitted together from driver threads (Spark schedules their jobs
 # side by side); the results do not depend on this number.
 CONCURRENT_FITS = 6
+NODE_ID_CACHE_ROWS = 1_000_000
 
 VECTOR = "features_vector"
 LABEL_INDEX = "label_index"
@@ -61,8 +62,12 @@ LABEL_INDEX = "label_index"
 
 # ----------------------------------------------------------------------------- forest
 
-def forest_estimator(n_trees: int, seed: int = SEED) -> RandomForestClassifier:
-    """The price-band forest: depth 15, 5 rows per leaf, 3 features per split, bootstrap."""
+def forest_estimator(n_trees: int, seed: int = SEED, n_rows: int = 0) -> RandomForestClassifier:
+    """The price-band forest: depth 15, 5 rows per leaf, 3 features per split, bootstrap.
+
+    Node ids are cached (and checkpointed every 10 levels) only for large inputs, where
+    re-routing every row through deep trees at each level costs more than the cache.
+    """
     return RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL_INDEX,
@@ -74,7 +79,7 @@ def forest_estimator(n_trees: int, seed: int = SEED) -> RandomForestClassifier:
         subsamplingRate=1.0,
         maxBins=MAX_BINS,
         seed=seed,
-        cacheNodeIds=True,
+        cacheNodeIds=n_rows > NODE_ID_CACHE_ROWS,
         maxMemoryInMB=512,
     )
 
@@ -101,7 +106,7 @@ def fit_forest(train: DataFrame, scaler: ScalerStats, n_trees: int, n_rows: int)
         .persist()
     )
     try:
-        return forest_estimator(n_trees).fit(data)
+        return forest_estimator(n_trees, n_rows=n_rows).fit(data)
     finally:
         data.unpersist()
 
