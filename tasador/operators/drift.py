@@ -147,9 +147,7 @@ def monthly_drift(
     month_pairs = months.withColumn("_p", F.date_format(
         F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), -1), "yyyy-MM"
     )).join(has_prev, on="_p", how="left")
-    cat_grid = month_pairs.crossJoin(
-        df.sparkSession.createDataFrame([(c,) for c in categorical_columns], "column string")
-    )
+    cat_grid = month_pairs.withColumn("column", F.explode(F.array(*[F.lit(c) for c in categorical_columns])))
     categorical = cat_grid.join(tv, on=["month", "column"], how="left").select(
         "month", "column", F.lit("categorical").alias("kind"),
         F.when(F.col("_has_prev"), F.col("tv")).alias("drift"),

@@ -6,14 +6,16 @@ then computed from that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador.config import CLASS_LABELS, TARGET_CONFIDENCE
 
 
-def _classes(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([(c, i) for i, c in enumerate(CLASS_LABELS)], f"{name} string, {name}_i int")
+def _class_grid(spark: SparkSession) -> DataFrame:
+    """Every (actual, predicted) pair of classes, in class order."""
+    rows = [(a, p, i, j) for i, a in enumerate(CLASS_LABELS) for j, p in enumerate(CLASS_LABELS)]
+    return spark.createDataFrame(rows, "actual string, predicted string, actual_i int, predicted_i int")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     cells = predictions.groupBy(F.col("label").alias("actual"), F.col("prediction").alias("predicted")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    grid = _classes(spark, "actual").crossJoin(_classes(spark, "predicted"))
+    grid = _class_grid(spark)
     return (
         grid.join(cells, on=["actual", "predicted"], how="left")
         .select("actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "actual_i",
@@ -112,10 +114,13 @@ def holdout_evaluation(predictions: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("predicted") == c, F.col("count")).otherwise(0)).alias(f"pred_{c.lower()}")
           for c in CLASS_LABELS],
     )
-    metrics = per_class_metrics(matrix).select(F.col("name").alias("label"), "precision", "recall", "f1")
-    acc = accuracy(predictions).select("accuracy")
+    metrics = per_class_metrics(matrix).select(F.col("name").alias("label"), "precision", "recall", "f1", "correct")
+    everything = Window.partitionBy()
+    acc = F.coalesce(
+        F.try_divide(F.sum("correct").over(everything), F.sum("support").over(everything)), F.lit(0.0)
+    ).cast("double")
     return (
-        counts.join(metrics, on="label").crossJoin(acc)
+        counts.join(metrics, on="label").withColumn("accuracy", acc)
         .select("label", F.col("support").cast("long").alias("support"),
                 *[F.col(f"pred_{c.lower()}").cast("long").alias(f"pred_{c.lower()}") for c in CLASS_LABELS],
                 "precision", "recall", "f1", "accuracy")

@@ -78,22 +78,23 @@ def encode_categories(
     null as ``nan``). Matching is exact: case, white space and accents matter.
     """
     size = vocabulary.count()
+    # The Unknown code of each column is one number of a small table: use it as a literal.
+    unknown_codes = {
+        r["column"]: r["code"]
+        for r in vocabulary.where(F.col("value") == UNKNOWN_CATEGORY).select("column", "code").collect()
+    }
     out = df
     for c in columns:
         text = (text_columns or {}).get(c, X.category_text(F.col(c)))
         codes = vocabulary.where(F.col("column") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code")
         )
-        unknown = vocabulary.where((F.col("column") == c) & (F.col("value") == UNKNOWN_CATEGORY)).select(
-            F.col("code").alias(f"_{c}_unknown")
-        )
         side = F.broadcast(codes) if size <= VOCABULARY_BROADCAST_LIMIT else codes
         out = (
             out.withColumn(f"_{c}_text", text)
             .join(side, F.col(f"_{c}_text") == F.col(f"_{c}_value"), "left")
-            .crossJoin(F.broadcast(unknown))
-            .withColumn(c, F.coalesce(F.col(f"_{c}_code"), F.col(f"_{c}_unknown")).cast("int"))
-            .drop(f"_{c}_text", f"_{c}_value", f"_{c}_code", f"_{c}_unknown")
+            .withColumn(c, F.coalesce(F.col(f"_{c}_code"), F.lit(unknown_codes.get(c))).cast("int"))
+            .drop(f"_{c}_text", f"_{c}_value", f"_{c}_code")
         )
     return out
 

@@ -64,12 +64,12 @@ def exact_quantiles(
     is present only if it has a value.
     """
     data, keys = _with_group_key(df, value_col, group_cols)
-    spark = df.sparkSession
-    q_table = spark.createDataFrame([(i, float(q)) for i, q in enumerate(quantiles)], "qi int, q double")
+    targets = F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
+                                  for i, q in enumerate(quantiles)]))
     counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     pos = F.col("q") * (F.col("n") - 1)
     state = (
-        counts.crossJoin(F.broadcast(q_table))
+        counts.select("*", targets.alias("t")).select(*keys, "n", "t.qi", "t.q")
         .withColumn("k", F.floor(pos).cast("long"))
         .withColumn("frac", pos - F.floor(pos))
         .withColumn("k2", F.least(F.col("k") + 1, F.col("n") - 1))

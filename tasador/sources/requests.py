@@ -128,75 +128,70 @@ def read_requests_jsonl(files: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- JSON documents
+# --------------------------------------------------------------------------- per-file results
+#
+# Each format below is a list of stages (columns computed once per file row) ending in a
+# ``results`` column: the file's ``array<struct<position, record, error>>``. Stages run
+# only for files of their format, so one scan of the files and one explode serve every
+# format together.
 
-def read_requests_json(files: DataFrame, suffixes: tuple[str, ...] = ("json", "jsonl")) -> DataFrame:
-    """Expand JSON documents (JSON Lines, one object or an array) into request records.
+RESULT_TYPE = f"array<struct<position:bigint,record:{RECORD_TYPE},error:string>>"
+Stages = list[dict[str, str]]
 
-    The text is stripped; empty text gives no rows. If every non-blank line starts with
-    ``{`` and is one JSON object, each line is a record. Otherwise the whole text must be
-    one JSON value: an object gives one record, an array its elements. Any other value
-    or a parse failure gives one error row for the file at position 0.
-    """
-    docs = files.where(suffix_of(F.col("file_path")).isin(list(suffixes))).select(
-        F.col("file_path").alias("source"), "content"
-    )
-    docs = computed(docs, {"text": F.expr(_strip("content"))}).where(F.col("text") != "").drop("content")
-    docs = computed(
-        docs,
-        {"lines": F.expr(f"filter(split(text, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')")},
+
+def _error_result(message: str) -> str:
+    """SQL: a one-element result array holding a file-level error at position 0."""
+    return f"array(named_struct('position', 0L, 'record', CAST(NULL AS {RECORD_TYPE}), 'error', {_sql_str(message)}))"
+
+
+def _record_results(records_sql: str) -> str:
+    """SQL: numbered results of an array of records; a null record is a non-object value."""
+    return (
+        f"transform({records_sql}, (r, i) -> named_struct('position', CAST(i + 1 AS BIGINT), 'record', r, "
+        f"'error', CASE WHEN r IS NULL THEN {_sql_str(MSG_JSON_UNSUPPORTED)} END))"
     )
-    whole = _object_array("text")
-    docs = computed(
-        docs,
+
+
+def _json_stages(prefix: str = "j_") -> Stages:
+    """JSON documents: JSON Lines if every non-blank line is an object starting with ``{``,
+    otherwise one JSON value (object or array); anything else fails the file."""
+    p = prefix
+    whole = _object_array(f"{p}text")
+    return [
+        {f"{p}text": _strip("content")},
+        {f"{p}lines": f"filter(split({p}text, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')"},
         {
-            "as_lines": F.expr(f"forall(lines, l -> startswith(l, '{{') AND ({_single_object_record('l')}) IS NOT NULL)"),
-            "whole": F.expr(f"CASE WHEN size({whole}) = 1 THEN element_at({whole}, 1) END"),
+            f"{p}as_lines": f"forall({p}lines, l -> startswith(l, '{{') AND ({_single_object_record('l')}) IS NOT NULL)",
+            f"{p}whole": f"CASE WHEN size({whole}) = 1 THEN element_at({whole}, 1) END",
         },
-    )
-    docs = computed(
-        docs,
         {
-            "whole_object": F.expr("try_variant_get(whole, '$', 'map<string,variant>') IS NOT NULL"),
-            "whole_array": F.expr("try_variant_get(whole, '$', 'array<variant>')"),
+            f"{p}object": f"try_variant_get({p}whole, '$', 'map<string,variant>') IS NOT NULL",
+            f"{p}array": f"try_variant_get({p}whole, '$', 'array<variant>')",
         },
-    )
-    kind = (
-        F.when(F.col("as_lines"), F.lit("lines"))
-        .when(F.col("whole").isNull(), F.lit("invalid"))
-        .when(F.col("whole_object"), F.lit("object"))
-        .when(F.col("whole_array").isNotNull(), F.lit("array"))
-        .otherwise(F.lit("scalar"))
-    )
-    docs = computed(docs, {"kind": kind})
-    # Elements to expand: the line objects, the single object, or the array's elements.
-    items = F.expr(
-        "CASE kind "
-        "WHEN 'lines' THEN transform(lines, l -> try_parse_json(l)) "
-        "WHEN 'object' THEN array(whole) "
-        "WHEN 'array' THEN whole_array "
-        "END"
-    )
-    good = docs.where(F.col("kind").isin("lines", "object", "array")).select(
-        "source", F.posexplode(items).alias("idx", "item")
-    )
-    good = computed(good, {"record": F.expr(_as_record("item")).cast(RECORD_TYPE)})
-    good_rows = good.select(
-        *_result(F.col("source"), F.col("idx") + 1, F.col("record"),
-                 F.when(F.col("record").isNull(), F.lit(MSG_JSON_UNSUPPORTED)))
-    )
-    bad_rows = docs.where(F.col("kind").isin("invalid", "scalar")).select(
-        *_result(
-            F.col("source"),
-            F.lit(0),
-            F.lit(None),
-            F.when(F.col("kind") == "scalar", F.lit(MSG_JSON_UNSUPPORTED)).otherwise(F.lit(MSG_JSON_INVALID)),
-        )
-    )
-    return good_rows.unionByName(bad_rows)
+        {
+            f"{p}records": (
+                f"CASE WHEN {p}text = '' THEN array() "
+                f"WHEN {p}as_lines THEN transform({p}lines, l -> {_as_record('try_parse_json(l)')}) "
+                f"WHEN {p}object THEN array({_as_record(f'{p}whole')}) "
+                f"WHEN {p}array IS NOT NULL THEN transform({p}array, v -> {_as_record('v')}) END"
+            ),
+            f"{p}failure": (
+                f"CASE WHEN {p}text = '' OR {p}as_lines OR {p}object OR {p}array IS NOT NULL THEN NULL "
+                f"WHEN {p}whole IS NULL THEN {_sql_str(MSG_JSON_INVALID)} ELSE {_sql_str(MSG_JSON_UNSUPPORTED)} END"
+            ),
+        },
+        {
+            "results": (
+                f"CASE WHEN {p}failure IS NOT NULL THEN {_error_result_dynamic(f'{p}failure')} "
+                f"ELSE {_record_results(f'{p}records')} END"
+            )
+        },
+    ]
 
 
-# --------------------------------------------------------------------------- CSV
+def _error_result_dynamic(message_sql: str) -> str:
+    return f"array(named_struct('position', 0L, 'record', CAST(NULL AS {RECORD_TYPE}), 'error', {message_sql}))"
+
 
 # One CSV field after its separator: a double-quoted field with doubled quotes inside, or
 # unquoted text. Lines get a leading comma so that every field, the first included,
@@ -223,68 +218,59 @@ def _keep_last_map(keys_sql: str, values_sql: str) -> str:
     )
 
 
-def read_requests_csv(files: DataFrame) -> DataFrame:
-    """One record per data row of ``.csv`` files; all eight canonical columns are required.
+def _json_string(value_sql: str) -> str:
+    """SQL: the compact JSON text of a string value."""
+    return f"regexp_replace(to_json(array({value_sql})), '{_escaped(ARRAY_BRACKETS)}', '')"
 
-    Cells that are plain decimal numbers become JSON numbers, other cells quoted strings,
-    empty cells ``NaN``. A file that lacks a canonical column gives one error row at
-    position 0 naming every missing column.
-    """
-    csv = files.where(suffix_of(F.col("file_path")) == "csv").select(F.col("file_path").alias("source"), "content")
-    csv = computed(
-        csv, {"lines": F.expr(f"filter(split(content, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')")}
-    ).drop("content").where(F.size("lines") > 0)
-    csv = computed(csv, {"header": F.expr(_csv_cells("element_at(lines, 1)"))})
-    missing = F.array_compact(
-        F.array(*[F.when(~F.array_contains("header", f), F.lit(f)) for f in REQUEST_FIELDS])
-    )
-    csv = computed(csv, {"missing": missing})
-    bad_rows = csv.where(F.size("missing") > 0).select(
-        *_result(F.col("source"), F.lit(0), F.lit(None),
-                 F.concat(F.lit(MSG_CSV_MISSING_COLUMNS), F.array_join("missing", ", ")))
-    )
-    rows = csv.where(F.size("missing") == 0).select(
-        "source", "header", F.posexplode(F.expr("slice(lines, 2, size(lines))")).alias("idx", "line")
-    )
+
+def _csv_stages(prefix: str = "c_") -> Stages:
+    """CSV: header line, the eight canonical columns required by name, one record per
+    data row with plain decimals as numbers, other cells as strings and empty cells NaN."""
+    p = prefix
+    missing = "array_compact(array(" + ", ".join(
+        f"CASE WHEN NOT array_contains({p}header, '{f}') THEN '{f}' END" for f in REQUEST_FIELDS
+    ) + "))"
     regex = _escaped(PLAIN_DECIMAL_REGEX)
     cell = "try_element_at(cells, i + 1)"
     json_cells = (
-        "transform(header, (h, i) -> CASE "
+        f"transform({p}header, (h, i) -> CASE "
         f"WHEN {cell} IS NULL OR {_strip(cell)} = '' THEN 'NaN' "
         f"WHEN {_strip(cell)} RLIKE '{regex}' THEN {_strip(cell)} "
-        f"ELSE regexp_replace(to_json(array({cell})), '{_escaped(ARRAY_BRACKETS)}', '') END)"
-    )
-    rows = computed(rows, {"cells": F.expr(_csv_cells("line"))})
-    rows = computed(rows, {"values": F.expr(json_cells)})
-    good_rows = rows.select(
-        *_result(F.col("source"), F.col("idx") + 1, F.expr(_keep_last_map("header", "values")), F.lit(None))
+        f"ELSE {_json_string(cell)} END)"
     )
-    return good_rows.unionByName(bad_rows)
-
+    return [
+        {f"{p}lines": f"filter(split(content, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')"},
+        {f"{p}header": f"CASE WHEN size({p}lines) > 0 THEN {_csv_cells(f'element_at({p}lines, 1)')} END"},
+        {f"{p}missing": missing},
+        {f"{p}rows": f"transform(slice({p}lines, 2, greatest(size({p}lines) - 1, 0)), l -> {_csv_cells('l')})"},
+        {f"{p}values": f"transform({p}rows, cells -> {json_cells})"},
+        {
+            "results": (
+                f"CASE WHEN size({p}lines) = 0 THEN array() "
+                f"WHEN size({p}missing) > 0 THEN {_error_result_dynamic(f'concat({_sql_str(MSG_CSV_MISSING_COLUMNS)}, array_join({p}missing, {_sql_str(chr(44) + chr(32))}))')} "
+                f"ELSE transform({p}values, (v, i) -> named_struct('position', CAST(i + 1 AS BIGINT), "
+                f"'record', {_keep_last_map(f'{p}header', 'v')}, 'error', CAST(NULL AS STRING))) END"
+            )
+        },
+    ]
 
-# --------------------------------------------------------------------------- Markdown
 
-def _markdown_blocks(files: DataFrame) -> DataFrame:
-    md = files.where(suffix_of(F.col("file_path")).isin("md", "markdown")).select(
-        F.col("file_path").alias("source"), "content"
-    )
-    md = computed(
-        md,
+def _markdown_stages(prefix: str = "m_", blocks: bool = True, tables: bool = True) -> Stages:
+    """Markdown: records of fenced JSON blocks; when no block gives a record (and none
+    fails), records of the pipe table; with neither, the no-data error."""
+    p = prefix
+    cells = f"filter(transform(split(l, '[|]'), c -> {_strip('c')}), c -> c != '')"
+    stages: Stages = [
         {
-            "blocks": F.expr(
+            f"{p}blocks": (
                 f"filter(transform(regexp_extract_all(content, '{_escaped(FENCED_BLOCK)}', 1), "
                 f"b -> {_strip('b')}), b -> b != '')"
             )
         },
-    )
-    # Each block as its array of values: an object alone, an array's elements, none for a
-    # scalar, or null when the block is not JSON.
-    md = computed(md, {"values": F.expr(f"transform(blocks, b -> {_object_array('b')})")})
-    md = computed(
-        md,
+        {f"{p}values": f"transform({p}blocks, b -> {_object_array('b')})"},
         {
-            "parsed": F.expr(
-                "transform(values, v -> CASE WHEN size(v) = 1 THEN CASE "
+            f"{p}parsed": (
+                f"transform({p}values, v -> CASE WHEN size(v) = 1 THEN CASE "
                 "WHEN try_variant_get(element_at(v, 1), '$', 'map<string,variant>') IS NOT NULL "
                 "THEN array(element_at(v, 1)) "
                 "WHEN try_variant_get(element_at(v, 1), '$', 'array<variant>') IS NOT NULL "
@@ -292,14 +278,121 @@ def _markdown_blocks(files: DataFrame) -> DataFrame:
                 "ELSE array() END END)"
             )
         },
-    )
-    return computed(
-        md,
         {
-            "failed": F.expr("exists(parsed, p -> p IS NULL)"),
-            "items": F.expr("CASE WHEN exists(parsed, p -> p IS NULL) THEN array() ELSE flatten(parsed) END"),
+            f"{p}failed": f"exists({p}parsed, x -> x IS NULL)",
+            f"{p}items": f"CASE WHEN exists({p}parsed, x -> x IS NULL) THEN array() ELSE flatten({p}parsed) END",
+        },
+        {f"{p}records": f"transform({p}items, it -> {_as_record('it')})"},
+        {
+            f"{p}table": (
+                f"CASE WHEN NOT {p}failed AND size({p}items) = 0 THEN filter(split(content, '{_escaped(LINE_BREAK)}'), "
+                f"l -> contains(l, '|') AND NOT startswith({_strip('l')}, '#')) ELSE array() END"
+            )
         },
-    ).drop("values", "parsed", "blocks")
+        {
+            f"{p}header": (
+                f"CASE WHEN size({p}table) > 0 THEN filter(transform(split(try_element_at({p}table, 1), '[|]'), "
+                f"c -> {_strip('c')}), c -> c != '') ELSE array() END"
+            )
+        },
+        {
+            f"{p}body": (
+                f"filter(transform(slice({p}table, 3, greatest(size({p}table) - 2, 0)), l -> {cells}), "
+                f"r -> size(r) = size({p}header) AND size({p}header) > 0)"
+            )
+        },
+    ]
+    quoted = f"transform(r, c -> {_json_string('c')})"
+    block_results = (
+        f"WHEN {p}failed THEN {_error_result(MSG_MARKDOWN_BAD_BLOCK)} "
+        f"WHEN size({p}items) > 0 THEN {_record_results(f'{p}records')} "
+    )
+    table_results = (
+        f"WHEN size({p}body) > 0 THEN transform({p}body, (r, i) -> named_struct('position', CAST(i + 1 AS BIGINT), "
+        f"'record', {_keep_last_map(f'{p}header', quoted)}, 'error', CAST(NULL AS STRING))) "
+        f"ELSE {_error_result(MSG_MARKDOWN_NO_DATA)} "
+    )
+    if blocks and tables:
+        results = f"CASE {block_results}{table_results}END"
+    elif blocks:
+        results = f"CASE {block_results}ELSE array() END"
+    else:
+        results = f"CASE WHEN {p}failed OR size({p}items) > 0 THEN array() {table_results}END"
+    stages.append({"results": results})
+    return stages
+
+
+FORMATS = {
+    "json": ("json", "jsonl"),
+    "csv": ("csv",),
+    "markdown": ("md", "markdown"),
+}
+
+
+def _apply(files: DataFrame, plan: list[tuple[tuple[str, ...], Stages]], other_error: str | None) -> DataFrame:
+    """Run per-format stages on the files of their suffixes and explode the results once.
+
+    ``plan`` pairs suffixes with stages; files of other suffixes get ``other_error`` at
+    position 0, or no rows when it is None.
+    """
+    df = files.select(F.col("file_path").alias("source"), "content").withColumn(
+        "_suffix", suffix_of(F.col("source"))
+    )
+    known = [s for suffixes, _ in plan for s in suffixes]
+    if other_error is None:
+        df = df.where(F.col("_suffix").isin(known))
+    depth = max(len(stages) for _, stages in plan)
+    finals = []
+    for level in range(depth):
+        columns: dict[str, Column] = {}
+        for n, (suffixes, stages) in enumerate(plan):
+            if level >= len(stages):
+                continue
+            guard = F.col("_suffix").isin(list(suffixes))
+            for name, sql in stages[level].items():
+                if name == "results":
+                    name = f"_results_{n}"
+                    finals.append((suffixes, name))
+                columns[name] = F.when(guard, F.expr(sql))
+        df = computed(df, columns)
+    results = F.lit(None).cast(RESULT_TYPE)
+    fallback = F.expr(_error_result(other_error)) if other_error is not None else F.expr(
+        f"CAST(array() AS {RESULT_TYPE})")
+    chain = None
+    for suffixes, name in finals:
+        cond = F.col("_suffix").isin(list(suffixes))
+        chain = F.when(cond, F.col(name).cast(RESULT_TYPE)) if chain is None else chain.when(
+            cond, F.col(name).cast(RESULT_TYPE))
+    results = chain.otherwise(fallback) if chain is not None else fallback
+    exploded = df.select("source", F.inline(results))
+    return exploded.select(
+        "source",
+        F.col("position").cast("long").alias("position"),
+        F.col("record").cast(RECORD_TYPE).alias("record"),
+        F.col("error").cast("string").alias("error"),
+    )
+
+
+def read_requests_json(files: DataFrame, suffixes: tuple[str, ...] = ("json", "jsonl")) -> DataFrame:
+    """Expand JSON request documents (JSON Lines, one object or an array) into records.
+
+    The text is stripped; empty text gives no rows. If every non-blank line starts with
+    ``{`` and is one JSON object, each line is a record. Otherwise the whole text must be
+    one JSON value: an object gives one record, an array its elements (a non-object
+    element gives an error row at its position). Any other value or a parse failure gives
+    one error row for the file at position 0.
+    """
+    return _apply(files, [(suffixes, _json_stages())], None)
+
+
+def read_requests_csv(files: DataFrame) -> DataFrame:
+    """One record per data row of ``.csv`` files; all eight canonical columns are required.
+
+    Cells that are plain decimal numbers become JSON numbers, other cells quoted strings,
+    empty cells ``NaN``. A file that lacks a canonical column gives one error row at
+    position 0 naming every missing column.
+    """
+    return _apply(files, [(FORMATS["csv"], _csv_stages())], None)
 
 
 def extract_markdown_json(files: DataFrame) -> DataFrame:
@@ -309,92 +402,36 @@ def extract_markdown_json(files: DataFrame) -> DataFrame:
     block that is not JSON fails the document: one error row at position 0 and nothing
     else. Documents without records give no rows.
     """
-    md = _markdown_blocks(files)
-    good = md.where(~F.col("failed")).select("source", F.posexplode("items").alias("idx", "item"))
-    good = computed(good, {"record": F.expr(_as_record("item")).cast(RECORD_TYPE)})
-    good_rows = good.select(
-        *_result(F.col("source"), F.col("idx") + 1, F.col("record"),
-                 F.when(F.col("record").isNull(), F.lit(MSG_JSON_UNSUPPORTED)))
-    )
-    bad_rows = md.where(F.col("failed")).select(
-        *_result(F.col("source"), F.lit(0), F.lit(None), F.lit(MSG_MARKDOWN_BAD_BLOCK))
-    )
-    return good_rows.unionByName(bad_rows)
-
-
-def _table_rows(md: DataFrame) -> DataFrame:
-    lines = computed(
-        md,
-        {
-            "table": F.expr(
-                f"filter(split(content, '{_escaped(LINE_BREAK)}'), "
-                f"l -> contains(l, '|') AND NOT startswith({_strip('l')}, '#'))"
-            )
-        },
-    ).drop("content")
-    cells = f"filter(transform(split(l, '[|]'), c -> {_strip('c')}), c -> c != '')"
-    lines = computed(
-        lines,
-        {"header": F.expr(f"CASE WHEN size(table) > 0 THEN "
-                          f"filter(transform(split(try_element_at(table, 1), '[|]'), c -> {_strip('c')}), "
-                          f"c -> c != '') ELSE array() END")},
-    )
-    return computed(
-        lines,
-        {"body": F.expr(f"filter(transform(slice(table, 3, greatest(size(table) - 2, 0)), l -> {cells}), "
-                        "r -> size(r) = size(header) AND size(header) > 0)")},
-    )
+    return _apply(files, [(FORMATS["markdown"], _markdown_stages(tables=False))], None)
 
 
-def extract_markdown_tables(files: DataFrame, only_without_blocks: bool = True) -> DataFrame:
+def extract_markdown_tables(files: DataFrame) -> DataFrame:
     """Records from pipe tables of Markdown documents that have no JSON block records.
 
     All lines containing ``|`` that do not start with ``#`` form one table; the first gives
     the headers, the second is skipped, and each later line with as many non-empty cells
     as headers is a record of quoted strings. No record gives the no-data error.
     """
-    md = _markdown_blocks(files)
-    if only_without_blocks:
-        md = md.where(~F.col("failed") & (F.size("items") == 0))
-    table = _table_rows(md.select("source", "content"))
-    quoted = f"transform(r, c -> regexp_replace(to_json(array(c)), '{_escaped(ARRAY_BRACKETS)}', ''))"
-    records = table.select("source", "header", F.posexplode("body").alias("idx", "r"))
-    good_rows = records.select(
-        *_result(
-            F.col("source"),
-            F.col("idx") + 1,
-            F.expr(_keep_last_map("header", quoted)),
-            F.lit(None),
-        )
-    )
-    none_rows = table.where(F.size("body") == 0).select(
-        *_result(F.col("source"), F.lit(0), F.lit(None), F.lit(MSG_MARKDOWN_NO_DATA))
-    )
-    return good_rows.unionByName(none_rows)
+    return _apply(files, [(FORMATS["markdown"], _markdown_stages(blocks=False))], None)
 
 
 def read_requests_markdown(files: DataFrame) -> DataFrame:
     """JSON block rows when a document gives any; otherwise its pipe-table rows or the
     no-data error. Every Markdown document gives at least one row."""
-    return extract_markdown_json(files).unionByName(extract_markdown_tables(files))
-
+    return _apply(files, [(FORMATS["markdown"], _markdown_stages())], None)
 
-# --------------------------------------------------------------------------- dispatch
 
 def read_requests(files: DataFrame) -> DataFrame:
     """All request records of a set of files, the reader chosen by lower-cased suffix.
 
     ``json``/``jsonl`` use the JSON document reader (so one broken line fails a ``.jsonl``
     file here), ``csv`` the CSV reader, ``md``/``markdown`` the Markdown reader; any other
-    suffix gives one unsupported-format error row at position 0.
+    suffix gives one unsupported-format error row at position 0. The files are scanned
+    once and each file's rows come from one explode.
     """
-    files = files.select("file_path", "content")
-    unsupported = files.where(
-        ~suffix_of(F.col("file_path")).isin("json", "jsonl", "csv", "md", "markdown")
-    ).select(*_result(F.col("file_path"), F.lit(0), F.lit(None), F.lit(MSG_UNSUPPORTED_FILE)))
-    return (
-        read_requests_json(files)
-        .unionByName(read_requests_csv(files))
-        .unionByName(read_requests_markdown(files))
-        .unionByName(unsupported)
-    )
+    plan = [
+        (FORMATS["json"], _json_stages()),
+        (FORMATS["csv"], _csv_stages()),
+        (FORMATS["markdown"], _markdown_stages()),
+    ]
+    return _apply(files, plan, MSG_UNSUPPORTED_FILE)
