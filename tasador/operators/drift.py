@@ -137,8 +137,22 @@ def monthly_drift(
     cur = shares.select(F.col("_month").alias("month"), "column", "value", F.col("share").alias("q"))
     nxt = F.date_format(F.add_months(F.to_date(F.concat(F.col("_month"), F.lit("-01"))), 1), "yyyy-MM")
     before = shares.select(nxt.alias("month"), "column", "value", F.col("share").alias("p"))
+    # Null is a category of its own, so the values are matched null-safely.
+    c, b = cur.alias("c"), before.alias("b")
+    paired_shares = c.join(
+        b,
+        (F.col("c.month") == F.col("b.month"))
+        & (F.col("c.column") == F.col("b.column"))
+        & F.col("c.value").eqNullSafe(F.col("b.value")),
+        "full",
+    ).select(
+        F.coalesce("c.month", "b.month").alias("month"),
+        F.coalesce("c.column", "b.column").alias("column"),
+        F.col("b.p").alias("p"),
+        F.col("c.q").alias("q"),
+    )
     tv = (
-        cur.join(before, on=["month", "column", "value"], how="full")
+        paired_shares
         .groupBy("month", "column")
         .agg((F.lit(0.5) * F.sum(F.abs(F.coalesce("p", F.lit(0.0)) - F.coalesce("q", F.lit(0.0))))).alias("tv"))
     )

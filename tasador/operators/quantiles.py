@@ -41,9 +41,20 @@ def _with_group_key(df: DataFrame, value_col: str, group_cols: Sequence[str]) ->
     return data, keys
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on key columns with null-safe equality (a null group is a group), keeping the
+    left side's key columns."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _join_state(data: DataFrame, state: DataFrame, keys: list[str], n_states: int) -> DataFrame:
     small = F.broadcast(state) if n_states <= BROADCAST_GROUP_LIMIT else state
-    joined = data.join(small, on=keys, how="inner")
+    joined = _join_on(data, small, keys)
     in_bracket = (F.col("lo").isNull() | (F.col("_v") >= F.col("lo"))) & (
         F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))
     )
@@ -96,7 +107,7 @@ def exact_quantiles(
         idx_lo = F.greatest(F.floor(rel_lo * GRID_STEPS).cast("int") - 2, F.lit(0))
         idx_hi = F.least(F.ceil(rel_hi * GRID_STEPS).cast("int") + 2, F.lit(GRID_STEPS))
         proposal = checkpoint_small(
-            wide.join(sketch, on=keys_q, how="inner")
+            _join_on(wide, sketch, keys_q)
             .withColumn("new_lo", F.element_at("grid", idx_lo + 1))
             .withColumn("new_hi", F.element_at("grid", idx_hi + 1))
             .drop("grid")
@@ -107,7 +118,7 @@ def exact_quantiles(
             F.count_if(F.col("_v") < F.col("new_lo")).alias("n_below"),
             F.count_if(F.col("_v") <= F.col("new_hi")).alias("n_upto"),
         )
-        verified = proposal.join(checks, on=keys_q, how="left").fillna(0, ["n_below", "n_upto"])
+        verified = _join_on(proposal, checks, keys_q, "left").fillna(0, ["n_below", "n_upto"])
         lo_valid = F.col("below") + F.col("n_below") <= F.col("k")
         hi_valid = F.col("below") + F.col("n_upto") >= F.col("k2") + 1
         new_below = F.when(lo_valid, F.col("below") + F.col("n_below")).otherwise(F.col("below"))

@@ -46,3 +46,11 @@ def test_approximate_quantiles_are_input_values_with_bounded_rank_error(spark):
     for q, v in zip([0.33, 0.66, 0.99], got):
         assert v in set(values)
         assert abs((arr <= v).mean() - q) <= 0.001
+
+
+def test_null_group_is_a_group(spark):
+    rows = [(None, float(v)) for v in range(1, 8)] + [("a", 10.0), ("a", 20.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for limit in (1_000, 3):
+        got = {r.g: r.q0 for r in exact_quantiles(df, "v", [0.5], ["g"], exact_limit=limit).collect()}
+        assert got == {None: 4.0, "a": 15.0}

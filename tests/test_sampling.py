@@ -50,3 +50,20 @@ def test_folds_are_balanced_and_independent_of_the_split(spark):
     joined = folds.join(stratified_split(df), ["row_id", "label"])
     test_folds = {r.fold for r in joined.where("is_test").select("fold").distinct().collect()}
     assert len(test_folds) > 1
+
+
+def test_bucketed_ranks_equal_one_global_sort(spark, monkeypatch):
+    import hashlib
+
+    from tasador.operators import sampling
+
+    # Force several hash-prefix digits so ranking runs in many buckets per class.
+    monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", 2)
+    counts = {"BARATO": 150, "CARO": 90, "REGULAR": 200}
+    df = labelled(spark, counts)
+    ranked = {r.row_id: r.class_rank for r in sampling.rank_within_class(df, "split").collect()}
+    assert sampling._bucket_digits(440) >= 2
+    for label in counts:
+        ids = [r.row_id for r in df.where(F.col("label") == label).collect()]
+        order = sorted(ids, key=lambda i: (hashlib.md5(f"42:split:{i}".encode()).hexdigest(), i))
+        assert [ranked[i] for i in order] == list(range(1, len(ids) + 1))
