@@ -13,7 +13,7 @@ the work spreads over partitions of files; one failed file never stops the other
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador.config import (
@@ -103,6 +103,20 @@ def _result(source: Column, position: Column, record: Column, error: Column) ->
 
 # --------------------------------------------------------------------------- JSON Lines
 
+def _jsonl_results(lines: DataFrame) -> DataFrame:
+    """Records or line errors of ``(source, line, raw)`` rows (``line`` counts from 1)."""
+    lines = computed(lines, {"text": F.expr(_strip("raw"))}).where(F.col("text") != "")
+    lines = computed(lines, {"record": F.expr(_single_object_record("text")).cast(RECORD_TYPE)})
+    head, tail = MSG_JSON_LINE.split("{line}")
+    error = F.when(
+        F.col("record").isNull(),
+        F.concat(F.lit(head), F.col("line").cast("string"), F.lit(tail + MSG_JSON_LINE_REASON)),
+    )
+    return lines.select(
+        F.col("source"), F.col("line").cast("long").alias("line"), F.col("record"), error.cast("string").alias("error")
+    )
+
+
 def read_requests_jsonl(files: DataFrame) -> DataFrame:
     """One row per non-blank line of ``.jsonl`` files, keyed ``(source, line)``.
 
@@ -114,18 +128,46 @@ def read_requests_jsonl(files: DataFrame) -> DataFrame:
     lines = jsonl.select(
         F.col("file_path").alias("source"),
         F.posexplode(F.split(F.col("content"), LINE_BREAK)).alias("idx", "raw"),
+    ).select("source", (F.col("idx") + 1).alias("line"), "raw")
+    return _jsonl_results(lines)
+
+
+# Split-level line counts above this many splits are joined with a shuffle, not broadcast.
+SPLIT_TABLE_BROADCAST_LIMIT = 1_000_000
+
+
+def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``read_requests_jsonl`` over a folder of ``.jsonl`` files, read in splits.
+
+    Large files are split across tasks instead of being held whole. Line numbers stay
+    exact: lines are counted per ``(file, split start)``, running totals over that small
+    table give each split's first line, and a row's line is that plus its position in the
+    split (``monotonically_increasing_id`` is consecutive within a partition, and a split
+    is contiguous in one partition).
+    """
+    raw = (
+        spark.read.option("pathGlobFilter", "*.[jJ][sS][oO][nN][lL]")
+        .option("recursiveFileLookup", True)
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("source"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("raw"),
+        )
     )
-    lines = computed(lines, {"text": F.expr(_strip("raw"))}).where(F.col("text") != "")
-    lines = computed(lines, {"record": F.expr(_single_object_record("text")).cast(RECORD_TYPE)})
-    head, tail = MSG_JSON_LINE.split("{line}")
-    error = F.when(
-        F.col("record").isNull(),
-        F.concat(F.lit(head), (F.col("idx") + 1).cast("string"), F.lit(tail + MSG_JSON_LINE_REASON)),
+    raw = computed(raw, {"_row": F.col("_id")})
+    splits = raw.groupBy("source", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return lines.select(
-        F.col("source"), (F.col("idx") + 1).cast("long").alias("line"), F.col("record"),
-        error.cast("string").alias("error"),
+    n_splits = offsets.count()
+    side = F.broadcast(offsets) if n_splits <= SPLIT_TABLE_BROADCAST_LIMIT else offsets
+    numbered = raw.join(side, on=["source", "_block"]).select(
+        "source", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line"), "raw"
     )
+    return _jsonl_results(numbered)
 
 
 # --------------------------------------------------------------------------- per-file results

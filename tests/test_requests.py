@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pyarrow.parquet as pq
@@ -137,3 +138,41 @@ def test_unsupported_suffix(spark):
     rows = R.read_requests(files_frame(spark, [("x/req.txt", GOOD), ("x/req.pkl", "")])).collect()
     assert {(r.position, r.error) for r in rows} == {(0, ref.K.MSG_UNSUPPORTED_FILE)}
     assert len(rows) == 2
+
+
+def test_jsonl_folder_reader_numbers_lines_across_splits(spark, tmp_path):
+    from tasador.sources.requests import read_jsonl_folder
+
+    # Made-up request files: long enough to be cut into several splits, with blank and
+    # broken lines in between.
+    expected = {}
+    for n in range(3):
+        lines = []
+        for i in range(400):
+            if i % 37 == 5:
+                lines.append("")
+            elif i % 53 == 7:
+                lines.append('{"price": 1')
+            else:
+                lines.append(json.dumps({"id": i, "price": 1000 + i, "file": n, "pad": "x" * (i % 50)}))
+        path = tmp_path / f"req_{n}.JSONL"
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+        for i, line in enumerate(lines):
+            if line.strip():
+                expected[(n, i + 1)] = line.startswith('{"id"')
+    (tmp_path / "skip.txt").write_text('{"id": 1}', encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_jsonl_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {}
+    for r in rows:
+        n = int(r.source.rsplit("req_", 1)[1].split(".")[0])
+        got[(n, r.line)] = r.record is not None
+        if r.record is not None:
+            assert r.record["id"] == str(r.line - 1)
+        else:
+            assert r.error.startswith(f"❌ Error JSON línea {r.line}:")
+    assert got == expected
