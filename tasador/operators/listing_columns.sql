@@ -3,6 +3,8 @@
 WITH raw AS (
     SELECT
         row_id,
+        listing_id,
+        scraped_at,
         trim(price_aprox_usd, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS price_t,
         trim(surface_covered_in_m2, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS covered_t,
         trim(surface_total_in_m2, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS total_t,
@@ -16,6 +18,8 @@ WITH raw AS (
 typed AS (
     SELECT
         row_id,
+        listing_id,
+        scraped_at,
         CASE WHEN regexp_full_match(price_t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
              THEN CAST(price_t AS DOUBLE) END AS price,
         CASE WHEN regexp_full_match(covered_t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
