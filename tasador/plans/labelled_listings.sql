@@ -3,7 +3,9 @@
 WITH ratios AS (
     SELECT
         *,
-        CASE WHEN surface_covered > 0 THEN price / surface_covered ELSE price / surface_total END AS price_per_m2
+        CASE WHEN surface_covered > 0 THEN price / surface_covered ELSE price / surface_total END AS price_per_m2,
+        CASE WHEN surface_total > 0 THEN rooms / surface_total ELSE 0.0 END AS room_density,
+        CASE WHEN price > 0 THEN expenses / price ELSE 0.0 END AS expenses_ratio
     FROM clean_listings
 ),
 cuts AS (

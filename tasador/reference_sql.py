@@ -20,6 +20,7 @@ STEPS = {
     "clean_listings": "operators/clean_listings.sql",
     "labelled_listings": "plans/labelled_listings.sql",
     "union_listing_sources": "sources/union_listing_sources.sql",
+    "split_rows": "operators/stratified_split.sql",
 }
 
 # Statements per query: a file, or a one-line select over a shared step.
@@ -33,6 +34,12 @@ QUERY_FILES = {
     "neighborhood_price_per_m2": "operators/neighborhood_price_per_m2.sql",
     "price_band_summary": "plans/price_band_summary.sql",
     "union_listing_sources": "sources/union_listing_sources.sql",
+    "stratified_split": "operators/stratified_split.sql",
+    "stratified_folds": "operators/stratified_folds.sql",
+    "numeric_drift": "operators/numeric_drift.sql",
+    "categorical_drift": "operators/categorical_drift.sql",
+    "target_drift": "operators/target_drift.sql",
+    "standardize": "operators/standardize.sql",
 }
 CANONICAL = "price, surface_covered, surface_total, floor, rooms, expenses, neighborhood, property_type"
 COERCE_NUMERIC_SQL = f"SELECT row_id, {CANONICAL} FROM listing_columns"
