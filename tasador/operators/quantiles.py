@@ -12,6 +12,9 @@ does not hold for a 100 TB table or for one neighborhood that carries a tenth of
    counting rows below and inside it; a side that fails the check keeps its old bound;
 3. rank the few remaining candidates of each group with a window and interpolate.
 
+When the whole input has at most ``exact_limit`` values, Spark's exact ``percentile``
+runs directly in one aggregation, since no group can exceed the limit.
+
 Every pass is a partial-then-final aggregation or a join with a table of one row per
 group and quantile, so no task ever holds more than ``exact_limit`` values of a group.
 """
@@ -75,6 +78,13 @@ def exact_quantiles(
     is present only if it has a value.
     """
     data, keys = _with_group_key(df, value_col, group_cols)
+    if data.count() <= exact_limit:
+        # Every group is within the limit: one exact aggregation with a bounded buffer.
+        small = data.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"), F.percentile("_v", [float(q) for q in quantiles]).alias("_qs")
+        )
+        result = small.select(*keys, "rows", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(quantiles))])
+        return result.drop(_GROUP) if not group_cols else result
     targets = F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
                                   for i, q in enumerate(quantiles)]))
     counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
