@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tasador.plans.bundle import load_bundle
 from tasador.plans.scoring import ScoringModel, score_requests
@@ -28,7 +29,11 @@ def request_file_stream(
     spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int = 100
 ) -> DataFrame:
     """Stream of request-file rows from Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(REQUEST_FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (
+        spark.readStream.schema(REQUEST_FILE_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", True)
+    )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source_dir)
@@ -55,8 +60,11 @@ def start_scoring_stream(
 
 
 def read_stream_results(spark: SparkSession, output_path: str) -> DataFrame:
-    """All results written so far, without the batch column."""
-    return spark.read.schema(f"{RESULT_SCHEMA}, {BATCH_COLUMN} bigint").parquet(output_path).drop(BATCH_COLUMN)
+    """All results written so far, without the batch column (empty before any batch)."""
+    try:
+        return spark.read.schema(f"{RESULT_SCHEMA}, {BATCH_COLUMN} bigint").parquet(output_path).drop(BATCH_COLUMN)
+    except AnalysisException:
+        return spark.createDataFrame([], RESULT_SCHEMA)
 
 
 def score_arrived_files(

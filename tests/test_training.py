@@ -75,3 +75,26 @@ def test_one_result_per_request(spark, run, small_dir):
         | (F.col("status") == "error") & (F.col("error").isNull() | F.col("prediction").isNotNull())
     )
     assert bad.count() == 0
+
+
+def test_stream_restarts_without_loss_or_duplicates(spark, run, small_dir, tmp_path):
+    from tasador.streaming.score_stream import score_arrived_files
+
+    bundle = save_bundle(spark, run, str(tmp_path / "bundle"))
+    files = read_table(spark, small_dir, "request_files").select("file_path", "received_at", "content")
+    ordered = files.orderBy("received_at").collect()
+    half = len(ordered) // 2
+    inbox, out, checkpoint = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    schema = "file_path string, received_at timestamp, content string"
+    spark.createDataFrame(ordered[:half], schema).write.parquet(str(inbox / "part1"))
+    first = score_arrived_files(spark, str(inbox), bundle, out, checkpoint)
+    assert first.select("source").distinct().count() <= half
+    # A restart with nothing new changes nothing; then the remaining files arrive.
+    again = score_arrived_files(spark, str(inbox), bundle, out, checkpoint)
+    assert again.count() == first.count()
+    spark.createDataFrame(ordered[half:], schema).write.parquet(str(inbox / "part2"))
+    final = score_arrived_files(spark, str(inbox), bundle, out, checkpoint)
+    expected = score_requests(read_requests(files), scoring_model(run))
+    assert final.count() == expected.count()
+    assert final.select("source", "position").distinct().count() == final.count()
+    assert final.exceptAll(expected.select(*final.columns)).count() == 0
