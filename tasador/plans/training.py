@@ -95,16 +95,19 @@ def _label_column(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL_INDEX, class_index(F.col("label")).alias(LABEL_INDEX, metadata=meta))
 
 
+def fit_partitions(n_rows: int) -> int:
+    """Partitions of the training table: a function of the row count only."""
+    return max(MIN_FIT_PARTITIONS, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
+
+
 def fit_forest(train: DataFrame, scaler: ScalerStats, n_trees: int, n_rows: int) -> RandomForestClassificationModel:
-    """Fit a forest on labelled feature rows in a partitioning that depends only on the data."""
-    parts = max(MIN_FIT_PARTITIONS, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
-    data = (
-        _label_column(assemble(train, scaler))
-        .select("row_id", VECTOR, LABEL_INDEX)
-        .repartition(parts, "row_id")
-        .sortWithinPartitions("row_id")
-        .persist()
-    )
+    """Fit a forest on rows of the training table.
+
+    ``train`` is a filter over the table built by ``split_state``, which is hash-partitioned
+    by row id and sorted within partitions; a filter keeps that layout, so each fit sees
+    the same partitions in the same order on every run and needs no shuffle of its own.
+    """
+    data = _label_column(assemble(train, scaler)).select("row_id", VECTOR, LABEL_INDEX).persist()
     try:
         return forest_estimator(n_trees, n_rows=n_rows).fit(data)
     finally:
@@ -146,15 +149,15 @@ class SearchResult:
 def search_tree_count(
     train: DataFrame, scaler: ScalerStats, candidates: tuple[int, ...] = TREE_CANDIDATES
 ) -> SearchResult:
-    """Early-stopping search over tree counts on an inner stratified 80/20 split.
+    """Early-stopping search over tree counts on the inner stratified 80/20 split of the
+    training rows (``inner_is_test``, drawn apart from the outer split).
 
     The first candidate is best; a later one becomes best only if its validation accuracy
     beats the best by more than 0.001, which also resets the miss counter; two misses in a
     row stop the search. The best is not necessarily the most accurate candidate.
     """
-    inner = checkpoint_table(stratified_split(train.drop("is_test"), salt="inner-split"))
-    inner_train = inner.where(~F.col("is_test"))
-    inner_val = inner.where(F.col("is_test"))
+    inner_train = train.where(~F.col("inner_is_test"))
+    inner_val = train.where(F.col("inner_is_test"))
     n_inner = inner_train.count()
 
     def score(n_trees: int) -> float:
@@ -226,26 +229,41 @@ class TrainingRun:
 
 
 def split_state(prepared: PreparedListings) -> SplitState:
-    """Split the prepared table, checkpoint it, and fit the scaler on the training rows."""
-    split = stratified_split(prepared.features.select("row_id", "label"))
-    features = checkpoint_table(prepared.features.join(split.select("row_id", "is_test"), on="row_id"))
-    counts = features.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).first()
-    scaler = fit_scaler(features.where(~F.col("is_test")))
-    return SplitState(prepared, features, scaler, int(counts["n"]), int(counts["n"] - counts["t"]), int(counts["t"]))
+    """One training table with every split flag, laid out once for all fits.
 
+    Columns added to the feature table: ``is_test`` (outer split), ``inner_is_test``
+    (inner split of the training rows, null on test rows) and ``fold`` (cross-validation
+    fold). The table is hash-partitioned by row id into a count that depends only on the
+    row count, sorted within partitions and checkpointed, so every later fit is a filter
+    over it. The scaler is fitted on the training rows.
+    """
+    base = prepared.features
+    keys = base.select("row_id", "label")
+    split = stratified_split(keys).select("row_id", "is_test")
+    folds = stratified_folds(keys).select("row_id", "fold")
+    flagged = base.join(split, on="row_id").join(folds, on="row_id")
+    train_keys = flagged.where(~F.col("is_test")).select("row_id", "label")
+    inner = stratified_split(train_keys, salt="inner-split").select(
+        "row_id", F.col("is_test").alias("inner_is_test")
+    )
+    flagged = flagged.join(inner, on="row_id", how="left")
+    n_rows = base.count()
+    table = checkpoint_table(
+        flagged.repartition(fit_partitions(n_rows), "row_id").sortWithinPartitions("row_id")
+    )
+    counts = table.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).first()
+    scaler = fit_scaler(table.where(~F.col("is_test")))
+    return SplitState(prepared, table, scaler, int(counts["n"]), int(counts["n"] - counts["t"]), int(counts["t"]))
 
-def cross_validate(prepared: PreparedListings, n_trees: int) -> list[tuple[int, int, float]]:
+
+def cross_validate(table: DataFrame, n_trees: int) -> list[tuple[int, int, float]]:
     """Accuracy per fold, refitting the scaler and the forest on the other folds."""
-    folds = checkpoint_table(
-        prepared.features.join(stratified_folds(prepared.features.select("row_id", "label")).select(
-            "row_id", "fold"), on="row_id")
-    )
-    sizes = {r["fold"]: int(r["n"]) for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["fold"]: int(r["n"]) for r in table.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
 
     def fold_accuracy(k: int) -> tuple[int, int, float]:
-        train = folds.where(F.col("fold") != k)
-        held = folds.where(F.col("fold") == k)
+        train = table.where(F.col("fold") != k)
+        held = table.where(F.col("fold") == k)
         scaler = fit_scaler(train)
         model = fit_forest(train, scaler, n_trees, total - sizes.get(k, 0))
         return (k, sizes.get(k, 0), _accuracy_of(predict(model, held, scaler)))
@@ -271,7 +289,7 @@ def run_training(prepared: PreparedListings) -> TrainingRun:
     # The final fit and the fold fits only depend on the chosen size: run them together.
     with ThreadPoolExecutor(max_workers=2) as pool:
         final = pool.submit(fit_forest, train, state.scaler, search.chosen, state.train_rows)
-        folds = pool.submit(cross_validate, prepared, search.chosen)
+        folds = pool.submit(cross_validate, features, search.chosen)
         model, cv = final.result(), folds.result()
     test_predictions = checkpoint_table(
         predict(model, test, state.scaler).select("row_id", "label", "prediction", "probabilities", "confidence")
