@@ -510,6 +510,15 @@ def _scoring_model(spark: SparkSession, data_dir: str):
     return scoring_model(_run(spark, data_dir))
 
 
+def _feature_state(spark: SparkSession, data_dir: str):
+    """Vocabulary and training scaler without fitting a forest (enough to featurize)."""
+    from tasador.plans.scoring import ScoringModel
+    from tasador.plans.training import training_split
+
+    split = training_split(spark, data_dir)
+    return ScoringModel(None, split.scaler, split.prepared.vocabulary, split.prepared.thresholds)
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation result of every parsed request."""
     from tasador.plans import scoring as S
@@ -525,7 +534,7 @@ def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     recs = read_requests(spark, data_dir).where(F.col("record").isNotNull())
     texts = {c: request_text(F.try_element_at(F.col("record"), F.lit(c))) for c in CATS}
-    vocab = _scoring_model(spark, data_dir).vocabulary
+    vocab = prepared(spark, data_dir).vocabulary
     coded = encode_categories(recs, vocab, text_columns=texts)
     return coded.select(
         "source", "position",
@@ -536,13 +545,13 @@ def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _featurized(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans import scoring as S
 
-    model = _scoring_model(spark, data_dir)
+    model = _feature_state(spark, data_dir)
     return S.featurize_requests(S.validate_requests(read_requests(spark, data_dir)), model)
 
 
 def featurize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven-feature vector and unscaled price per m2 of every valid request."""
-    model = _scoring_model(spark, data_dir)
+    model = _feature_state(spark, data_dir)
     scaled = standardize(_featurized(spark, data_dir).where("valid"), model.scaler)
     return scaled.select("source", "position", F.col("price_per_m2_raw").alias("price_per_m2"),
                          feature_array().alias("features"))
@@ -552,7 +561,8 @@ def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans import scoring as S
 
     model = _scoring_model(spark, data_dir)
-    return S.predict_requests(_featurized(spark, data_dir), model).where("valid")
+    featurized = S.featurize_requests(S.validate_requests(read_requests(spark, data_dir)), model)
+    return S.predict_requests(featurized, model).where("valid")
 
 
 def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -652,16 +662,16 @@ def unseen_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.plans import scoring as S
     from tasador.plans.monitoring import unseen_category_rate as unseen
 
-    model = _scoring_model(spark, data_dir)
-    return unseen(S.validate_requests(read_requests(spark, data_dir)), model.vocabulary)
+    return unseen(S.validate_requests(read_requests(spark, data_dir)), prepared(spark, data_dir).vocabulary)
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of valid requests against the training split, per feature."""
     from tasador.plans.monitoring import request_drift as drift
 
-    run = _run(spark, data_dir)
-    train = run.split_features.where(~F.col("is_test"))
+    from tasador.plans.training import training_split
+
+    train = training_split(spark, data_dir).split_features.where(~F.col("is_test"))
     return drift(train, _featurized(spark, data_dir).where("valid"))
 
 

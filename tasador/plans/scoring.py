@@ -44,9 +44,10 @@ RESULT_COLUMNS = (
 
 @dataclass(frozen=True)
 class ScoringModel:
-    """Everything scoring needs: the forest and the state fitted with it."""
+    """Everything scoring needs: the forest and the state fitted with it (featurizing
+    alone needs no forest)."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     scaler: ScalerStats
     vocabulary: DataFrame
     thresholds: BandThresholds
