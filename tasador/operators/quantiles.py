@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.session import checkpoint_small
@@ -147,11 +147,34 @@ def exact_quantiles(
         )
         state = checkpoint_small(state.where(F.col("done")).unionByName(narrowed))
 
-    # A bracket of one value is the answer; otherwise rank the remaining candidates.
-    tied = state.where(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).select(
-        *keys_q, F.col("lo").alias("v_lo"), F.col("hi").alias("v_hi"), "frac", "n"
+    # A bracket of one value is the answer. A bracket that stopped shrinking while still
+    # large sits on a block of tied values at one of its ends: the wanted positions are
+    # then read from the tie counts and the nearest distinct values, without ranking.
+    is_tied = F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))
+    tied = state.where(is_tied).select(*keys_q, F.col("lo").alias("v_lo"), F.col("hi").alias("v_hi"), "frac", "n")
+    stuck = state.where(~is_tied & (F.col("m") > exact_limit))
+    edges = _join_state(data, stuck, keys, n_states).groupBy(*keys_q).agg(
+        F.count_if(F.col("_v") == F.col("lo")).alias("c_lo"),
+        F.min(F.when(F.col("_v") > F.col("lo"), F.col("_v"))).alias("above_lo"),
+        F.count_if(F.col("_v") == F.col("hi")).alias("c_hi"),
+        F.max(F.when(F.col("_v") < F.col("hi"), F.col("_v"))).alias("below_hi"),
     )
-    open_state = state.where(~(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))))
+    ends = _join_on(stuck, edges, keys_q, "left")
+
+    def at(rel: Column) -> Column:
+        return (
+            F.when(F.col("lo").isNotNull() & (rel < F.col("c_lo")), F.col("lo"))
+            .when(F.col("lo").isNotNull() & (rel == F.col("c_lo")), F.col("above_lo"))
+            .when(F.col("hi").isNotNull() & (rel >= F.col("m") - F.col("c_hi")), F.col("hi"))
+            .when(F.col("hi").isNotNull() & (rel == F.col("m") - F.col("c_hi") - 1), F.col("below_hi"))
+        )
+
+    ends = ends.select(
+        *keys_q, "frac", "n", at(F.col("k") - F.col("below")).alias("v_lo"), at(F.col("k2") - F.col("below")).alias("v_hi")
+    )
+    from_ends = ends.where(F.col("v_lo").isNotNull() & F.col("v_hi").isNotNull())
+    unresolved = _join_on(stuck, from_ends.select(*keys_q), keys_q, "left_anti")
+    open_state = state.where(~is_tied & (F.col("m") <= exact_limit)).unionByName(unresolved)
     cand = _join_state(data, open_state, keys, n_states)
     order = Window.partitionBy(*keys_q).orderBy("_v")
     ranked = cand.withColumn("r", F.col("below") + F.row_number().over(order) - 1).where(
@@ -162,7 +185,7 @@ def exact_quantiles(
         F.max(F.when(F.col("r") == F.col("k2"), F.col("_v"))).alias("v_hi"),
         F.first("frac").alias("frac"),
         F.first("n").alias("n"),
-    ).unionByName(tied)
+    ).unionByName(tied).unionByName(from_ends)
     # Linear interpolation, anchored at the nearer order statistic.
     gap = F.col("v_hi") - F.col("v_lo")
     value = F.when(F.col("frac") >= 0.5, F.col("v_hi") - gap * (F.lit(1.0) - F.col("frac"))).otherwise(

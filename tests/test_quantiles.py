@@ -54,3 +54,13 @@ def test_null_group_is_a_group(spark):
     for limit in (1_000, 3):
         got = {r.g: r.q0 for r in exact_quantiles(df, "v", [0.5], ["g"], exact_limit=limit).collect()}
         assert got == {None: 4.0, "a": 15.0}
+
+
+def test_position_at_the_edge_of_a_tie_block(spark):
+    # A thousand equal values followed by distinct ones; the median straddles the edge.
+    values = [5.0] * 1000 + [6.0 + i for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    qs = [999.5 / 1999, 0.25, 0.5, 0.75]
+    row = exact_quantiles(df, "v", qs, exact_limit=50).first()
+    for i, q in enumerate(qs):
+        assert row[f"q{i}"] == pytest.approx(numpy_quantile(values, q), rel=1e-12)
