@@ -699,3 +699,10 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table written with its column order and thresholds, read back."""
     return P.write_feature_table(spark, prepared(spark, data_dir), work_path_for(spark, "feature-table"))
+
+
+def latest_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent capture of each listing across both exports, with its capture count."""
+    from tasador.operators.snapshots import latest_listing_snapshot as latest
+
+    return latest(L.union_listing_sources(listing_rows(spark, data_dir), listing_feed(spark, data_dir)))

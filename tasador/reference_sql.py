@@ -40,6 +40,7 @@ QUERY_FILES = {
     "categorical_drift": "operators/categorical_drift.sql",
     "target_drift": "operators/target_drift.sql",
     "standardize": "operators/standardize.sql",
+    "latest_listing_snapshot": "operators/latest_listing_snapshot.sql",
 }
 CANONICAL = "price, surface_covered, surface_total, floor, rooms, expenses, neighborhood, property_type"
 COERCE_NUMERIC_SQL = f"SELECT row_id, {CANONICAL} FROM listing_columns"
