@@ -706,3 +706,23 @@ def latest_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     from tasador.operators.snapshots import latest_listing_snapshot as latest
 
     return latest(L.union_listing_sources(listing_rows(spark, data_dir), listing_feed(spark, data_dir)))
+
+
+def recapture_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings re-captured with a changed price: first and last price and the change."""
+    from tasador.operators.snapshots import recapture_price_changes as changes
+
+    captures = L.canonical_listings(listing_rows(spark, data_dir), key_columns=("listing_id", "scraped_at"))
+    return changes(captures)
+
+
+def monthly_band_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p33 and p66 price-per-m2 cutoffs of the cleaned listings per UTC capture month."""
+    from tasador.operators.quantiles import exact_quantiles
+
+    labelled = prepared(spark, data_dir).labelled_text
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    by_month = labelled.select(utc_month(F.col("scraped_at"), tz).alias("month"), "price_per_m2")
+    cuts = exact_quantiles(by_month, "price_per_m2", [0.33, 0.66], group_cols=["month"])
+    return cuts.select("month", F.col("rows").cast("long").alias("rows"), F.col("q0").alias("p33"),
+                       F.col("q1").alias("p66"))

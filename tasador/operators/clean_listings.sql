@@ -2,6 +2,7 @@
 WITH repaired AS (
     SELECT
         row_id,
+        scraped_at,
         price,
         coalesce(surface_covered, surface_total, greatest(coalesce(rooms, 1.0), 1.0) * 30) AS surface_covered,
         greatest(
@@ -19,6 +20,6 @@ WITH repaired AS (
 surfaced AS (
     SELECT * FROM repaired WHERE surface_covered > 0 AND surface_total > 0
 )
-SELECT row_id, price, surface_covered, surface_total, floor, rooms, expenses, neighborhood, property_type
+SELECT row_id, scraped_at, price, surface_covered, surface_total, floor, rooms, expenses, neighborhood, property_type
 FROM surfaced
 WHERE price <= (SELECT quantile_cont(price, 0.99) FROM surfaced)

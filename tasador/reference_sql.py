@@ -25,7 +25,7 @@ STEPS = {
 
 # Statements per query: a file, or a one-line select over a shared step.
 QUERY_FILES = {
-    "clean_listings": "operators/clean_listings.sql",
+    "clean_listings": "plans/clean_listings_rows.sql",
     "cleaning_funnel": "operators/cleaning_funnel.sql",
     "repair_counts": "operators/repair_counts.sql",
     "column_profile": "operators/column_profile.sql",
@@ -41,6 +41,8 @@ QUERY_FILES = {
     "target_drift": "operators/target_drift.sql",
     "standardize": "operators/standardize.sql",
     "latest_listing_snapshot": "operators/latest_listing_snapshot.sql",
+    "recapture_price_changes": "operators/recapture_price_changes.sql",
+    "monthly_band_thresholds": "plans/monthly_band_thresholds.sql",
 }
 CANONICAL = "price, surface_covered, surface_total, floor, rooms, expenses, neighborhood, property_type"
 COERCE_NUMERIC_SQL = f"SELECT row_id, {CANONICAL} FROM listing_columns"
@@ -75,8 +77,8 @@ FILTER_VALID_SURFACE_SQL = (
     f"SELECT * FROM ({RECONCILE_SURFACES_SQL}) AS reconciled WHERE surface_covered > 0 AND surface_total > 0"
 )
 TRIM_PRICE_OUTLIERS_SQL = (
-    "SELECT *, (SELECT quantile_cont(price, 0.99) FROM (" + FILTER_VALID_SURFACE_SQL + ") AS s) AS price_cutoff "
-    "FROM clean_listings"
+    f"SELECT row_id, {CANONICAL}, (SELECT quantile_cont(price, 0.99) FROM (" + FILTER_VALID_SURFACE_SQL
+    + ") AS s) AS price_cutoff FROM clean_listings"
 )
 PRICE_PER_M2_SQL = "SELECT row_id, price_per_m2 FROM labelled_listings"
 ROOM_DENSITY_SQL = "SELECT row_id, CASE WHEN surface_total > 0 THEN rooms / surface_total ELSE 0.0 END AS room_density " \
