@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.config import LISTING_MISSING_TOKENS, PLAIN_DECIMAL_REGEX
+from tasador.config import LISTING_MISSING_TOKENS, MISSING_CATEGORY, PLAIN_DECIMAL_REGEX
 
 
 # Characters removed around numeric text: space, tab, line feed, carriage return, form
@@ -24,11 +24,6 @@ def strip_whitespace(col: Column) -> Column:
     return F.trim(col, F.lit(WHITESPACE))
 
 
-def is_plain_decimal(text: Column) -> Column:
-    """True when the text, ignoring surrounding white space, is a plain decimal number."""
-    return strip_whitespace(text).rlike(PLAIN_DECIMAL_REGEX)
-
-
 def finite_or_null(value: Column) -> Column:
     """Turn NaN and infinite doubles into null (NaN sorts above infinity in Spark, so one
     comparison rejects both; NaN would otherwise pass ``> 0``)."""
@@ -79,7 +74,7 @@ def expenses_ratio(expenses: Column, price: Column) -> Column:
 
 def category_text(value: Column) -> Column:
     """Category value as vocabulary text: a missing value is the text ``nan``."""
-    return F.coalesce(value, F.lit("nan"))
+    return F.coalesce(value, F.lit(MISSING_CATEGORY))
 
 
 def computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

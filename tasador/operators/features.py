@@ -18,7 +18,6 @@ from tasador.config import (
     CATEGORICAL_COLUMNS,
     CLASS_LABELS,
     FEATURE_COLUMNS,
-    MISSING_CATEGORY,
     SCALED_COLUMNS,
     UNKNOWN_CATEGORY,
 )
@@ -182,25 +181,3 @@ def standardize(df: DataFrame, stats: ScalerStats) -> DataFrame:
 def feature_array(columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
     """The model features as one ``array<double>`` in vector order."""
     return F.array(*[F.col(c).cast("double") for c in columns])
-
-
-def category_vocabulary_texts(vocabulary: DataFrame, column: str) -> DataFrame:
-    """The vocabulary values of one column."""
-    return vocabulary.where(F.col("column") == column).select("value", "code")
-
-
-__all__ = [
-    "add_ratios",
-    "fit_vocabulary",
-    "encode_categories",
-    "band_thresholds",
-    "price_band",
-    "assign_price_band",
-    "fit_scaler",
-    "standardize",
-    "feature_array",
-    "BandThresholds",
-    "ScalerStats",
-    "EmptyInputError",
-    "MISSING_CATEGORY",
-]

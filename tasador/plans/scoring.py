@@ -37,9 +37,6 @@ from tasador.plans.training import predict
 
 NUMERIC_REQUEST_FIELDS = tuple(f for f, _, _ in REQUEST_NUMERIC_RANGES)
 PROBABILITIES_TYPE = "struct<BARATO:double,CARO:double,REGULAR:double>"
-RESULT_COLUMNS = (
-    "status", "prediction", "confidence", "price_per_m2", "probabilities", "report", "error",
-)
 
 
 @dataclass(frozen=True)

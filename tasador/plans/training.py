@@ -45,9 +45,8 @@ from tasador.operators import evaluation as E
 from tasador.operators.drift import categorical_drift, drift_report, numeric_drift
 from tasador.operators.features import BandThresholds, ScalerStats, class_index, fit_scaler, standardize
 from tasador.operators.sampling import stratified_folds, stratified_split
-from tasador.plans.prepare import PreparedListings, prepare_listings
+from tasador.plans.prepare import PreparedListings
 from tasador.session import checkpoint_table
-from tasador.sources.listings import read_table
 
 ROWS_PER_FIT_PARTITION = 100_000
 MIN_FIT_PARTITIONS = 8
@@ -342,11 +341,6 @@ def training_run(spark: SparkSession, data_dir: str, fit_models: bool = True) ->
     return _RUNS[key]
 
 
-def run_from_raw(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """A fresh, unshared training run over ``listing_rows`` of a folder."""
-    return run_training(prepare_listings(read_table(spark, data_dir, "listing_rows")))
-
-
 # ----------------------------------------------------------------------------- metadata
 
 def run_metadata(run: TrainingRun) -> dict:

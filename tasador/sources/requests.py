@@ -31,7 +31,6 @@ from tasador.config import (
 from tasador.functions.expressions import WHITESPACE, computed
 
 RECORD_TYPE = "map<string,string>"
-REQUEST_COLUMNS = ("source", "position", "record", "error")
 
 # Line breaks as a text-mode file reader sees them.
 LINE_BREAK = r"\r\n|\r|\n"
@@ -92,15 +91,6 @@ def _single_object_record(text_sql: str) -> str:
     return f"CASE WHEN size({arr}) = 1 THEN {_as_record(f'element_at({arr}, 1)')} END"
 
 
-def _result(source: Column, position: Column, record: Column, error: Column) -> list[Column]:
-    return [
-        source.alias("source"),
-        position.cast("long").alias("position"),
-        record.cast(RECORD_TYPE).alias("record"),
-        error.cast("string").alias("error"),
-    ]
-
-
 # --------------------------------------------------------------------------- JSON Lines
 
 def _jsonl_results(lines: DataFrame) -> DataFrame:

@@ -176,3 +176,15 @@ def test_jsonl_folder_reader_numbers_lines_across_splits(spark, tmp_path):
         else:
             assert r.error.startswith(f"❌ Error JSON línea {r.line}:")
     assert got == expected
+
+
+def test_folder_reader_gives_file_rows(spark, tmp_path):
+    from tasador.sources.requests import read_request_folder
+
+    # Made-up request files of three formats, one unsupported.
+    (tmp_path / "a.jsonl").write_text(GOOD + "\n" + GOOD + "\n", encoding="utf-8")
+    (tmp_path / "b.md").write_text("```json\n" + GOOD + "\n```\n", encoding="utf-8")
+    (tmp_path / "c.txt").write_text("hola", encoding="utf-8")
+    rows = R.read_requests(read_request_folder(spark, str(tmp_path))).collect()
+    by_suffix = sorted((r.source.rsplit(".", 1)[1], r.position, r.error is None) for r in rows)
+    assert by_suffix == [("jsonl", 1, True), ("jsonl", 2, True), ("md", 1, True), ("txt", 0, False)]
