@@ -20,6 +20,7 @@ from tasador.operators.features import add_ratios, feature_array, standardize
 from tasador.operators.quantiles import approx_quantile_values
 from tasador.operators.sampling import stratified_folds as folds_of, stratified_split as split_of
 from tasador.plans import prepare as P
+from tasador.session import session_key
 from tasador.sources import listings as L
 
 
@@ -48,7 +49,7 @@ def prepared(spark: SparkSession, data_dir: str) -> P.PreparedListings:
 
     The cleaned and labelled tables also keep the capture time for monthly jobs.
     """
-    key = (id(spark), data_dir)
+    key = (session_key(spark), data_dir)
     if key not in _PREPARED:
         keys = ("row_id", "scraped_at")
         trimmed = P.clean_listings(listing_rows(spark, data_dir), key_columns=keys)

@@ -46,7 +46,7 @@ from tasador.operators.drift import categorical_drift, drift_report, numeric_dri
 from tasador.operators.features import BandThresholds, ScalerStats, class_index, fit_scaler, standardize
 from tasador.operators.sampling import stratified_folds, stratified_split
 from tasador.plans.prepare import PreparedListings
-from tasador.session import checkpoint_table
+from tasador.session import checkpoint_table, session_key
 
 ROWS_PER_FIT_PARTITION = 100_000
 MIN_FIT_PARTITIONS = 8
@@ -319,7 +319,7 @@ def prepared_listings(spark: SparkSession, data_dir: str) -> PreparedListings:
 
 def training_split(spark: SparkSession, data_dir: str) -> SplitState:
     """The split and training scaler of a folder, computed once per session."""
-    key = (id(spark), data_dir)
+    key = (session_key(spark), data_dir)
     if key in _RUNS:
         return _RUNS[key].split
     if key not in _SPLITS:
@@ -332,7 +332,7 @@ def training_run(spark: SparkSession, data_dir: str, fit_models: bool = True) ->
 
     With ``fit_models=False`` only the split and scaler are returned.
     """
-    key = (id(spark), data_dir)
+    key = (session_key(spark), data_dir)
     if not fit_models:
         return training_split(spark, data_dir)
     if key not in _RUNS:

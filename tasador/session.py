@@ -49,3 +49,9 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     """Materialize a reused table (such as the feature table) reliably in the shared folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def session_key(spark: SparkSession) -> tuple:
+    """A key for results cached per session: a stopped and recreated session never
+    matches, even if the Python object id is reused."""
+    return (spark.sparkContext.applicationId, id(spark))
