@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.llm.bpe_codec import decode_texts, encode_texts, little_endian_sha256
+from tasador.llm.language_id import fit_languages, identify_languages
+from tasador.llm.letters import HELD_OUT, fold
 from tasador.llm.personal_data import find_personal_spans
 from tasador.llm.secret_scan import find_secret_spans
 from tasador.llm.spans import count_kind, joined_spans
 from tasador.llm.token_counts import count_tokens
+from tasador.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -64,3 +67,19 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: assigned secrets, access keys and hex keys, and the places of all secrets."""
     rows = find_secret_spans(documents(spark, folder).select("doc_id", "text"))
     return span_digests(rows, "secrets", ("assign", "access", "hex"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its predicted language, fitted on documents that are not held out."""
+    rows = documents(spark, folder)
+    found = identify_languages(rows.select("doc_id", "text"), fit_languages(rows))
+    return found.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity score, fitted on labelled documents that are not held out."""
+    rows = documents(spark, folder).select("doc_id", "text")
+    model = fit_toxicity(rows, spark.read.parquet(f"{folder}/labels.parquet"))
+    return score_toxicity(rows, model).select(
+        "doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), "score", "predicted"
+    )
