@@ -12,6 +12,7 @@ from tasador.llm.language_id import fit_languages, identify_languages
 from tasador.llm.letters import HELD_OUT, fold
 from tasador.llm.personal_data import find_personal_spans
 from tasador.llm.secret_scan import find_secret_spans
+from tasador.llm.simhash_dedup import group_near_duplicates
 from tasador.llm.spans import count_kind, joined_spans
 from tasador.llm.token_counts import count_tokens
 from tasador.llm.toxicity import fit_toxicity, score_toxicity
@@ -83,3 +84,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(rows, model).select(
         "doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), "score", "predicted"
     )
+
+
+def document_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SimHash and the smallest document id of its group of near copies."""
+    found = group_near_duplicates(documents(spark, folder), shingle_words=4, max_distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
