@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.llm.bpe_codec import decode_texts, encode_texts, little_endian_sha256
+from tasador.llm.decontamination import find_contamination
 from tasador.llm.language_id import fit_languages, identify_languages
 from tasador.llm.letters import HELD_OUT, fold
 from tasador.llm.personal_data import find_personal_spans
@@ -90,3 +91,13 @@ def document_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash and the smallest document id of its group of near copies."""
     found = group_near_duplicates(documents(spark, folder), shingle_words=4, max_distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words repeat benchmark passages of ten words, and which."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = find_contamination(documents(spark, folder).select("doc_id", "text"), items, phrase_words=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
