@@ -11,12 +11,14 @@ from tasador.llm.bpe_codec import decode_texts, encode_texts, little_endian_sha2
 from tasador.llm.decontamination import find_contamination
 from tasador.llm.language_id import fit_languages, identify_languages
 from tasador.llm.letters import HELD_OUT, fold
+from tasador.llm.line_dedup import remove_repeated_lines
 from tasador.llm.personal_data import find_personal_spans
 from tasador.llm.secret_scan import find_secret_spans
 from tasador.llm.simhash_dedup import group_near_duplicates
 from tasador.llm.spans import count_kind, joined_spans
 from tasador.llm.token_counts import count_tokens
 from tasador.llm.toxicity import fit_toxicity, score_toxicity
+from tasador.llm.vector_search import search_neighbours
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -101,3 +103,14 @@ def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFra
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return search_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier line of any document."""
+    return remove_repeated_lines(documents(spark, folder), alike=0.8)
