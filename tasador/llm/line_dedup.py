@@ -91,10 +91,13 @@ def parity(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, first) if len(first) else np.zeros(0, np.uint64)
 
 
-def place_lines(documents: DataFrame, counts: np.ndarray, alike: float, wanted: np.ndarray | None = None) -> DataFrame:
+def place_lines(
+    documents: DataFrame, counts: np.ndarray, alike: float, asking: np.ndarray | None = None, wanted: np.ndarray | None = None
+) -> DataFrame:
     """A row for each line and prefix word, and one for the line's whole set of words.
 
-    ``wanted`` restricts the words to those that a filter holds.
+    With the filters ``asking`` (lines) and ``wanted`` (words) only these lines look for partners,
+    and only these words have rows.
     """
 
     def place(batches):
@@ -102,6 +105,8 @@ def place_lines(documents: DataFrame, counts: np.ndarray, alike: float, wanted:
             ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
             row, number, sizes, first, words = sorted_sets(batch.column("text"), counts)
             signature = parity(words, first)
+            places = marks[row].astype(np.int64) << 32 | number
+            asks = np.ones(len(row), bool) if asking is None else asking[bucket(joined_name(ids[row], places), FILTER_BITS)]
             prefix = sizes - np.ceil(alike * sizes - EPSILON).astype(np.int64) + 1
             # Sets so small that only an equal set is alike enough need no prefix.
             prefix[(np.floor(sizes / alike + EPSILON) == sizes) & (np.ceil(alike * sizes - EPSILON) == sizes)] = 0
@@ -127,9 +132,8 @@ def place_lines(documents: DataFrame, counts: np.ndarray, alike: float, wanted:
                 rank = np.concatenate([rank, np.full(len(sizes), -1)])
             for a in range(0, len(key), 100_000):
                 part = line[a : a + 100_000]
-                at = marks[row[part]].astype(np.int64) << 32 | number[part]
-                shape = sizes[part] << 32 | rank[a : a + 100_000] + 1
-                columns = [key[a : a + 100_000].view(np.int64), ids[row[part]], at, shape, signature[part].view(np.int64)]
+                shape = sizes[part] << 32 | asks[part].astype(np.int64) << 31 | rank[a : a + 100_000] + 1
+                columns = [key[a : a + 100_000].view(np.int64), ids[row[part]], places[part], shape, signature[part].view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "place", "shape", "signature"])
 
     return documents.mapInArrow(place, f"key long, {LINE}, shape long, signature long")
@@ -144,8 +148,8 @@ def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> I
     key, id_, place, shape, signature = columns
     new = np.concatenate([[True], key[1:] != key[:-1]])
     start = np.flatnonzero(new)[np.cumsum(new) - 1]
-    size, rank = shape >> 32, (shape & 0xFFFFFFFF) - 1
-    later, step = np.flatnonzero(~new), 0
+    size, asks, rank = shape >> 32, shape >> 31 & 1 == 1, (shape & 0x7FFFFFFF) - 1
+    later, step = np.flatnonzero(~new & asks), 0
     while len(later):
         earlier = start[later] + step
         a, b, i, j = size[later], size[earlier], rank[later], rank[earlier]
@@ -180,7 +184,7 @@ def candidate_pairs(placed: DataFrame, alike: float, all_pairs: bool) -> DataFra
     def pairs(rows):
         for later, earlier in earlier_lines(rows, alike, all_pairs):
             if len(later):
-                columns = [rows[1][later], rows[2][later], rows[1][earlier], rows[2][earlier], rows[3][later] & 0xFFFFFFFF == 0]
+                columns = [rows[1][later], rows[2][later], rows[1][earlier], rows[2][earlier], rows[3][later] & 0x7FFFFFFF == 0]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "place", "other_id", "other_place", "equal"])
 
     ordered = placed.repartition("key").sortWithinPartitions("key", "id", "place")
@@ -243,7 +247,8 @@ def later_matches(documents: DataFrame, alike: float) -> DataFrame:
     if failed.isEmpty():
         return equal.union(matched)
     wanted = name_filter(failed.select(F.explode("words").alias("word")))
-    again = candidate_pairs(place_lines(documents, counts, alike, wanted), alike, True)
+    asking = name_filter(failed.select("id", "place"))
+    again = candidate_pairs(place_lines(documents, counts, alike, asking, wanted), alike, True)
     again = stored(again.join(failed.select("id", "place"), ["id", "place"], "left_semi"), "line-pairs")
     late = verify(documents, again, alike).where("matched").select("id", "place").distinct()
     return equal.union(matched).union(late)

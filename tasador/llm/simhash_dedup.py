@@ -172,6 +172,13 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     return cells.groupBy("shard", "i", "j").applyInPandas(search, "a long, b long")
 
 
+def with_groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Adds root to stored rows: the smallest fingerprint that links reach from each fingerprint."""
+    links = link_fingerprints(stored(rows.select("fingerprint").distinct(), "distinct-fingerprints"), max_distance)
+    roots = connected_components(links).select(F.col("node").alias("fingerprint"), "root")
+    return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def group_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, text_column: str = "text", id_column: str = "doc_id"
 ) -> DataFrame:
@@ -182,11 +189,24 @@ def group_near_duplicates(
     input row, repeated ones included; the component of rows with only null ids is null.
     """
     rows = documents.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
-    rows = stored(rows, "fingerprints")
-    first = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    links = link_fingerprints(first.select("fingerprint"), max_distance)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    component = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    known = rooted.join(component, "root").select("fingerprint", "component_id")
-    return rows.join(known, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    grouped = stored(with_groups(stored(rows, "fingerprints"), max_distance), "fingerprint-groups")
+    smallest = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
+    return grouped.join(smallest, "root").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def keep_one_of_each_group(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, text_column: str = "text", id_column: str = "doc_id"
+) -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest id stays.
+
+    Of several with that id one stays, and a null id stays only if the group has no other.
+    """
+    keys = {
+        "__no_id": F.col(id_column).isNull(),
+        "__id": F.coalesce(F.col(id_column).cast("long"), F.lit(0)),
+        "__text": F.xxhash64(text_column),
+    }
+    rows = documents.select(*(key.alias(name) for name, key in keys.items()), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
+    grouped = with_groups(stored(rows, "fingerprints"), max_distance)
+    first = grouped.groupBy("root").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
+    return documents.withColumns(keys).join(first, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)

@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from tasador.llm.components import connected_components
-from tasador.llm.simhash_dedup import fingerprint_text, group_near_duplicates, link_fingerprints, shard_links
+from tasador.llm.simhash_dedup import fingerprint_text, group_near_duplicates, keep_one_of_each_group, link_fingerprints, shard_links
 
 
 def smallest_reachable(items: list, linked) -> dict:
@@ -75,3 +75,5 @@ def test_documents(spark):
     found = sorted((r.doc_id or 0, r.component_id) for r in group_near_duplicates(table).collect())
     assert found == [(0, None), (10, 10), (11, 10), (12, 12), (12, 12), (13, 12), (14, 12), (15, 15), (16, 10)]
     assert group_near_duplicates(table.limit(0)).count() == 0
+    kept = keep_one_of_each_group(table).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 10, 12, 15] and kept[0].fingerprint in ("kept", "again", "x")
