@@ -14,19 +14,22 @@ from tasador.llm.components import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Digits, letters a to z and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: The same on a text whose capitals are still there.
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Test words are broadcast up to this many; beyond it the join shuffles.
-BROADCAST_WORDS = 1_000_000
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+#: Stands after the last word of a document in the index, so that its place is the word count.
+END = "\0"
+END_TERM = 0
+#: Tables of one or two long columns are broadcast up to this many rows; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 
 def words(text: Column) -> Column:
     """The words of a text with A-Z in lower case; none for null."""
-    text = F.coalesce(text, F.lit(""))
-    ascii_only = F.octet_length(text) == F.char_length(text)
-    lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+
+
+def small_or_shuffled(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def phrases_of(items: DataFrame, size: int) -> DataFrame:
@@ -39,10 +42,10 @@ def phrases_of(items: DataFrame, size: int) -> DataFrame:
 
 
 def index_words(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Postings term, doc, pos of all words of the documents that are in ``vocabulary``."""
-    known = F.broadcast(vocabulary) if vocabulary.count() <= BROADCAST_WORDS else vocabulary
-    placed = documents.select("doc", F.posexplode(words(F.col("text"))).alias("pos", "word"))
-    return placed.join(known, "word").select("term", "doc", "pos")
+    """Postings term, doc, pos of the documents' words in ``vocabulary``, and of their ends."""
+    ended = F.concat(words(F.col("text")), F.array(F.lit(END)))
+    placed = documents.select("doc", F.posexplode(ended).alias("pos", "word"))
+    return placed.join(small_or_shuffled(vocabulary), "word").select("term", "doc", "pos")
 
 
 def confirm(starts: DataFrame, postings: DataFrame, terms: DataFrame, first: int, last: int, slop: int) -> DataFrame:
@@ -63,16 +66,24 @@ def confirm(starts: DataFrame, postings: DataFrame, terms: DataFrame, first: int
     return met.select(starts.columns).union(starts.where(F.col("length") < first))
 
 
-def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Rows phrase, doc, start, length, exact: every place where a phrase occurs.
+def phrase_words(phrases: DataFrame) -> DataFrame:
+    """Rows phrase, length, offset, word, term of phrases (phrase, words)."""
+    placed = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+    return stored(placed.withColumn("term", F.xxhash64("word")).distinct(), "phrase-words")
+
+
+def build_index(documents: DataFrame, placed: DataFrame) -> DataFrame:
+    """The stored index of documents (doc, text) for the words of phrases."""
+    end = documents.sparkSession.createDataFrame([(END, END_TERM)], "word string, term long")
+    return stored(index_words(documents, placed.select("word", "term").union(end).distinct()), "postings")
 
-    ``documents`` has a distinct key doc and text, ``phrases`` has phrase and words. With a
-    ``slop`` also proximity matches are found, in which words stand up to so many places off
-    their place relative to the rarest word.
+
+def find_phrases(postings: DataFrame, placed: DataFrame, slop: int = 0) -> DataFrame:
+    """Rows phrase, doc, start, length, exact: every place where a phrase occurs in the index.
+
+    With a ``slop`` also proximity matches are found, in which words stand up to so many places
+    off their place relative to the rarest word.
     """
-    placed = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
-    placed = stored(placed.withColumn("term", F.xxhash64("word")).distinct(), "phrase-words")
-    postings = stored(index_words(documents, placed.select("word", "term").distinct()), "postings")
     counts = postings.groupBy("term").count()
     rarest = Window.partitionBy("phrase").orderBy("count", "offset")
     terms = stored(placed.join(counts, "term").withColumn("rank", F.row_number().over(rarest)), "phrase-terms")
@@ -80,27 +91,29 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> Dat
     whole = terms.groupBy("phrase").agg(F.count("*").alias("found"), F.first("length").alias("length")).where("found = length")
     terms = terms.join(whole.select("phrase"), "phrase", "left_semi")
     first = terms.where("rank = 1").select("phrase", "length", "term", "offset")
-    starts = postings.join(first, "term").select(
+    starts = postings.join(small_or_shuffled(first), "term").select(
         "phrase", "doc", (F.col("pos") - F.col("offset")).alias("start"), "length", F.lit(True).alias("exact")
     )
     second = terms.where("rank = 2").select("term").distinct()
-    starts = stored(confirm(starts, postings.join(second, "term", "left_semi"), terms, 2, 2, slop), "phrase-starts")
-    there = postings.join(starts.select("doc").distinct(), "doc", "left_semi")
+    starts = stored(confirm(starts, postings.join(small_or_shuffled(second), "term", "left_semi"), terms, 2, 2, slop), "phrase-starts")
+    there = postings.join(small_or_shuffled(starts.select("doc").distinct()), "doc", "left_semi")
     return confirm(starts, there, terms, 3, 2**30, slop)
 
 
-def find_contamination(documents: DataFrame, items: DataFrame, phrase_words: int = 10) -> DataFrame:
+def find_contamination(documents: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """Adds n_words, n_hit, items and contaminated to every document (doc_id, text and more).
 
-    A word is hit if it lies in an occurrence of ``phrase_words`` consecutive words of an item, or
+    A word is hit if it lies in an occurrence of ``size`` consecutive words of an item, or
     of a whole shorter item. ``items`` lists the item ids found, sorted as strings. Null texts and
     items have no words. Repeated rows get equal results; columns of the four names are replaced.
     """
     key = F.xxhash64("doc_id", "text")
-    phrases = stored(phrases_of(items, phrase_words), "phrases")
+    phrases = stored(phrases_of(items, size), "phrases")
     keyed = documents.select(key.alias("doc"), "text").where("text is not null")
+    placed = phrase_words(phrases.select("phrase", "words").distinct())
+    postings = build_index(keyed, placed)
     found = stored(
-        find_phrases(keyed, phrases.select("phrase", "words").distinct())
+        find_phrases(postings, placed)
         .select("phrase", "doc", "start", (F.col("start") + F.col("length")).alias("end")).distinct(),
         "occurrences",
     )
@@ -110,12 +123,12 @@ def find_contamination(documents: DataFrame, items: DataFrame, phrase_words: int
     hits = spans.withColumn("hit", covered).groupBy("doc").agg(F.sum("hit").alias("n_hit"))
     named = found.select("doc", "phrase").distinct().join(phrases.select("phrase", "item_id"), "phrase")
     named = named.groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    result = hits.join(named, "doc").withColumnRenamed("doc", "__doc")
-    kept = documents.drop("n_words", "n_hit", "items", "contaminated").withColumns(
-        {"__doc": key, "n_words": F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long")}
-    )
+    lengths = postings.where(F.col("term") == END_TERM).groupBy("doc").agg(F.first("pos").alias("n_words"))
+    result = lengths.join(hits.join(named, "doc"), "doc", "left").withColumnRenamed("doc", "__doc")
+    kept = documents.drop("n_words", "n_hit", "items", "contaminated").withColumn("__doc", key)
     return kept.join(result, "__doc", "left").drop("__doc").withColumns(
         {
+            "n_words": F.coalesce("n_words", F.lit(0)).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
             "items": F.coalesce("items", F.array().cast("array<string>")),
             "contaminated": F.coalesce("n_hit", F.lit(0)) > 0,

@@ -98,7 +98,7 @@ def document_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of its words repeat benchmark passages of ten words, and which."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = find_contamination(documents(spark, folder).select("doc_id", "text"), items, phrase_words=10)
+    found = find_contamination(documents(spark, folder).select("doc_id", "text"), items, size=10)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tasador.llm.decontamination import find_contamination, find_phrases
+from tasador.llm.decontamination import build_index, find_contamination, find_phrases, phrase_words
 
 
 def words(text):
@@ -48,9 +48,11 @@ def test_equals_brute_force(spark):
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "red green blue"), (2, "red very green blue"), (3, "blue x y red z green")], "doc long, text string")
     phrase = spark.createDataFrame([(7, ["red", "green", "blue"])], "phrase long, words array<string>")
-    near = {r.doc: r.exact for r in find_phrases(docs, phrase, slop=1).groupBy("doc").agg(F.max("exact").alias("exact")).collect()}
+    placed = phrase_words(phrase)
+    index = build_index(docs, placed)
+    near = {r.doc: r.exact for r in find_phrases(index, placed, slop=1).groupBy("doc").agg(F.max("exact").alias("exact")).collect()}
     assert near == {1: True, 2: False}
-    assert [r.doc for r in find_phrases(docs, phrase).collect()] == [1]
+    assert [r.doc for r in find_phrases(index, placed).collect()] == [1]
 
 
 def test_empty_tables(spark):
