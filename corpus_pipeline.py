@@ -42,7 +42,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no ten consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_contamination(docs, items, phrase_words=10).where("not contaminated").select(docs.columns)
+    return find_contamination(docs, items, size=10).where("not contaminated").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
