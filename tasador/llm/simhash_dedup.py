@@ -107,10 +107,11 @@ def shard_links(values: np.ndarray, homes: int, distance: int) -> tuple[np.ndarr
     """Links that connect all pairs within ``distance`` of which one is among the first ``homes``.
 
     Each open fingerprint in turn is the vantage point of the rest. What lies within the distance
-    is linked to it and done: by the triangle bound its other partners lie within twice the
-    distance, and they are linked to the vantage point too.
+    is joined to it and done: by the triangle bound its other partners lie within twice the
+    distance, and they are joined to the vantage point too. Every joined fingerprint then has one
+    link, to the smallest one of its group.
     """
-    done, left, right = np.zeros(len(values), bool), [], []
+    done, group = np.zeros(len(values), bool), np.arange(len(values))
     for i in range(homes):
         if done[i]:
             continue
@@ -127,11 +128,13 @@ def shard_links(values: np.ndarray, homes: int, distance: int) -> tuple[np.ndarr
             block = values[near[first : first + 256], None] ^ values[None, open_]
             tied[~tied] = (np.bitwise_count(block) <= distance).any(axis=0)
         done[near] = True
-        partners = np.concatenate([near[near != i], ring[tied]])
-        left.append(np.full(len(partners), values[i]))
-        right.append(values[partners])
-    none = np.zeros(0, np.uint64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+        joined = np.unique(group[np.concatenate([near, ring[tied]])])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    order = np.lexsort((values, group))
+    first = np.concatenate([[True], group[order][1:] != group[order][:-1]])[: len(order)]
+    smallest = values[order][first][np.cumsum(first) - 1] if len(order) else values
+    return values[order][~first], smallest[~first]
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:

@@ -58,7 +58,7 @@ def test_links_connect_all_close_pairs(spark, monkeypatch):
 def test_dense_groups_are_linked_without_all_pairs():
     values = np.array([1 << b for b in range(64)] + [0, 3 << 40], np.uint64)
     a, b = shard_links(values, len(values), 4)
-    assert len(a) < 3 * len(values) and set(b.tolist()) | set(a.tolist()) == set(values.tolist())
+    assert len(a) < len(values) and set(b.tolist()) | set(a.tolist()) == set(values.tolist())
 
 
 def test_long_chain_has_one_root(spark):
