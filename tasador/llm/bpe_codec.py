@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tasador.llm.token_counts import byte_symbols
+from tasador.llm.token_counts import Merger, byte_symbols
 from tasador.llm.words import distinct_words, load_tokenizer, special_strings, split_words
 
 #: Token ids that are put together at once; bounds the memory of a task.
-IDS_AT_ONCE = 2_000_000
+IDS_AT_ONCE = 1_000_000
+#: Words whose ids a task remembers; a full memory starts anew.
+REMEMBERED_WORDS = 200_000
 
 
 def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -46,13 +47,23 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
-        spec["truncation"] = spec["padding"] = None
-        self.tokenizer = Tokenizer.from_str(json.dumps(spec))
+        self.merger, self.vocabulary = Merger(spec), spec["model"]["vocab"]
+        self.specials = {text: (i,) for text, i in special_strings(spec).items()}
+        self.known: dict[str, tuple[int, ...]] = dict(self.specials)
+
+    def ids(self, word: str) -> tuple[int, ...]:
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = dict(self.specials)
+            found = tuple(self.vocabulary[piece] for piece in self.merger.merge(word)[1] if piece)
+            self.known[word] = found
+        return found
 
     def encode(self, words: pa.ListArray):
         """Yields (ids, row offsets into them) for consecutive blocks of rows."""
         table, index, offsets = distinct_words(words)
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(table, add_special_tokens=False)]
+        encoded = [self.ids(word) for word in table]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
         starts = np.cumsum(lengths) - lengths

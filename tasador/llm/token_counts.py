@@ -28,8 +28,8 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(rest)) for b in range(256)]
 
 
-class MergeCounter:
-    """Counts the tokens of single words under a merge list."""
+class Merger:
+    """Merges single words under a merge list, and counts their tokens."""
 
     def __init__(self, spec: dict) -> None:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
@@ -44,10 +44,11 @@ class MergeCounter:
         if found is None:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known = dict(self.specials)
-            found = self.known[word] = self.merge(word)
+            found = self.known[word] = self.merge(word)[0]
         return found
 
-    def merge(self, word: str) -> int:
+    def merge(self, word: str) -> tuple[int, list[str]]:
+        """The number of tokens, and the symbols, empty where one went into its left neighbour."""
         piece = [self.symbols[b] for b in word.encode("utf-8")]
         size = count = len(piece)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -75,18 +76,18 @@ class MergeCounter:
                 rank = ranks.get((piece[h], piece[i]))
                 if rank is not None:
                     heapq.heappush(heap, (rank, h, piece[h], piece[i]))
-        return count
+        return count, piece
 
 
 def token_count(text: Column, tokenizer_json: str) -> Column:
     """Tokens of each text; null and empty texts have none."""
     spec = json.loads(tokenizer_json)
-    counters: list[MergeCounter] = []
+    counters: list[Merger] = []
 
     @F.arrow_udf("long")
     def count_words(words: pa.Array) -> pa.Array:
         if not counters:
-            counters.append(MergeCounter(json.loads(tokenizer_json)))
+            counters.append(Merger(json.loads(tokenizer_json)))
         table, index, offsets = distinct_words(words)
         sizes = np.fromiter(map(counters[0].count, table), np.int64, len(table))
         total = np.concatenate([[0], np.cumsum(sizes[index])]) if len(index) else np.zeros(1, np.int64)
