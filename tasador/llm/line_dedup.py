@@ -139,11 +139,12 @@ def place_lines(
     return documents.mapInArrow(place, f"key long, {LINE}, shape long, signature long")
 
 
-def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (later, earlier) of rows that may be alike, among rows sorted by key and order.
+def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Later row, earlier row and whether surely alike, among rows sorted by key and order.
 
-    Each line stops at its first partner unless ``all_pairs``. Step k compares every open line with
-    the k-th line under its key, for all keys at once.
+    Each line stops at a partner whose signature is as good as sure, unless ``all_pairs``; so a
+    group of copies gives no pairs of all with all. Step k compares every open line with the k-th
+    line under its key, for all keys at once.
     """
     key, id_, place, shape, signature = columns
     new = np.concatenate([[True], key[1:] != key[:-1]])
@@ -155,18 +156,20 @@ def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> I
         a, b, i, j = size[later], size[earlier], rank[later], rank[earlier]
         shared = np.ceil(alike / (1 + alike) * (a + b) - EPSILON)
         close = (np.minimum(a - i, b - j) >= shared) & (np.minimum(a, b) >= shared)
-        close &= np.bitwise_count((signature[later] ^ signature[earlier]).view(np.uint64)) <= a + b - 2 * shared
+        apart = np.bitwise_count((signature[later] ^ signature[earlier]).view(np.uint64))
+        close &= apart <= a + b - 2 * shared
         close &= (i >= 0) | (a == b) & (signature[later] == signature[earlier])
         own = (id_[later] == id_[earlier]) & (place[later] == place[earlier])  # a repeated row
         met = close & ~own
-        yield later[met], earlier[met]
+        sure = met & (2 * apart <= a + b - 2 * shared)
+        yield later[met], earlier[met], sure[met]
         step += 1
-        left = later if all_pairs else later[~met]
+        left = later if all_pairs else later[~sure]
         later = left[start[left] + step < left]
 
 
 def candidate_pairs(placed: DataFrame, alike: float, all_pairs: bool) -> DataFrame:
-    """Rows id, place, other_id, other_place, equal: lines with an earlier one to verify."""
+    """Rows id, place, other_id, other_place, equal, sure: lines with an earlier one to verify."""
     names = ["key", "id", "place", "shape", "signature"]
 
     def compare(batches):
@@ -182,13 +185,13 @@ def candidate_pairs(placed: DataFrame, alike: float, all_pairs: bool) -> DataFra
             yield from pairs(held)
 
     def pairs(rows):
-        for later, earlier in earlier_lines(rows, alike, all_pairs):
+        for later, earlier, sure in earlier_lines(rows, alike, all_pairs):
             if len(later):
-                columns = [rows[1][later], rows[2][later], rows[1][earlier], rows[2][earlier], rows[3][later] & 0x7FFFFFFF == 0]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "place", "other_id", "other_place", "equal"])
+                columns = [rows[1][later], rows[2][later], rows[1][earlier], rows[2][earlier], rows[3][later] & 0x7FFFFFFF == 0, sure]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "place", "other_id", "other_place", "equal", "sure"])
 
     ordered = placed.repartition("key").sortWithinPartitions("key", "id", "place")
-    return ordered.mapInArrow(compare, f"{LINE}, other_id long, other_place long, equal boolean").distinct()
+    return ordered.mapInArrow(compare, f"{LINE}, other_id long, other_place long, equal boolean, sure boolean").distinct()
 
 
 def name_filter(values: DataFrame) -> np.ndarray:
@@ -210,7 +213,7 @@ def joined_name(first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
 
 
 def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> DataFrame:
-    """The pairs with matched: whether the word sets are alike enough, and the later line's words."""
+    """The later lines with their words, sure, and matched: whether the two sets are alike enough."""
     lines = pairs.select("id", "place").union(pairs.select("other_id", "other_place")).distinct()
     held = name_filter(lines)
 
@@ -231,7 +234,7 @@ def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> DataFrame:
     both = pairs.join(sets, ["id", "place"]).join(others, ["other_id", "other_place"])
     shared = F.size(F.array_intersect("words", "others"))
     union = F.size(F.array_union("words", "others"))
-    return both.select("id", "place", "words", (shared >= alike * union - EPSILON).alias("matched"))
+    return both.select("id", "place", "words", "sure", (shared >= alike * union - EPSILON).alias("matched"))
 
 
 def later_matches(documents: DataFrame, alike: float) -> DataFrame:
@@ -242,8 +245,8 @@ def later_matches(documents: DataFrame, alike: float) -> DataFrame:
     unsure = pairs.where("not equal").join(equal, ["id", "place"], "left_anti")
     judged = stored(verify(documents, unsure, alike), "line-matches")
     matched = judged.where("matched").select("id", "place").distinct()
-    # A line whose first partners all failed may have others: it is compared with every line.
-    failed = judged.where("not matched").join(matched, ["id", "place"], "left_anti").select("id", "place", "words").distinct()
+    # A line that stopped at a partner which failed after all is compared with every line.
+    failed = judged.where("sure and not matched").join(matched, ["id", "place"], "left_anti").select("id", "place", "words").distinct()
     if failed.isEmpty():
         return equal.union(matched)
     wanted = name_filter(failed.select(F.explode("words").alias("word")))
