@@ -106,6 +106,7 @@ MSG_JSON_LINE = "❌ Error JSON línea {line}: "
 MSG_JSON_LINE_REASON = "Expecting a single JSON object"
 MSG_JSON_UNSUPPORTED = "❌ Error: Formato JSON no soportado para predicciones"
 MSG_JSON_INVALID = "❌ Error: JSON inválido en el archivo"
+MSG_CSV_OPEN_QUOTE = "❌ Error: Comillas sin cerrar en el archivo CSV"
 MSG_CSV_MISSING_COLUMNS = "❌ Error: Faltan columnas requeridas en CSV: "
 MSG_MARKDOWN_NO_DATA = (
     "❌ Error: No se encontraron datos válidos en el archivo Markdown. "

@@ -41,15 +41,20 @@ def canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.canonical_listings(listing_rows(spark, data_dir))
 
 
+def listings_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names what was built from a folder's listings; changes when the table's files do."""
+    return (session_key(spark), data_dir, L.table_version(spark, data_dir, "listing_rows"))
+
+
 _PREPARED: dict[tuple, P.PreparedListings] = {}
 
 
 def prepared(spark: SparkSession, data_dir: str) -> P.PreparedListings:
-    """The labelled feature table of a folder, built once per session and folder.
+    """The labelled feature table of a folder, built once per session and state of its files.
 
     The cleaned and labelled tables also keep the capture time for monthly jobs.
     """
-    key = (session_key(spark), data_dir)
+    key = listings_key(spark, data_dir)
     if key not in _PREPARED:
         keys = ("row_id", "scraped_at")
         trimmed = P.clean_listings(listing_rows(spark, data_dir), key_columns=keys)
@@ -172,14 +177,14 @@ def assign_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table."""
-    return prepared(spark, data_dir).features
+    """The labelled feature table, written with column order, vocabularies and thresholds, read back."""
+    return write_feature_table(spark, data_dir)
 
 
 def prepare_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table of the canonical export, fitted on it alone."""
+    """The labelled feature table of the canonical export, fitted on it alone, written and read back."""
     feed = P.prepare_listing_feed(listing_feed(spark, data_dir))
-    return feed.features
+    return P.write_feature_table(spark, feed, work_path_for(spark, "feed-feature-table"), P.FEED_KEYS)
 
 
 def price_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,10 +441,10 @@ def acceptance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     when correct against the stated goals."""
     from tasador.config import CLASS_LABELS, TARGET_CLASS_PRECISION_RECALL, TARGET_CONFIDENCE, TARGET_CV_ACCURACY
     from tasador.operators.evaluation import confidence_when_correct as confidence, confusion_matrix as cm
-    from tasador.operators.evaluation import per_class_metrics
+    from tasador.operators.evaluation import classification_report as report
 
     run = _run(spark, data_dir)
-    metrics = {r["name"]: r for r in per_class_metrics(cm(run.test_predictions)).collect()}
+    metrics = {r["name"]: r for r in report(cm(run.test_predictions)).collect()}
     conf = confidence(run.test_predictions).first()["mean_confidence"]
     rows = [("cv_accuracy", run.cv_mean, TARGET_CV_ACCURACY)]
     rows += [(f"precision_{c}", float(metrics[c]["precision"]), TARGET_CLASS_PRECISION_RECALL) for c in CLASS_LABELS]
@@ -524,7 +529,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation result of every parsed request."""
     from tasador.plans import scoring as S
 
-    return S.validate_requests(read_requests(spark, data_dir)).select(*S.validated_columns())
+    records = read_requests(spark, data_dir).where(F.col("record").isNotNull())
+    return S.validate_requests(records).select(*S.validated_columns())
 
 
 def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -692,8 +698,8 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bundle = save_bundle(spark, _run(spark, data_dir), work_path_for(spark, "bundle"))
     return score_arrived_files(
-        spark, data_dir, bundle, work_path_for(spark, "stream-results"), work_path_for(spark, "stream-checkpoint"),
-        glob="request_files.parquet",
+        spark, L.table_path(data_dir, "request_files"), bundle,
+        work_path_for(spark, "stream-results"), work_path_for(spark, "stream-checkpoint"),
     )
 
 

@@ -60,8 +60,8 @@ def categorical_drift(
     per_column = Window.partitionBy("column")
     shares = counts.select(
         "column",
-        (F.col("n_ref") / F.sum("n_ref").over(per_column)).alias("p"),
-        (F.col("n_cur") / F.sum("n_cur").over(per_column)).alias("q"),
+        F.try_divide("n_ref", F.sum("n_ref").over(per_column)).alias("p"),
+        F.try_divide("n_cur", F.sum("n_cur").over(per_column)).alias("q"),
     )
     drift = shares.groupBy("column").agg((F.lit(0.5) * F.sum(F.abs(F.col("p") - F.col("q")))).alias("drift"))
     present = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _i int")

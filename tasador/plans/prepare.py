@@ -27,7 +27,8 @@ from tasador.operators.features import (
 from tasador.session import checkpoint_small, checkpoint_table
 from tasador.sources.listings import canonical_listings
 
-FEATURE_TABLE_COLUMNS = ("row_id",) + FEATURE_COLUMNS + ("label",)
+#: What identifies a row of the canonical export, which has no row id.
+FEED_KEYS = ("listing_id", "exported_at")
 
 
 def clean_listings(raw: DataFrame, key_columns: tuple[str, ...] = ("row_id",)) -> TrimmedListings:
@@ -87,12 +88,13 @@ def prepare_listing_feed(feed: DataFrame) -> PreparedListings:
     The export has no row id, so its rows are keyed by ``(listing_id, exported_at)``;
     identical input rows give identical output rows.
     """
-    keys = ("listing_id", "exported_at")
-    trimmed = clean_listings(feed, key_columns=keys)
-    return prepare_from_clean(trimmed.rows, trimmed.price_cutoff, key_columns=keys)
+    trimmed = clean_listings(feed, key_columns=FEED_KEYS)
+    return prepare_from_clean(trimmed.rows, trimmed.price_cutoff, key_columns=FEED_KEYS)
 
 
-def write_feature_table(spark: SparkSession, prepared: PreparedListings, path: str) -> DataFrame:
+def write_feature_table(
+    spark: SparkSession, prepared: PreparedListings, path: str, key_columns: tuple[str, ...] = ("row_id",)
+) -> DataFrame:
     """Persist the feature table, its column order, vocabularies and thresholds; read it back.
 
     Layout under ``path``: ``features/`` (Parquet, replaced on every write),
@@ -100,9 +102,10 @@ def write_feature_table(spark: SparkSession, prepared: PreparedListings, path: s
     column, p33, p66 and the price cutoff). Writing twice gives the same content.
     """
     base = path.rstrip("/")
-    prepared.features.select(*FEATURE_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{base}/features")
+    prepared.features.select(*key_columns, *FEATURE_COLUMNS, "label").write.mode("overwrite").parquet(f"{base}/features")
     prepared.vocabulary.write.mode("overwrite").parquet(f"{base}/vocabulary")
     meta = {
+        "key_columns": list(key_columns),
         "feature_columns": list(FEATURE_COLUMNS),
         "scaled_columns": list(SCALED_COLUMNS),
         "categorical_columns": list(CATEGORICAL_COLUMNS),
@@ -121,7 +124,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a written feature table with its columns in the recorded order."""
     base = path.rstrip("/")
     meta = json.loads(spark.read.text(f"{base}/meta").first()["value"])
-    return spark.read.parquet(f"{base}/features").select("row_id", *meta["feature_columns"], meta["label_column"])
+    return spark.read.parquet(f"{base}/features").select(*meta["key_columns"], *meta["feature_columns"], meta["label_column"])
 
 
 def read_feature_table_meta(spark: SparkSession, path: str) -> dict:

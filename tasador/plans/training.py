@@ -46,7 +46,7 @@ from tasador.operators.drift import categorical_drift, drift_report, numeric_dri
 from tasador.operators.features import BandThresholds, ScalerStats, class_index, fit_scaler, standardize
 from tasador.operators.sampling import stratified_folds, stratified_split
 from tasador.plans.prepare import PreparedListings
-from tasador.session import checkpoint_table, session_key
+from tasador.session import checkpoint_table
 
 ROWS_PER_FIT_PARTITION = 100_000
 MIN_FIT_PARTITIONS = 8
@@ -317,9 +317,16 @@ def prepared_listings(spark: SparkSession, data_dir: str) -> PreparedListings:
     return jobs.prepared(spark, data_dir)
 
 
+def listings_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes with the session and with the files of the listings table."""
+    from tasador import jobs
+
+    return jobs.listings_key(spark, data_dir)
+
+
 def training_split(spark: SparkSession, data_dir: str) -> SplitState:
     """The split and training scaler of a folder, computed once per session."""
-    key = (session_key(spark), data_dir)
+    key = listings_key(spark, data_dir)
     if key in _RUNS:
         return _RUNS[key].split
     if key not in _SPLITS:
@@ -332,9 +339,9 @@ def training_run(spark: SparkSession, data_dir: str, fit_models: bool = True) ->
 
     With ``fit_models=False`` only the split and scaler are returned.
     """
-    key = (session_key(spark), data_dir)
     if not fit_models:
         return training_split(spark, data_dir)
+    key = listings_key(spark, data_dir)
     if key not in _RUNS:
         run = run_training(prepared_listings(spark, data_dir))
         _RUNS[key] = run
@@ -344,9 +351,14 @@ def training_run(spark: SparkSession, data_dir: str, fit_models: bool = True) ->
 # ----------------------------------------------------------------------------- metadata
 
 def run_metadata(run: TrainingRun) -> dict:
-    """The run record: version, time, parameters, counts, thresholds, metrics, drift and
-    importances."""
+    """The run record: version, time, parameters, counts, thresholds, metrics, the holdout's
+    confusion matrix and classification report, drift and importances."""
+    matrix = E.confusion_matrix(run.test_predictions)
+    report = [row.asDict() for row in E.classification_report(matrix).collect()]
     return {
+        "holdout_accuracy": next(row["precision"] for row in report if row["name"] == "accuracy"),
+        "confusion_matrix": [row.asDict() for row in matrix.collect()],
+        "classification_report": report,
         "model_version": MODEL_VERSION,
         "trained_at": run.trained_at.isoformat(),
         "n_estimators": run.search.chosen,

@@ -24,9 +24,21 @@ class MissingColumnsError(ValueError):
     """A listing table lacks required columns; the message names all of them."""
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the folder lies: one Parquet file or a folder of them."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Count, bytes and a digest of the names, sizes and times of a table's files; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(stamp)).first())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_listings_csv(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tasador.config import (
     MSG_CSV_MISSING_COLUMNS,
+    MSG_CSV_OPEN_QUOTE,
     MSG_JSON_INVALID,
     MSG_JSON_LINE,
     MSG_JSON_LINE_REASON,
@@ -72,9 +73,14 @@ def read_request_folder(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------- JSON helpers
 
 def _object_array(text_sql: str) -> str:
-    """SQL: ``array<variant>`` of a text that must be exactly one JSON value (wrapped in
-    brackets so that trailing content is rejected); null when it does not parse."""
-    return f"try_variant_get(try_parse_json(concat('[', {text_sql}, ']')), '$', 'array<variant>')"
+    """SQL: ``array<variant>`` of a text that must be exactly one JSON value; null when it is not.
+
+    The parser ignores what follows a value. Text that closes the brackets around it early does
+    not also close the braces of an object around it, so both must parse."""
+    return (
+        f"CASE WHEN try_parse_json(concat('{{\"v\":', {text_sql}, '}}')) IS NOT NULL "
+        f"THEN try_variant_get(try_parse_json(concat('[', {text_sql}, ']')), '$', 'array<variant>') END"
+    )
 
 
 def _as_record(variant_sql: str) -> str:
@@ -227,8 +233,10 @@ def _error_result_dynamic(message_sql: str) -> str:
 
 # One CSV field after its separator: a double-quoted field with doubled quotes inside, or
 # unquoted text. Lines get a leading comma so that every field, the first included,
-# consumes its separator and no match is empty.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# consumes its separator and no match is empty. Possessive, so that long cells need no stack.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV record: line breaks inside quotes belong to it.
+CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 
 
 def _csv_cells(line_sql: str) -> str:
@@ -255,6 +263,14 @@ def _json_string(value_sql: str) -> str:
     return f"regexp_replace(to_json(array({value_sql})), '{_escaped(ARRAY_BRACKETS)}', '')"
 
 
+def _json_number(text_sql: str) -> str:
+    """SQL: a plain decimal as JSON writes it: no plus sign, no extra zeros in front, and a
+    digit on both sides of the point."""
+    for pattern, by in (("^[+]", ""), ("^(-?)0+(?=[0-9])", "$1"), ("^(-?)[.]", "$10."), ("[.](?=$|[eE])", "")):
+        text_sql = f"regexp_replace({text_sql}, '{pattern}', '{by}')"
+    return text_sql
+
+
 def _csv_stages(prefix: str = "c_") -> Stages:
     """CSV: header line, the eight canonical columns required by name, one record per
     data row with plain decimals as numbers, other cells as strings and empty cells NaN."""
@@ -267,18 +283,19 @@ def _csv_stages(prefix: str = "c_") -> Stages:
     json_cells = (
         f"transform({p}header, (h, i) -> CASE "
         f"WHEN {cell} IS NULL OR {_strip(cell)} = '' THEN 'NaN' "
-        f"WHEN {_strip(cell)} RLIKE '{regex}' THEN {_strip(cell)} "
+        f"WHEN {_strip(cell)} RLIKE '{regex}' THEN {_json_number(_strip(cell))} "
         f"ELSE {_json_string(cell)} END)"
     )
     return [
-        {f"{p}lines": f"filter(split(content, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')"},
+        {f"{p}lines": f"filter(regexp_extract_all(content, '{_escaped(CSV_RECORD)}', 0), l -> {_strip('l')} != '')"},
         {f"{p}header": f"CASE WHEN size({p}lines) > 0 THEN {_csv_cells(f'element_at({p}lines, 1)')} END"},
         {f"{p}missing": missing},
         {f"{p}rows": f"transform(slice({p}lines, 2, greatest(size({p}lines) - 1, 0)), l -> {_csv_cells('l')})"},
         {f"{p}values": f"transform({p}rows, cells -> {json_cells})"},
         {
             "results": (
-                f"CASE WHEN size({p}lines) = 0 THEN array() "
+                f"CASE WHEN length(replace(content, '\"', '')) % 2 != length(content) % 2 "
+                f"THEN {_error_result(MSG_CSV_OPEN_QUOTE)} WHEN size({p}lines) = 0 THEN array() "
                 f"WHEN size({p}missing) > 0 THEN {_error_result_dynamic(f'concat({_sql_str(MSG_CSV_MISSING_COLUMNS)}, array_join({p}missing, {_sql_str(chr(44) + chr(32))}))')} "
                 f"ELSE transform({p}values, (v, i) -> named_struct('position', CAST(i + 1 AS BIGINT), "
                 f"'record', {_keep_last_map(f'{p}header', 'v')}, 'error', CAST(NULL AS STRING))) END"

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tasador.plans.bundle import load_bundle
 from tasador.plans.scoring import ScoringModel, score_requests
@@ -26,17 +25,15 @@ BATCH_COLUMN = "batch_id"
 
 
 def request_file_stream(
-    spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int = 100
+    spark: SparkSession, source: str, max_files_per_trigger: int = 100
 ) -> DataFrame:
-    """Stream of request-file rows from Parquet files arriving in ``source_dir``."""
+    """Stream of request-file rows from ``source``: one Parquet file, or a folder where they arrive."""
     reader = (
         spark.readStream.schema(REQUEST_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", True)
     )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def start_scoring_stream(
@@ -60,21 +57,20 @@ def start_scoring_stream(
 
 
 def read_stream_results(spark: SparkSession, output_path: str) -> DataFrame:
-    """All results written so far, without the batch column (empty before any batch)."""
-    try:
-        return spark.read.schema(f"{RESULT_SCHEMA}, {BATCH_COLUMN} bigint").parquet(output_path).drop(BATCH_COLUMN)
-    except AnalysisException:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+    """All results written so far, without the batch column; an error before any batch."""
+    return spark.read.schema(f"{RESULT_SCHEMA}, {BATCH_COLUMN} bigint").parquet(output_path).drop(BATCH_COLUMN)
 
 
 def score_arrived_files(
-    spark: SparkSession, source_dir: str, bundle_path: str, output_path: str, checkpoint_path: str,
-    glob: str | None = None,
+    spark: SparkSession, source: str, bundle_path: str, output_path: str, checkpoint_path: str
 ) -> DataFrame:
     """Score every file that has arrived so far (resuming from the checkpoint) and return
-    all results written under ``output_path``."""
+    all results written under ``output_path``. It is an error if rows are there but no batch
+    was ever scored; without any rows the result is empty."""
     query = start_scoring_stream(
-        request_file_stream(spark, source_dir, glob), bundle_path, output_path, checkpoint_path, available_now=True
+        request_file_stream(spark, source), bundle_path, output_path, checkpoint_path, available_now=True
     )
     query.awaitTermination()
+    if query.lastProgress is None and spark.read.schema(REQUEST_FILE_SCHEMA).parquet(source).isEmpty():
+        return spark.createDataFrame([], RESULT_SCHEMA)
     return read_stream_results(spark, output_path)

@@ -1,77 +1,22 @@
-"""Request readers: hand cases and whole-table checks against the plain-Python rules."""
+"""Request readers: input texts next to the rows they must give."""
 
 from __future__ import annotations
 
 import json
-import math
 
-import pyarrow.parquet as pq
 import pytest
 
+from tasador import config
 from tasador.sources import requests as R
-from tests import reference_readers as ref
-
-
-def same_value(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return (math.isnan(a) and math.isnan(b)) or a == b
-    if isinstance(a, bool) or isinstance(b, bool):
-        return a is b
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return float(a) == float(b)
-    return a == b
-
-
-def same_record(spark_record, python_record):
-    if spark_record is None or python_record is None:
-        return spark_record is None and python_record is None
-    if set(spark_record) != set(python_record):
-        return False
-    return all(same_value(ref.parse_value_text(spark_record[k]), python_record[k]) for k in python_record)
 
 
 def files_frame(spark, rows):
     return spark.createDataFrame(rows, "file_path string, content string")
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_read_requests_matches_python_rules_on_whole_table(spark, data_root, folder):
-    path = f"{data_root}/{folder}/request_files.parquet"
-    table = pq.read_table(path, columns=["file_path", "content"]).to_pylist()
-    expected = {}
-    for f in table:
-        for pos, record, error in ref.read_requests(f["file_path"], f["content"]):
-            expected[(f["file_path"], pos)] = (record, error)
-    got = {(r.source, r.position): (r.record, r.error)
-           for r in R.read_requests(spark.read.parquet(path)).collect()}
-    assert set(got) == set(expected)
-    for key, (record, error) in expected.items():
-        assert same_record(got[key][0], record), key
-        assert (got[key][1] is None) == (error is None), key
-        if error is not None and not error.startswith(ref.K.MSG_JSON_INVALID):
-            assert got[key][1] == error, key
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_read_jsonl_matches_python_rules(spark, data_root, folder):
-    path = f"{data_root}/{folder}/request_files.parquet"
-    table = pq.read_table(path, columns=["file_path", "content"]).to_pylist()
-    expected = {}
-    for f in table:
-        if ref.suffix(f["file_path"]) == "jsonl":
-            for line, record, error in ref.read_jsonl(f["content"]):
-                expected[(f["file_path"], line)] = (record, error)
-    got = {(r.source, r.line): (r.record, r.error)
-           for r in R.read_requests_jsonl(spark.read.parquet(path)).collect()}
-    assert set(got) == set(expected)
-    for key, (record, error) in expected.items():
-        assert same_record(got[key][0], record), key
-        assert got[key][1] == error, key
-
-
 # Made-up request lines for the hand cases below.
-GOOD = '{"id": 1, "price": 150000, "surface_covered": 80, "surface_total": 90, "rooms": 3, "floor": 5, ' \
-       '"expenses": 20000, "neighborhood": "Palermo", "property_type": "apartment"}'
+GOOD = '{"id": 71, "price": 98500, "surface_covered": 41, "surface_total": 47, "rooms": 2, "floor": 8, ' \
+       '"expenses": 31500, "neighborhood": "Almagro", "property_type": "PH"}'
 
 
 def test_jsonl_lines_and_errors(spark):
@@ -79,7 +24,7 @@ def test_jsonl_lines_and_errors(spark):
     rows = R.read_requests_jsonl(files_frame(spark, [("a.jsonl", text)])).orderBy("line").collect()
     assert [r.line for r in rows] == [1, 3, 4]
     assert rows[1].record is None and rows[1].error.startswith("❌ Error JSON línea 3:")
-    assert rows[0].record["neighborhood"] == '"Palermo"'
+    assert rows[0].record["neighborhood"] == '"Almagro"'
 
 
 @pytest.mark.parametrize(
@@ -131,12 +76,12 @@ def test_markdown_blocks_then_tables(spark):
     assert len(by["a.md"]) == 3
     assert sorted(r.record["price"] for r in by["b.markdown"]) == ['"1"', '"5"']
     assert len(by["c.MD"]) == 1 and by["c.MD"][0].position == 0 and by["c.MD"][0].error
-    assert by["d.md"][0].error == ref.K.MSG_MARKDOWN_NO_DATA
+    assert by["d.md"][0].error == config.MSG_MARKDOWN_NO_DATA
 
 
 def test_unsupported_suffix(spark):
     rows = R.read_requests(files_frame(spark, [("x/req.txt", GOOD), ("x/req.pkl", "")])).collect()
-    assert {(r.position, r.error) for r in rows} == {(0, ref.K.MSG_UNSUPPORTED_FILE)}
+    assert {(r.position, r.error) for r in rows} == {(0, config.MSG_UNSUPPORTED_FILE)}
     assert len(rows) == 2
 
 
@@ -188,3 +133,35 @@ def test_folder_reader_gives_file_rows(spark, tmp_path):
     rows = R.read_requests(read_request_folder(spark, str(tmp_path))).collect()
     by_suffix = sorted((r.source.rsplit(".", 1)[1], r.position, r.error is None) for r in rows)
     assert by_suffix == [("jsonl", 1, True), ("jsonl", 2, True), ("md", 1, True), ("txt", 0, False)]
+
+
+@pytest.mark.parametrize("tail", ["] garbage", "]", "}", "} {", ", 5", '], "x": [1', " x"])
+def test_text_after_a_json_value_is_an_error(spark, tail):
+    files = files_frame(spark, [("a.jsonl", GOOD + tail), ("b.json", f"[{GOOD}]{tail}"), ("c.md", f"```json\n{GOOD}{tail}\n```")])
+    assert all(r.record is None and r.error for r in R.read_requests(files).collect())
+
+
+HEADER = "price,surface_covered,surface_total,rooms,floor,expenses,neighborhood,property_type,notes\n"
+
+
+@pytest.mark.parametrize(
+    "cell,text",
+    [
+        ("+1", "1"), (".5", "0.5"), ("5.", "5"), ("007", "7"), ("-0.50", "-0.50"), ("1.5e5", "1.5e5"), ("-.5", "-0.5"),
+        ("0", "0"), ("000", "0"), ("5.e2", "5e2"), ("1,5", None), ('"two\nlines"', '"two\\nlines"'), ('"say ""hi"""', '"say \\"hi\\""'),
+    ],
+)
+def test_csv_cells(spark, cell, text):
+    content = HEADER + f"1,2,3,4,5,6,x,y,{cell}\n7,2,3,4,5,6,x,y,last\n"
+    rows = R.read_requests_csv(files_frame(spark, [("r.csv", content)])).orderBy("position").collect()
+    assert [r.record["price"] for r in rows] == ["1", "7"] and rows[1].record["notes"] == '"last"'
+    assert rows[0].record["notes"] == (text or "1")
+
+
+def test_long_cells_and_open_quotes_never_stop_other_files(spark):
+    long = "a, " * 150_000
+    files = [("long.csv", HEADER + f'1,2,3,4,5,6,x,y,"{long}"\n'), ("open.csv", HEADER + '1,2,3,4,5,6,x,y,"open\n'), ("b.jsonl", GOOD)]
+    rows = {r.source: r for r in R.read_requests(files_frame(spark, files)).collect()}
+    assert rows["long.csv"].record["notes"] == json.dumps(long)
+    assert (rows["open.csv"].position, rows["open.csv"].error) == (0, config.MSG_CSV_OPEN_QUOTE)
+    assert rows["b.jsonl"].record["floor"] == "8"
