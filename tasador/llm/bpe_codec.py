@@ -17,29 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador.llm.token_counts import Merger, byte_symbols
-from tasador.llm.words import distinct_words, load_tokenizer, special_strings, split_words
+from tasador.llm.words import (
+    distinct_words,
+    load_tokenizer,
+    positions,
+    row_blocks,
+    row_offsets,
+    special_strings,
+    split_words,
+    word_blocks,
+)
 
 #: Token ids that are put together at once; bounds the memory of a task.
-IDS_AT_ONCE = 1_000_000
+IDS_AT_ONCE = 500_000
 #: Words whose ids a task remembers; a full memory starts anew.
-REMEMBERED_WORDS = 200_000
-
-
-def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices start, start + 1, ... of every (start, length) range, one after another."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
-
-
-def row_blocks(offsets: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Consecutive row ranges of about ``most`` positions; a larger row stands alone."""
-    blocks, first = [], 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
-        blocks.append((first, last))
-        first = last
-    return blocks
+REMEMBERED_WORDS = 100_000
 
 
 class WordEncoder:
@@ -62,15 +54,14 @@ class WordEncoder:
 
     def encode(self, words: pa.ListArray):
         """Yields (ids, row offsets into them) for consecutive blocks of rows."""
-        table, index, offsets = distinct_words(words)
-        encoded = [self.ids(word) for word in table]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths
-        for first, last in row_blocks(offsets, IDS_AT_ONCE // 2):
-            at = index[offsets[first] : offsets[last]]
-            ends = np.concatenate([[0], np.cumsum(lengths[at])])
-            yield flat[positions(starts[at], lengths[at])], ends[offsets[first : last + 1] - offsets[first]]
+        for block in word_blocks(words):
+            table, index, offsets = distinct_words(block)
+            encoded = [self.ids(word) for word in table]
+            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+            starts = np.cumsum(lengths) - lengths
+            ends = np.concatenate([[0], np.cumsum(lengths[index])])
+            yield flat[positions(starts[index], lengths[index])], ends[offsets]
 
 
 class PieceTable:
@@ -119,15 +110,22 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
     def join_pieces(rows: pa.Array) -> pa.Array:
         if not tables:
             tables.append(PieceTable(tokenizer_json))
-        lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        offsets = row_offsets(rows)
         ids, texts = rows.flatten().to_numpy(zero_copy_only=False), []
         for first, last in row_blocks(offsets, IDS_AT_ONCE):
             part = ids[offsets[first] : offsets[last]]
             texts += tables[0].decode(part, offsets[first : last + 1] - offsets[first])
         return pa.array([text.decode("utf-8") for text in texts], pa.string())
 
-    return join_pieces(ids)
+    return join_pieces(computed_once(ids))
+
+
+def computed_once(ids: Column) -> Column:
+    """The same ids, in a form that keeps Spark from encoding again for each function of them.
+
+    Python functions applied directly to one another run as one, once for every result.
+    """
+    return F.coalesce(ids, F.array().cast("array<int>"))
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
@@ -149,9 +147,8 @@ def little_endian_sha256(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(rows: pa.Array) -> pa.Array:
-        lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) * 4
+        ends = row_offsets(rows) * 4
         data = memoryview(rows.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes())
         return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    return digest(ids)
+    return digest(computed_once(ids))

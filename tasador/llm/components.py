@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.session import work_path
@@ -18,6 +21,18 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps whose tables are no longer in use.
+
+    Spark deletes them when the driver collects its garbage, which may be hours later. The first
+    collection frees the plans, the second the shuffles that these held.
+    """
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)  # Spark's cleaner works in the background
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows node, root for every node in ``links`` (long columns a and b) that is not a root.
 

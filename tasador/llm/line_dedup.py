@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.components import stored
+from tasador.llm.components import release_shuffles, stored
+from tasador.llm.words import positions
 
 #: Words are counted by hash in so many buckets; any count gives a valid order of the words.
 COUNT_BITS = 20
@@ -80,11 +81,6 @@ def sorted_sets(texts: pa.Array, counts: np.ndarray):
     return row[present], number[present], sizes, first, words
 
 
-def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    ends = np.cumsum(lengths)
-    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def parity(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A bit for each word of a set, added without carry: sets differ in no fewer words than bits."""
     bits = np.uint64(1) << (words >> np.uint64(58))
@@ -212,8 +208,8 @@ def joined_name(first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
         return first * np.int64(0x5851F42D4C957F2D) + second
 
 
-def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> DataFrame:
-    """The later lines with their words, sure, and matched: whether the two sets are alike enough."""
+def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> tuple[DataFrame, DataFrame]:
+    """The stored later lines with sure and matched (the two sets are alike enough); all word sets."""
     lines = pairs.select("id", "place").union(pairs.select("other_id", "other_place")).distinct()
     held = name_filter(lines)
 
@@ -229,31 +225,34 @@ def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), words)
             yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(places[kept]), lists], ["id", "place", "words"])
 
-    sets = stored(documents.mapInArrow(fetch, f"{LINE}, words array<long>").distinct(), "line-words")
+    sets = stored(documents.mapInArrow(fetch, f"{LINE}, words array<long>"), "line-words")
     others = sets.select(F.col("id").alias("other_id"), F.col("place").alias("other_place"), F.col("words").alias("others"))
     both = pairs.join(sets, ["id", "place"]).join(others, ["other_id", "other_place"])
     shared = F.size(F.array_intersect("words", "others"))
     union = F.size(F.array_union("words", "others"))
-    return both.select("id", "place", "words", "sure", (shared >= alike * union - EPSILON).alias("matched"))
+    judged = both.select("id", "place", "sure", (shared >= alike * union - EPSILON).alias("matched"))
+    return stored(judged, "line-matches"), sets
 
 
 def later_matches(documents: DataFrame, alike: float) -> DataFrame:
     """Rows id, place of all lines with an earlier line at least ``alike`` by Jaccard similarity."""
     counts = count_words(documents)
     pairs = stored(candidate_pairs(place_lines(documents, counts, alike), alike, False), "line-pairs")
+    release_shuffles(documents.sparkSession)
     equal = pairs.where("equal").select("id", "place").distinct()
     unsure = pairs.where("not equal").join(equal, ["id", "place"], "left_anti")
-    judged = stored(verify(documents, unsure, alike), "line-matches")
+    judged, sets = verify(documents, unsure, alike)
+    release_shuffles(documents.sparkSession)
     matched = judged.where("matched").select("id", "place").distinct()
     # A line that stopped at a partner which failed after all is compared with every line.
-    failed = judged.where("sure and not matched").join(matched, ["id", "place"], "left_anti").select("id", "place", "words").distinct()
+    failed = judged.where("sure and not matched").join(matched, ["id", "place"], "left_anti").select("id", "place").distinct()
     if failed.isEmpty():
         return equal.union(matched)
-    wanted = name_filter(failed.select(F.explode("words").alias("word")))
-    asking = name_filter(failed.select("id", "place"))
+    asking, words = name_filter(failed), sets.join(failed, ["id", "place"], "left_semi")
+    wanted = name_filter(words.select(F.explode("words").alias("word")))
     again = candidate_pairs(place_lines(documents, counts, alike, asking, wanted), alike, True)
-    again = stored(again.join(failed.select("id", "place"), ["id", "place"], "left_semi"), "line-pairs")
-    late = verify(documents, again, alike).where("matched").select("id", "place").distinct()
+    again = stored(again.join(failed, ["id", "place"], "left_semi"), "line-pairs")
+    late = verify(documents, again, alike)[0].where("matched").select("id", "place").distinct()
     return equal.union(matched).union(late)
 
 

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.words import distinct_words, load_tokenizer, special_strings, split_words
+from tasador.llm.words import distinct_words, load_tokenizer, special_strings, split_words, word_blocks
 
 #: Words whose count a task remembers; a full memory starts anew, counts never change.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -88,10 +88,13 @@ def token_count(text: Column, tokenizer_json: str) -> Column:
     def count_words(words: pa.Array) -> pa.Array:
         if not counters:
             counters.append(Merger(json.loads(tokenizer_json)))
-        table, index, offsets = distinct_words(words)
-        sizes = np.fromiter(map(counters[0].count, table), np.int64, len(table))
-        total = np.concatenate([[0], np.cumsum(sizes[index])]) if len(index) else np.zeros(1, np.int64)
-        return pa.array(total[offsets[1:]] - total[offsets[:-1]], pa.int64())
+        counts = [np.zeros(0, np.int64)]
+        for block in word_blocks(words):
+            table, index, offsets = distinct_words(block)
+            sizes = np.fromiter(map(counters[0].count, table), np.int64, len(table))
+            total = np.concatenate([[0], np.cumsum(sizes[index])])
+            counts.append(total[offsets[1:]] - total[offsets[:-1]])
+        return pa.array(np.concatenate(counts).astype(np.int64))
 
     return count_words(split_words(text, special_strings(spec)))
 

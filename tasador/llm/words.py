@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ WORD = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|{SPACE}+(?!{'[^' + SPACE + ']'})|{SPACE}+"
 )
 
+#: Words that a task handles at once; bounds its memory. A longer text stands alone.
+WORDS_AT_ONCE = 500_000
+
 
 def load_tokenizer(path: str) -> str:
     """The tokenizer file's JSON text; a few MB that go to the tasks with their code.
@@ -61,8 +65,36 @@ def split_words(text: Column, specials: dict[str, int]) -> Column:
     return F.when(F.coalesce(text, F.lit("")).rlike(literal), inside).otherwise(plain)
 
 
+def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices start, start + 1, ... of every (start, length) range, one after another."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def row_blocks(offsets: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Consecutive row ranges of about ``most`` positions; a larger row stands alone."""
+    blocks, first = [], 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+        blocks.append((first, last))
+        first = last
+    return blocks
+
+
+def row_offsets(rows: pa.ListArray) -> np.ndarray:
+    """Where each row's values begin in the flattened array, and where the last one's end."""
+    lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+
+
+def word_blocks(words: pa.ListArray) -> Iterator[pa.ListArray]:
+    """A batch in blocks of rows with about WORDS_AT_ONCE words."""
+    for first, last in row_blocks(row_offsets(words), WORDS_AT_ONCE):
+        yield words.slice(first, last - first)
+
+
 def distinct_words(words: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of a batch, each position's index into them, and row offsets."""
+    """The distinct words of a block, each position's index into them, and row offsets."""
     table = words.flatten().dictionary_encode()
-    offsets = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))])
-    return table.dictionary.to_pylist(), table.indices.to_numpy(), offsets.astype(np.int64)
+    return table.dictionary.to_pylist(), table.indices.to_numpy(), row_offsets(words)
