@@ -36,7 +36,7 @@ def presence(texts: list[str | None]):
     for codes, starts in letter_blocks(texts):
         ends = np.append(starts[1:], len(codes))
         places = [
-            ((grams(codes, n) * n * 0x9E3779B97F4A7C1 >> 20) % PLACES).astype(np.int64) for n in GRAM_LENGTHS
+            ((grams(codes, starts, n) * n * 0x9E3779B97F4A7C1 >> 20) % PLACES).astype(np.int64) for n in GRAM_LENGTHS
         ]
         for first in range(0, len(starts), ROWS_AT_ONCE):
             last = min(first + ROWS_AT_ONCE, len(starts))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 CODE_BITS = 10
 BOUNDARY = 0
 #: Characters handled at once; a longer text stands alone.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -48,15 +48,19 @@ def letter_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], np.concatenate([[0], np.cumsum(keep)])[starts]
 
 
-def grams(codes: np.ndarray, length: int) -> np.ndarray:
+def grams(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """For each position the code sequence that ends there, packed with its last letter lowest.
 
-    Positions before the first count as boundaries.
+    What lies before the start of a row counts as boundaries.
     """
     padded = np.concatenate([np.zeros(length - 1, np.int64), codes.astype(np.int64)])
     packed = np.zeros(len(codes), np.int64)
     for i in range(length):
         packed = (packed << CODE_BITS) | padded[i : i + len(codes)]
+    ends = np.append(starts[1:], len(codes))
+    for i in range(length - 1):  # so near its start a row would see the one before it
+        near = starts[starts + i < ends] + i
+        packed[near] &= (1 << CODE_BITS * (i + 1)) - 1
     return packed
 
 

@@ -80,8 +80,8 @@ def count_grams(labelled: DataFrame) -> DataFrame:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
             texts = batch.column("text").to_pylist()
             for label in (0, 1):
-                for codes, _ in letter_blocks([t for t, y in zip(texts, toxic) if y == label]):
-                    found, times = np.unique(grams(codes, GRAM_LENGTH), return_counts=True)
+                for codes, starts in letter_blocks([t for t, y in zip(texts, toxic) if y == label]):
+                    found, times = np.unique(grams(codes, starts, GRAM_LENGTH), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found), pa.array(times * label), pa.array(times * (1 - label))],
                         ["gram", "toxic", "ordinary"],
@@ -121,7 +121,7 @@ def evidence(texts: list[str | None], seen: GramTable, unseen: GramTable) -> np.
     """Rows of the length-normalized evidence: whole text, then the best stretch of each length."""
     rows = []
     for codes, starts in letter_blocks(texts):
-        gram = grams(codes, GRAM_LENGTH)
+        gram = grams(codes, starts, GRAM_LENGTH)
         value, present = seen.find(gram)
         missing = np.flatnonzero(~present)
         value[missing] = unseen.find(gram[missing] >> CODE_BITS)[0]
