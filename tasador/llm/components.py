@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tasador.session import work_path
 
+#: Tables of a few short columns are broadcast up to this many rows; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """The table written once to the shared work folder and read from there.
@@ -21,6 +24,11 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def small_or_shuffled(table: DataFrame) -> DataFrame:
+    """A table of few short columns, marked for broadcast if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of finished steps whose tables are no longer in use.
 

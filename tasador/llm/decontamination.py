@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasador.llm.components import stored
+from tasador.llm.components import small_or_shuffled, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Digits, letters a to z and everything beyond ASCII.
@@ -18,8 +18,6 @@ WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 #: Stands after the last word of a document in the index, so that its place is the word count.
 END = "\0"
 END_TERM = 0
-#: Tables of one or two long columns are broadcast up to this many rows; larger ones are shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -27,11 +25,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
-def small_or_shuffled(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it has few enough rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def phrases_of(items: DataFrame, size: int) -> DataFrame:
     """Rows item_id, phrase (id), words: each run of ``size`` words, or a shorter item whole."""
     listed = items.select("item_id", words(F.col("text")).alias("all")).where(F.size("all") > 0)

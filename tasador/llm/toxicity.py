@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasador.llm.components import small_or_shuffled, stored
 from tasador.llm.letters import CODE_BITS, HELD_OUT, fold, grams, letter_blocks
 
 GRAM_LENGTH = 5
@@ -159,9 +160,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     and labels are left out. Without labelled rows every score is 0.5.
     """
     judged = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    judged = stored(judged, "toxicity-labels")
     rows = documents.select("doc_id", "text").where("text is not null").withColumn("fold", fold(F.col("doc_id")))
     train = ~F.col("fold").isin(HELD_OUT, CURVE_FOLD)
-    counts = count_grams(rows.where(train).join(judged, "doc_id")).persist()
+    counts = count_grams(rows.where(train).join(small_or_shuffled(judged), "doc_id")).persist()
     found = frequent_grams(counts).toPandas()
     counts.unpersist()
     gram = found["gram"].to_numpy(np.int64)
@@ -173,7 +175,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     aside = judged.where(fold(F.col("doc_id")) == CURVE_FOLD)
     share = min(1.0, MAX_CURVE_ROWS / max(1, aside.count()))
-    sample = rows.where(F.col("fold") == CURVE_FOLD).join(aside.where(F.rand(seed=7) < share), "doc_id")
+    sample = rows.where(F.col("fold") == CURVE_FOLD).join(small_or_shuffled(aside.where(F.rand(seed=7) < share)), "doc_id")
     known = sample.select(features("text").alias("x"), "toxic").collect()
     if not known:
         return ToxicityModel(*tables, np.zeros(2 + len(STRETCHES)))
