@@ -8,7 +8,7 @@ parity signature rule out most pairs; the word sets of the others are compared e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasador.llm.components import release_shuffles, stored
-from tasador.llm.words import positions
+from tasador.llm.words import positions, row_blocks
 
 #: Words are counted by hash in so many buckets; any count gives a valid order of the words.
 COUNT_BITS = 20
 #: Bits of the filters that name lines or words to look at; a false hit costs time only.
 FILTER_BITS = 23
+#: Bytes of text whose words a task holds at once; a longer text stands alone.
+BYTES_AT_ONCE = 2_000_000
 #: A word with more lines than this is compared in several parts.
 PART_LINES = 50_000
 LINE = "id long, place long"
@@ -46,6 +48,15 @@ def word_sets(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return row, number, line[filled], index[filled], hashes
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about BYTES_AT_ONCE bytes of text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        for first, last in row_blocks(ends, BYTES_AT_ONCE):
+            yield batch.slice(first, last - first)
+
+
 def bucket(values: np.ndarray, bits: int) -> np.ndarray:
     return (values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -55,7 +66,7 @@ def count_words(documents: DataFrame) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             *_, index, hashes = word_sets(batch.column("text"))
             total += np.bincount(bucket(hashes, COUNT_BITS)[index], minlength=len(total))
         met = np.flatnonzero(total)
@@ -97,7 +108,7 @@ def place_lines(
     """
 
     def place(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
             row, number, sizes, first, words = sorted_sets(batch.column("text"), counts)
             signature = parity(words, first)
@@ -214,7 +225,7 @@ def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> tuple[DataFr
     held = name_filter(lines)
 
     def fetch(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             row, number, line, index, hashes = word_sets(batch.column("text"))
             places = batch.column("mark").to_numpy()[row].astype(np.int64) << 32 | number
             ids = batch.column("id").to_numpy()[row]

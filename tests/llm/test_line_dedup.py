@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from tasador.llm.line_dedup import remove_repeated_lines
+from tasador.llm.line_dedup import remove_repeated_lines, small_batches
 
 
 def expected(docs):
@@ -52,3 +53,11 @@ def test_texts_that_share_an_id(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_small_batches_keep_all_rows_in_order():
+    texts = ["a" * 1_500_000, None, "", "b" * 900_000, "c" * 5_000_000, "d"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = list(small_batches([batch, batch.slice(0, 0)]))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert [part.num_rows for part in parts] == [3, 1, 1, 1]
