@@ -48,6 +48,13 @@ def presence(texts: list[str | None]):
             yield matrix / np.sqrt(matrix.sum(axis=1, keepdims=True))
 
 
+def scaled_presence(bits: np.ndarray) -> np.ndarray:
+    """Presence vectors of length one from rows of packed bits."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
+
+
 def labelled_sample(documents: DataFrame, per_language: int, text: str, lang: str) -> DataFrame:
     """About ``per_language`` random training rows of every language."""
     rows = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.col("__fold") != HELD_OUT))
@@ -81,14 +88,15 @@ def fit_languages(
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
     known.sort(key=lambda row: (row.bits, row.lang))
     known = [known[i] for i in np.random.default_rng(7).permutation(len(known))]
-    x = np.unpackbits(np.frombuffer(b"".join(r.bits for r in known), np.uint8).reshape(len(known), -1), axis=1)
-    x = x.astype(np.float32) / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+    bits = np.frombuffer(b"".join(row.bits for row in known), np.uint8).reshape(len(known), -1)
     target = np.array([[row.lang == language for language in languages] for row in known], np.float64)
-    z = x[:landmarks]
+    z = scaled_presence(bits[:landmarks])
+    # Full vectors of the sample are large, so they exist for one block of rows at a time.
+    kernel = np.concatenate([scaled_presence(bits[i : i + landmarks]) @ z.T for i in range(0, len(bits), landmarks)])
     values, vectors = np.linalg.eigh((z @ z.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
     whiten = vectors[:, kept] / np.sqrt(values[kept])  # inverse square root of the landmark kernel
-    mapped = (x @ z.T).astype(np.float64) @ whiten
+    mapped = kernel.astype(np.float64) @ whiten
     solved = np.linalg.solve(mapped.T @ mapped + ridge * np.eye(mapped.shape[1]), mapped.T @ target)
     return LanguageModel(languages, (z.T @ (whiten @ solved)).astype(np.float32))
 
