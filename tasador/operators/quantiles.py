@@ -2,21 +2,15 @@
 
 Spark's ``percentile`` is exact but keeps every value of a group in one buffer, which
 does not hold for a 100 TB table or for one neighborhood that carries a tenth of all rows.
-``exact_quantiles`` gives the same linearly interpolated result (the value at position
-``q * (n - 1)`` counting from 0) by narrowing a bracket instead:
+``exact_quantiles`` finds the same order statistics, at every size in the same way:
 
-1. count the rows of every group;
-2. while a group has more than ``exact_limit`` candidate rows, take a grid of approximate
-   quantiles of its candidates (a mergeable sketch with map-side partial aggregation),
-   pick the grid values around the wanted positions, and verify the new bracket by
-   counting rows below and inside it; a side that fails the check keeps its old bound;
-3. rank the few remaining candidates of each group with a window and interpolate.
+1. count each distinct value of every group (partial aggregation, so ties collapse before
+   the shuffle);
+2. spread the counted values over partitions by range and add up each partition;
+3. running totals of these few sums tell which partitions hold the wanted positions, and
+   only their values are ranked, each partition on its own.
 
-When the whole input has at most ``exact_limit`` values, Spark's exact ``percentile``
-runs directly in one aggregation, since no group can exceed the limit.
-
-Every pass is a partial-then-final aggregation or a join with a table of one row per
-group and quantile, so no task ever holds more than ``exact_limit`` values of a group.
+The input is read once, and no task holds more than one range of distinct values.
 """
 
 from __future__ import annotations
@@ -26,178 +20,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasador.session import checkpoint_small
-
-EXACT_LIMIT = 200_000
-GRID_STEPS = 1000
-SKETCH_ACCURACY = 10_000
-MAX_ROUNDS = 8
-BROADCAST_GROUP_LIMIT = 200_000
+from tasador.session import checkpoint_table
 
 _GROUP = "_qgroup"
 
 
-def _with_group_key(df: DataFrame, value_col: str, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    keys = list(group_cols) or [_GROUP]
-    data = df.select(*(group_cols or [F.lit(0).alias(_GROUP)]), F.col(value_col).cast("double").alias("_v"))
-    data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    return data, keys
-
-
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on key columns with null-safe equality (a null group is a group), keeping the
-    left side's key columns."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def _join_state(data: DataFrame, state: DataFrame, keys: list[str], n_states: int) -> DataFrame:
-    small = F.broadcast(state) if n_states <= BROADCAST_GROUP_LIMIT else state
-    joined = _join_on(data, small, keys)
-    in_bracket = (F.col("lo").isNull() | (F.col("_v") >= F.col("lo"))) & (
-        F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))
+def _interpolate(low: Column, high: Column, share: Column) -> Column:
+    """Linear interpolation, anchored at the nearer of the two values."""
+    gap = high - low
+    return (
+        F.when((low == high) | (share == 0), low)
+        .when(share >= 0.5, high - gap * (F.lit(1.0) - share))
+        .otherwise(low + gap * share)
     )
-    return joined.where(in_bracket)
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    quantiles: Sequence[float],
-    group_cols: Sequence[str] = (),
-    exact_limit: int = EXACT_LIMIT,
+    df: DataFrame, value_col: str, quantiles: Sequence[float], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col``, per group.
 
+    A quantile ``q`` of ``n`` values lies at position ``q * (n - 1)``, counting from 0.
     Returns one row per group with the group columns, ``rows`` (non-null values) and one
-    column ``q0, q1, ...`` per requested quantile. Null and NaN values are ignored; a group
-    is present only if it has a value.
+    column ``q0, q1, ...`` per requested quantile. Null and NaN values are ignored; a null
+    group is a group, and a group is present only if it has a value.
     """
-    data, keys = _with_group_key(df, value_col, group_cols)
-    if data.count() <= exact_limit:
-        # Every group is within the limit: one exact aggregation with a bounded buffer.
-        small = data.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("rows"), F.percentile("_v", [float(q) for q in quantiles]).alias("_qs")
-        )
-        result = small.select(*keys, "rows", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(quantiles))])
-        return result.drop(_GROUP) if not group_cols else result
-    targets = F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
-                                  for i, q in enumerate(quantiles)]))
-    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    pos = F.col("q") * (F.col("n") - 1)
-    state = (
-        counts.select("*", targets.alias("t")).select(*keys, "n", "t.qi", "t.q")
-        .withColumn("k", F.floor(pos).cast("long"))
-        .withColumn("frac", pos - F.floor(pos))
-        .withColumn("k2", F.least(F.col("k") + 1, F.col("n") - 1))
-        .withColumn("lo", F.lit(None).cast("double"))
-        .withColumn("hi", F.lit(None).cast("double"))
-        .withColumn("below", F.lit(0).cast("long"))
-        .withColumn("m", F.col("n"))
-        .withColumn("done", F.col("n") <= exact_limit)
-    )
-    state = checkpoint_small(state)
-    n_states = state.count()
-    keys_q = keys + ["qi"]
-    grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
-
-    for _ in range(MAX_ROUNDS):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
-        # Approximate grid over each bracket that is still too wide.
-        wide = state.where(~F.col("done"))
-        cand = _join_state(data, wide, keys, n_states)
-        sketch = cand.groupBy(*keys_q).agg(F.percentile_approx("_v", grid, SKETCH_ACCURACY).alias("grid"))
-        rel_lo = (F.col("k") - F.col("below")) / F.greatest(F.col("m") - 1, F.lit(1))
-        rel_hi = (F.col("k2") - F.col("below")) / F.greatest(F.col("m") - 1, F.lit(1))
-        idx_lo = F.greatest(F.floor(rel_lo * GRID_STEPS).cast("int") - 2, F.lit(0))
-        idx_hi = F.least(F.ceil(rel_hi * GRID_STEPS).cast("int") + 2, F.lit(GRID_STEPS))
-        proposal = checkpoint_small(
-            _join_on(wide, sketch, keys_q)
-            .withColumn("new_lo", F.element_at("grid", idx_lo + 1))
-            .withColumn("new_hi", F.element_at("grid", idx_hi + 1))
-            .drop("grid")
-        )
-        # Verify the proposal by counting inside the old bracket; a failed side keeps its bound.
-        cand = _join_state(data, proposal, keys, n_states)
-        checks = cand.groupBy(*keys_q).agg(
-            F.count_if(F.col("_v") < F.col("new_lo")).alias("n_below"),
-            F.count_if(F.col("_v") <= F.col("new_hi")).alias("n_upto"),
-        )
-        verified = _join_on(proposal, checks, keys_q, "left").fillna(0, ["n_below", "n_upto"])
-        lo_valid = F.col("below") + F.col("n_below") <= F.col("k")
-        hi_valid = F.col("below") + F.col("n_upto") >= F.col("k2") + 1
-        new_below = F.when(lo_valid, F.col("below") + F.col("n_below")).otherwise(F.col("below"))
-        new_m = (
-            F.when(hi_valid, F.col("below") + F.col("n_upto")).otherwise(F.col("below") + F.col("m"))
-            - new_below
-        )
-        new_lo = F.when(lo_valid, F.col("new_lo")).otherwise(F.col("lo"))
-        new_hi = F.when(hi_valid, F.col("new_hi")).otherwise(F.col("hi"))
-        narrowed = verified.select(
-            *keys_q, "n", "q", "k", "frac", "k2",
-            new_lo.alias("lo"), new_hi.alias("hi"), new_below.alias("below"), new_m.alias("m"),
-            # Done when small enough, when the bracket is one value (all candidates tie),
-            # or when a round no longer shrinks it.
-            ((new_m <= exact_limit) | (new_lo == new_hi) | (new_m >= F.col("m"))).alias("done"),
-        )
-        state = checkpoint_small(state.where(F.col("done")).unionByName(narrowed))
-
-    # A bracket of one value is the answer. A bracket that stopped shrinking while still
-    # large sits on a block of tied values at one of its ends: the wanted positions are
-    # then read from the tie counts and the nearest distinct values, without ranking.
-    is_tied = F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))
-    tied = state.where(is_tied).select(*keys_q, F.col("lo").alias("v_lo"), F.col("hi").alias("v_hi"), "frac", "n")
-    stuck = state.where(~is_tied & (F.col("m") > exact_limit))
-    edges = _join_state(data, stuck, keys, n_states).groupBy(*keys_q).agg(
-        F.count_if(F.col("_v") == F.col("lo")).alias("c_lo"),
-        F.min(F.when(F.col("_v") > F.col("lo"), F.col("_v"))).alias("above_lo"),
-        F.count_if(F.col("_v") == F.col("hi")).alias("c_hi"),
-        F.max(F.when(F.col("_v") < F.col("hi"), F.col("_v"))).alias("below_hi"),
-    )
-    ends = _join_on(stuck, edges, keys_q, "left")
-
-    def at(rel: Column) -> Column:
-        return (
-            F.when(F.col("lo").isNotNull() & (rel < F.col("c_lo")), F.col("lo"))
-            .when(F.col("lo").isNotNull() & (rel == F.col("c_lo")), F.col("above_lo"))
-            .when(F.col("hi").isNotNull() & (rel >= F.col("m") - F.col("c_hi")), F.col("hi"))
-            .when(F.col("hi").isNotNull() & (rel == F.col("m") - F.col("c_hi") - 1), F.col("below_hi"))
-        )
-
-    ends = ends.select(
-        *keys_q, "frac", "n", at(F.col("k") - F.col("below")).alias("v_lo"), at(F.col("k2") - F.col("below")).alias("v_hi")
-    )
-    from_ends = ends.where(F.col("v_lo").isNotNull() & F.col("v_hi").isNotNull())
-    unresolved = _join_on(stuck, from_ends.select(*keys_q), keys_q, "left_anti")
-    open_state = state.where(~is_tied & (F.col("m") <= exact_limit)).unionByName(unresolved)
-    cand = _join_state(data, open_state, keys, n_states)
-    order = Window.partitionBy(*keys_q).orderBy("_v")
-    ranked = cand.withColumn("r", F.col("below") + F.row_number().over(order) - 1).where(
-        (F.col("r") == F.col("k")) | (F.col("r") == F.col("k2"))
+    keys = list(group_cols) or [_GROUP]
+    value = F.col(value_col).cast("double").alias("_v")
+    values = df.select(*(group_cols or [F.lit(0).alias(_GROUP)]), value).where("_v is not null and not isnan(_v)")
+    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = checkpoint_table(counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = ranged.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size")).select(
+        *keys, "_part", "_size", (F.sum("_size").over(upto) - F.col("_size")).alias("_before"),
+        F.sum("_size").over(group).alias("rows"),
     )
-    picked = ranked.groupBy(*keys_q).agg(
-        F.max(F.when(F.col("r") == F.col("k"), F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("r") == F.col("k2"), F.col("_v"))).alias("v_hi"),
-        F.first("frac").alias("frac"),
-        F.first("n").alias("n"),
-    ).unionByName(tied).unionByName(from_ends)
-    # Linear interpolation, anchored at the nearer order statistic.
-    gap = F.col("v_hi") - F.col("v_lo")
-    value = F.when(F.col("frac") >= 0.5, F.col("v_hi") - gap * (F.lit(1.0) - F.col("frac"))).otherwise(
-        F.col("v_lo") + gap * F.col("frac")
+    places = [F.lit(float(q)) * (F.col("rows") - 1) for q in quantiles]
+    lower = [F.floor(place) for place in places]
+    upper = [F.least(low + 1, F.col("rows") - 1) for low in lower]
+
+    def holds(first: Column, size: Column, position: Column) -> Column:
+        return (first <= position) & (position < first + size)
+
+    wanted = F.array_contains(
+        F.array(*[holds(F.col("_before"), F.col("_size"), p) for p in lower + upper]), True
     )
-    wide_result = picked.groupBy(*keys).agg(
-        F.first("n").alias("rows"),
-        *[F.max(F.when(F.col("qi") == i, value)).alias(f"q{i}") for i in range(len(quantiles))],
+    found = parts.where(wanted).select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_part").alias("_in"), "_before", "rows")
+    same = F.col("_part") == F.col("_in")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    inside = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.join(found, same).withColumn("_first", F.col("_before") + F.sum("_n").over(inside) - F.col("_n"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(holds(F.col("_first"), F.col("_n"), position), F.col("_v")))
+
+    ends = [value_at(p).alias(f"_{side}{i}") for side, ps in (("low", lower), ("high", upper)) for i, p in enumerate(ps)]
+    result = ranked.groupBy(*keys).agg(F.first("rows").alias("rows"), *ends)
+    return result.select(
+        *group_cols, "rows",
+        *[
+            _interpolate(F.col(f"_low{i}"), F.col(f"_high{i}"), places[i] - lower[i]).alias(f"q{i}")
+            for i in range(len(quantiles))
+        ],
     )
-    if not group_cols:
-        wide_result = wide_result.drop(_GROUP)
-    return wide_result
 
 
 def exact_quantile_values(df: DataFrame, value_col: str, quantiles: Sequence[float]) -> list[float] | None:

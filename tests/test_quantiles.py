@@ -1,4 +1,4 @@
-"""Exact bracketed quantiles equal a sort-based computation, also when narrowing runs."""
+"""Exact quantiles equal a sort-based computation, in one range of values and in many."""
 
 from __future__ import annotations
 
@@ -12,12 +12,21 @@ def numpy_quantile(values, q):
     return float(np.quantile(np.array(values, dtype=float), q, method="linear"))
 
 
-@pytest.mark.parametrize("exact_limit", [1_000_000, 50])
-def test_global_quantiles_match_sorting(spark, exact_limit):
+@pytest.fixture(params=["true", "false"], ids=["one range", "many ranges"], autouse=True)
+def ranges(request, spark):
+    """Small inputs fall into one range unless Spark keeps its small partitions apart."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_global_quantiles_match_sorting(spark):
     rng = np.random.default_rng(7)
     values = list(rng.lognormal(10, 1, 3000)) + [5.0] * 200 + [None] * 10
     df = spark.createDataFrame([(float(v) if v is not None else None,) for v in values], "v double")
-    row = exact_quantiles(df, "v", [0.0, 0.33, 0.5, 0.66, 0.99, 1.0], exact_limit=exact_limit).first()
+    row = exact_quantiles(df, "v", [0.0, 0.33, 0.5, 0.66, 0.99, 1.0]).first()
     clean = [v for v in values if v is not None]
     for i, q in enumerate([0.0, 0.33, 0.5, 0.66, 0.99, 1.0]):
         assert row[f"q{i}"] == pytest.approx(numpy_quantile(clean, q), rel=1e-12)
@@ -26,11 +35,11 @@ def test_global_quantiles_match_sorting(spark, exact_limit):
 
 def test_grouped_median_with_a_hot_group(spark):
     rng = np.random.default_rng(11)
-    # One group holds most rows; the small limit forces it through the narrowing rounds.
+    # One group holds most rows and spans several ranges.
     rows = [("hot", float(v)) for v in rng.normal(100, 15, 4000)]
     rows += [("small", float(v)) for v in (1.0, 2.0, 2.0, 10.0)] + [("one", 3.5)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.rows, r.q0) for r in exact_quantiles(df, "v", [0.5], ["g"], exact_limit=100).collect()}
+    got = {r.g: (r.rows, r.q0) for r in exact_quantiles(df, "v", [0.5], ["g"]).collect()}
     for g in ("hot", "small", "one"):
         vals = [v for k, v in rows if k == g]
         assert got[g][0] == len(vals)
@@ -51,9 +60,8 @@ def test_approximate_quantiles_are_input_values_with_bounded_rank_error(spark):
 def test_null_group_is_a_group(spark):
     rows = [(None, float(v)) for v in range(1, 8)] + [("a", 10.0), ("a", 20.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    for limit in (1_000, 3):
-        got = {r.g: r.q0 for r in exact_quantiles(df, "v", [0.5], ["g"], exact_limit=limit).collect()}
-        assert got == {None: 4.0, "a": 15.0}
+    got = {r.g: r.q0 for r in exact_quantiles(df, "v", [0.5], ["g"]).collect()}
+    assert got == {None: 4.0, "a": 15.0}
 
 
 def test_position_at_the_edge_of_a_tie_block(spark):
@@ -61,6 +69,21 @@ def test_position_at_the_edge_of_a_tie_block(spark):
     values = [5.0] * 1000 + [6.0 + i for i in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     qs = [999.5 / 1999, 0.25, 0.5, 0.75]
-    row = exact_quantiles(df, "v", qs, exact_limit=50).first()
+    row = exact_quantiles(df, "v", qs).first()
     for i, q in enumerate(qs):
         assert row[f"q{i}"] == pytest.approx(numpy_quantile(values, q), rel=1e-12)
+
+
+def test_thin_gap_between_two_heavy_ties(spark):
+    values = [100.0] * 4000 + [120.0, 130.0, 140.0] + [200.0] * 4000
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    row = exact_quantiles(df, "v", [0.5, 4000.25 / 8002, 0.499]).first()
+    assert (row.rows, row.q0, row.q2) == (8003, 130.0, 100.0)
+    assert row.q1 == pytest.approx(122.5)
+
+
+def test_infinite_and_missing_values(spark):
+    rows = [(float("inf"),), (float("inf"),), (1.0,), (float("nan"),), (None,)]
+    row = exact_quantiles(spark.createDataFrame(rows, "v double"), "v", [0.0, 1.0]).first()
+    assert (row.rows, row.q0, row.q1) == (3, 1.0, float("inf"))
+    assert exact_quantiles(spark.createDataFrame([], "v double"), "v", [0.5]).first() is None
