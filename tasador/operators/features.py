@@ -23,6 +23,7 @@ from tasador.config import (
 )
 from tasador.functions import expressions as X
 from tasador.operators.quantiles import exact_quantile_values
+from tasador.session import checkpoint_table
 
 # A vocabulary larger than this is joined with a shuffle instead of a broadcast.
 VOCABULARY_BROADCAST_LIMIT = 1_000_000
@@ -44,7 +45,7 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS)
 
     Distinct values (null as the text ``nan``) sorted by Unicode code point are coded
     0..K-1; ``Unknown`` is appended as K unless it is already a value. The distinct step is
-    a partial aggregation, and only the distinct values (a small table) are ranked.
+    a partial aggregation, and the distinct values are ranked in ranges.
     """
     stacked = None
     for c in columns:
@@ -58,10 +59,17 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS)
         .join(distinct, on=["column", "value"], how="left_anti")
         .select("column", "value", F.lit(1).alias("appended"))
     )
-    # The window runs over the distinct values only, one partition per column.
-    order = Window.partitionBy("column").orderBy("appended", F.col("value").cast("binary"))
-    return real.unionByName(extra).select(
-        "column", "value", (F.row_number().over(order) - 1).cast("int").alias("code")
+    # Ranges of sorted values are ranked on their own; running totals of their sizes join them.
+    binary = F.col("value").cast("binary")
+    ranged = checkpoint_table(
+        real.unionByName(extra).repartitionByRange("column", "appended", binary).withColumn("_part", F.spark_partition_id())
+    )
+    sizes = ranged.groupBy("column", "_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy("column").orderBy("_part")) - F.col("_size")
+    offsets = sizes.select("column", "_part", before.alias("_before"))
+    order = Window.partitionBy("column", "_part").orderBy("appended", binary)
+    return ranged.join(offsets, ["column", "_part"]).select(
+        "column", "value", (F.col("_before") + F.row_number().over(order) - 1).cast("int").alias("code")
     )
 
 
