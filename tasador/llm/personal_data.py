@@ -20,6 +20,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account number by country. Of other countries the longest proposal is checked.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 ACCOUNT = re.compile(r"(?<![0-9+.-])[0-9]{8,12}(?![0-9.-])")
 
@@ -65,6 +76,24 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def bank_accounts(text: str) -> list[tuple[int, int]]:
+    """Accounts that pass their check, each cut to its country's length: the pattern takes in words that follow."""
+    found, match = [], IBAN.search(text)
+    while match:
+        start, end = match.span()
+        length = IBAN_LENGTHS.get(text[start : start + 2])
+        if length:
+            places = [i for i in range(start, end) if text[i] != " "]
+            end = places[length - 1] + 1 if length <= len(places) else start
+        whole = end > start and not re.match("[A-Za-z0-9]", text[end : end + 1])
+        if whole and passes_mod97(text[start:end].replace(" ", "")):
+            found.append((start, end))
+            match = IBAN.search(text, end)
+        else:
+            match = IBAN.search(text, start + 4)
+    return found
+
+
 def only_digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -75,14 +104,14 @@ def find_personal_data(text: str) -> list[Span]:
     if re.search("[0-9]", text):
         spans = {
             kind: [m.span() for m in pattern.finditer(text)]
-            for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("iban", IBAN), ("identity", IDENTITY), ("account", ACCOUNT))
+            for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("identity", IDENTITY), ("account", ACCOUNT))
         }
         digits = {kind: [(s, only_digits(text[slice(*s)])) for s in spans[kind]] for kind in ("card", "phone")}
         spans["ip"] = [s for s in spans["ip"] if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text[slice(*s)].split("."))]
         spans["card"] = [s for s, d in digits["card"] if 13 <= len(d) <= 19 and passes_luhn(d)]
         spans["phone"] = [s for s, d in digits["phone"] if 9 <= len(d) <= 15]
-        spans["iban"] = [s for s in spans["iban"] if passes_mod97(text[slice(*s)].replace(" ", ""))]
-        proposed |= spans
+        spans["iban"] = bank_accounts(text)
+        proposed |= {kind: spans[kind] for kind in CONTEXT if kind in spans}
     found = []
     for kind, places in proposed.items():
         base = kind in ("email", "ip", "card", "phone")

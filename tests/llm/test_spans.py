@@ -45,6 +45,14 @@ def test_checksums_and_context():
     assert of_kind(find_personal_data("part 123-45-6789"), "identity") == []
 
 
+def test_words_after_a_bank_account_do_not_hide_it():
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{german} BIC COBADEFFXXX", f"{german} {british}", f"AB12 {german} EUR 500", f"{german} {german} X"):
+        expected = [m.span() for m in re.finditer(f"{german}|{british}", text)]
+        assert of_kind(find_personal_data(text), "iban") == expected
+    assert of_kind(find_personal_data(german + "BIC"), "iban") == []
+
+
 def test_base_secrets_equal_the_plain_patterns():
     pieces = ["password", "Token", "API_KEY", "apikey", "=", ":", " ", '"', "abc123", "AKIA", "ABCD1234EFGH5678", "deadbeef", "0123456789abcdef", "g", "ſecret", "é"]
     for text in random_texts(pieces, 2):
