@@ -1,14 +1,15 @@
 """Near-duplicate lines across documents by an exact set-similarity join.
 
-A line is its set of words. All sets are ordered by the rarity of their words; two sets that are
-alike enough must share one of their few rarest words (the prefix). So each line is sent to its
-prefix words, and under each word it is compared with earlier lines. Size, position and a 64-bit
+A line is its set of words. Of lines with equal sets only the first is compared; the others are its
+copies. All sets are ordered by the rarity of their words; two sets that are alike enough must share
+one of their few rarest words (the prefix). So each first line is sent to its prefix words, and under
+each word it is compared with earlier lines. Size, position and a 64-bit
 parity signature rule out most pairs; the word sets of the others are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.components import release_shuffles, stored
-from tasador.llm.words import positions, row_blocks
+from tasador.llm.components import release_shuffles, small_or_shuffled, stored
+from tasador.llm.words import positions, row_blocks, row_offsets
 
 #: Words are counted by hash in so many buckets; any count gives a valid order of the words.
 COUNT_BITS = 20
@@ -29,6 +30,8 @@ BYTES_AT_ONCE = 2_000_000
 #: A word with more lines than this is compared in several parts.
 PART_LINES = 50_000
 LINE = "id long, place long"
+#: What tells sets of words apart: the sum of their hashes, their size and their parity.
+SET = ["whole", "size", "signature"]
 EPSILON = 1e-9
 
 
@@ -61,23 +64,38 @@ def bucket(values: np.ndarray, bits: int) -> np.ndarray:
     return (values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def count_words(documents: DataFrame) -> np.ndarray:
-    """How often the words of each bucket stand in the corpus; the array has a fixed size."""
+def count_by_bucket(table: DataFrame, words_of: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]) -> np.ndarray:
+    """How many of the words found in a table fall in each bucket; the array has a fixed size."""
 
     def count(batches):
         total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in small_batches(batches):
-            *_, index, hashes = word_sets(batch.column("text"))
-            total += np.bincount(bucket(hashes, COUNT_BITS)[index], minlength=len(total))
+        for words in words_of(batches):
+            total += np.bincount(bucket(words, COUNT_BITS), minlength=len(total))
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(total[met])], ["bucket", "n"])
 
-    found = documents.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counts, table = np.zeros(1 << COUNT_BITS, np.int32), found.toArrow()
-    counts[table["bucket"].to_numpy()] = np.minimum(table["n"].to_numpy(), 2**31 - 1)
+    found = table.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts, rows = np.zeros(1 << COUNT_BITS, np.int32), found.toArrow()
+    counts[rows["bucket"].to_numpy()] = np.minimum(rows["n"].to_numpy(), 2**31 - 1)
     return counts
 
 
+def count_words(documents: DataFrame) -> np.ndarray:
+    """How often the words of each bucket stand in the corpus."""
+
+    def words_of(batches):
+        for batch in small_batches(batches):
+            *_, index, hashes = word_sets(batch.column("text"))
+            yield hashes[index]
+
+    return count_by_bucket(documents.select("text"), words_of)
+
+
+def count_prefixes(lines: DataFrame) -> np.ndarray:
+    """How many lines have the words of each bucket in their prefix."""
+    return count_by_bucket(lines.select("prefix"), lambda batches: (b.column("prefix").flatten().to_numpy() for b in batches))
+
+
 def sorted_sets(texts: pa.Array, counts: np.ndarray):
     """Rows, numbers, sizes and offsets of the lines with words, and all their words, rarest first."""
     row, number, line, index, hashes = word_sets(texts)
@@ -98,65 +116,90 @@ def parity(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, first) if len(first) else np.zeros(0, np.uint64)
 
 
+def line_sets(documents: DataFrame, counts: np.ndarray, alike: float) -> DataFrame:
+    """Rows whole, size, signature, id, place, prefix: every line with words, and its rarest words."""
+
+    def describe(batches):
+        for batch in small_batches(batches):
+            ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
+            row, number, sizes, first, words = sorted_sets(batch.column("text"), counts)
+            if not len(sizes):
+                continue
+            with np.errstate(over="ignore"):
+                whole = np.add.reduceat(words * (words >> np.uint64(7) | np.uint64(1)), first)
+            prefix = sizes - np.ceil(alike * sizes - EPSILON).astype(np.int64) + 1
+            # Sets so small that only an equal set is alike enough need no prefix.
+            prefix[(np.floor(sizes / alike + EPSILON) == sizes) & (np.ceil(alike * sizes - EPSILON) == sizes)] = 0
+            offsets = pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32())
+            rarest = pa.ListArray.from_arrays(offsets, pa.array(words[positions(first, prefix)].view(np.int64)))
+            places = marks[row].astype(np.int64) << 32 | number
+            columns = [whole.view(np.int64), sizes, parity(words, first).view(np.int64), ids[row], places]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), rarest], [*SET, "id", "place", "prefix"])
+
+    return documents.mapInArrow(describe, f"whole long, size long, signature long, {LINE}, prefix array<long>")
+
+
+def split_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored first line of each distinct set of words, and id and place of all later copies.
+
+    Minima are aggregated before any shuffle, so a line with very many copies is no hot spot.
+    """
+    groups = lines.groupBy(SET).agg(F.min(F.struct("id", "place", "prefix")).alias("first"), F.count("*").alias("copies"))
+    firsts = stored(groups.select(*SET, "first.*", "copies"), "first-lines")
+    repeated = firsts.where("copies > 1").select(*SET, F.col("id").alias("first_id"), F.col("place").alias("first_place"))
+    met = lines.select(*SET, "id", "place").join(small_or_shuffled(repeated), SET)
+    return firsts, met.where("id != first_id or place != first_place").select("id", "place")
+
+
 def place_lines(
-    documents: DataFrame, counts: np.ndarray, alike: float, asking: np.ndarray | None = None, wanted: np.ndarray | None = None
+    lines: DataFrame, counts: np.ndarray, asking: np.ndarray | None = None, wanted: np.ndarray | None = None
 ) -> DataFrame:
-    """A row for each line and prefix word, and one for the line's whole set of words.
+    """A row for each line and prefix word; ``counts`` has the lines under the words of each bucket.
 
     With the filters ``asking`` (lines) and ``wanted`` (words) only these lines look for partners,
     and only these words have rows.
     """
 
     def place(batches):
-        for batch in small_batches(batches):
-            ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
-            row, number, sizes, first, words = sorted_sets(batch.column("text"), counts)
-            signature = parity(words, first)
-            places = marks[row].astype(np.int64) << 32 | number
-            asks = np.ones(len(row), bool) if asking is None else asking[bucket(joined_name(ids[row], places), FILTER_BITS)]
-            prefix = sizes - np.ceil(alike * sizes - EPSILON).astype(np.int64) + 1
-            # Sets so small that only an equal set is alike enough need no prefix.
-            prefix[(np.floor(sizes / alike + EPSILON) == sizes) & (np.ceil(alike * sizes - EPSILON) == sizes)] = 0
-            at, line = positions(first, prefix), np.repeat(np.arange(len(sizes)), prefix)
-            word, rank = words[at], at - first[line]
-            seen = counts[bucket(word, COUNT_BITS)]
+        for batch in batches:
+            sizes, signature, ids, places = (batch.column(c).to_numpy() for c in ("size", "signature", "id", "place"))
+            asks = np.ones(len(ids), bool) if asking is None else asking[bucket(joined_name(ids, places), FILTER_BITS)]
+            first = row_offsets(batch.column("prefix"))
+            word = batch.column("prefix").flatten().to_numpy().view(np.uint64)
+            line = np.repeat(np.arange(len(ids)), np.diff(first))
+            rank, seen = np.arange(len(word)) - first[line], counts[bucket(word, COUNT_BITS)]
             keep = seen > 1
             if wanted is not None:
                 keep &= wanted[bucket(joined_name(word.view(np.int64)), FILTER_BITS)]
             word, rank, line, seen = word[keep], rank[keep], line[keep], seen[keep]
             # Lines of a frequent word are dealt to blocks; every two blocks meet under one key.
             blocks = seen // PART_LINES + 1
-            own = (ids[row[line]] * 31 + number[line]) % blocks
+            own = (ids[line] * 31 + (places[line] & 0xFFFFFFFF)) % blocks
             copy = np.repeat(np.arange(len(word)), blocks)
             other = positions(np.zeros(len(word), np.int64), blocks)
             pair = np.minimum(own[copy], other) * blocks[copy] + np.maximum(own[copy], other)
             key = word[copy] + pair.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
             line, rank = line[copy], rank[copy]
-            if wanted is None and len(sizes):  # equal sets meet under the sum of their hashes
-                with np.errstate(over="ignore"):
-                    whole = np.add.reduceat(words * (words >> np.uint64(7) | np.uint64(1)), first)
-                key, line = np.concatenate([key, whole]), np.concatenate([line, np.arange(len(sizes))])
-                rank = np.concatenate([rank, np.full(len(sizes), -1)])
             for a in range(0, len(key), 100_000):
                 part = line[a : a + 100_000]
-                shape = sizes[part] << 32 | asks[part].astype(np.int64) << 31 | rank[a : a + 100_000] + 1
-                columns = [key[a : a + 100_000].view(np.int64), ids[row[part]], places[part], shape, signature[part].view(np.int64)]
+                shape = sizes[part] << 32 | asks[part].astype(np.int64) << 31 | rank[a : a + 100_000]
+                columns = [key[a : a + 100_000].view(np.int64), ids[part], places[part], shape, signature[part]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "place", "shape", "signature"])
 
-    return documents.mapInArrow(place, f"key long, {LINE}, shape long, signature long")
+    return lines.mapInArrow(place, f"key long, {LINE}, shape long, signature long")
 
 
 def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> Iterator[tuple[np.ndarray, ...]]:
     """Later row, earlier row and whether surely alike, among rows sorted by key and order.
 
     Each line stops at a partner whose signature is as good as sure, unless ``all_pairs``; so a
-    group of copies gives no pairs of all with all. Step k compares every open line with the k-th
+    group of near copies gives no pairs of all with all. Step k compares every open line with the k-th
     line under its key, for all keys at once.
     """
     key, id_, place, shape, signature = columns
     new = np.concatenate([[True], key[1:] != key[:-1]])
     start = np.flatnonzero(new)[np.cumsum(new) - 1]
-    size, asks, rank = shape >> 32, shape >> 31 & 1 == 1, (shape & 0x7FFFFFFF) - 1
+    size, asks, rank = shape >> 32, shape >> 31 & 1 == 1, shape & 0x7FFFFFFF
     later, step = np.flatnonzero(~new & asks), 0
     while len(later):
         earlier = start[later] + step
@@ -165,7 +208,6 @@ def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> I
         close = (np.minimum(a - i, b - j) >= shared) & (np.minimum(a, b) >= shared)
         apart = np.bitwise_count((signature[later] ^ signature[earlier]).view(np.uint64))
         close &= apart <= a + b - 2 * shared
-        close &= (i >= 0) | (a == b) & (signature[later] == signature[earlier])
         own = (id_[later] == id_[earlier]) & (place[later] == place[earlier])  # a repeated row
         met = close & ~own
         sure = met & (2 * apart <= a + b - 2 * shared)
@@ -176,7 +218,7 @@ def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> I
 
 
 def candidate_pairs(placed: DataFrame, alike: float, all_pairs: bool) -> DataFrame:
-    """Rows id, place, other_id, other_place, equal, sure: lines with an earlier one to verify."""
+    """Rows id, place, other_id, other_place, sure: lines with an earlier one to verify."""
     names = ["key", "id", "place", "shape", "signature"]
 
     def compare(batches):
@@ -194,11 +236,11 @@ def candidate_pairs(placed: DataFrame, alike: float, all_pairs: bool) -> DataFra
     def pairs(rows):
         for later, earlier, sure in earlier_lines(rows, alike, all_pairs):
             if len(later):
-                columns = [rows[1][later], rows[2][later], rows[1][earlier], rows[2][earlier], rows[3][later] & 0x7FFFFFFF == 0, sure]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "place", "other_id", "other_place", "equal", "sure"])
+                columns = [rows[1][later], rows[2][later], rows[1][earlier], rows[2][earlier], sure]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "place", "other_id", "other_place", "sure"])
 
     ordered = placed.repartition("key").sortWithinPartitions("key", "id", "place")
-    return ordered.mapInArrow(compare, f"{LINE}, other_id long, other_place long, equal boolean, sure boolean").distinct()
+    return ordered.mapInArrow(compare, f"{LINE}, other_id long, other_place long, sure boolean").distinct()
 
 
 def name_filter(values: DataFrame) -> np.ndarray:
@@ -247,24 +289,24 @@ def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> tuple[DataFr
 
 def later_matches(documents: DataFrame, alike: float) -> DataFrame:
     """Rows id, place of all lines with an earlier line at least ``alike`` by Jaccard similarity."""
-    counts = count_words(documents)
-    pairs = stored(candidate_pairs(place_lines(documents, counts, alike), alike, False), "line-pairs")
+    firsts, copies = split_copies(line_sets(documents, count_words(documents), alike))
+    counts = count_prefixes(firsts)
+    release_shuffles(documents.sparkSession)
+    pairs = stored(candidate_pairs(place_lines(firsts, counts), alike, False), "line-pairs")
     release_shuffles(documents.sparkSession)
-    equal = pairs.where("equal").select("id", "place").distinct()
-    unsure = pairs.where("not equal").join(equal, ["id", "place"], "left_anti")
-    judged, sets = verify(documents, unsure, alike)
+    judged, sets = verify(documents, pairs, alike)
     release_shuffles(documents.sparkSession)
     matched = judged.where("matched").select("id", "place").distinct()
     # A line that stopped at a partner which failed after all is compared with every line.
     failed = judged.where("sure and not matched").join(matched, ["id", "place"], "left_anti").select("id", "place").distinct()
     if failed.isEmpty():
-        return equal.union(matched)
+        return copies.union(matched)
     asking, words = name_filter(failed), sets.join(failed, ["id", "place"], "left_semi")
     wanted = name_filter(words.select(F.explode("words").alias("word")))
-    again = candidate_pairs(place_lines(documents, counts, alike, asking, wanted), alike, True)
+    again = candidate_pairs(place_lines(firsts, counts, asking, wanted), alike, True)
     again = stored(again.join(failed, ["id", "place"], "left_semi"), "line-pairs")
     late = verify(documents, again, alike)[0].where("matched").select("id", "place").distinct()
-    return equal.union(matched).union(late)
+    return copies.union(matched).union(late)
 
 
 def remove_repeated_lines(

@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tasador.llm.line_dedup import remove_repeated_lines, small_batches
+from tasador.llm.line_dedup import count_prefixes, count_words, line_sets, place_lines, remove_repeated_lines, small_batches, split_copies
 
 
 def expected(docs):
@@ -51,6 +51,16 @@ def test_texts_that_share_an_id(spark):
     assert found in (["", "a b c\nonly here", "other text"], ["", "only here", "other text\na b c"])
 
 
+def test_copies_of_a_line_never_meet_under_one_key(spark):
+    rows = [(i, 0, f"one very common line of eight words\nits own line {i} a{i} b{i} c{i}") for i in range(3000)]
+    documents = spark.createDataFrame(rows, "id long, mark int, text string")
+    firsts, copies = split_copies(line_sets(documents, count_words(documents), 0.8))
+    assert firsts.count() == 3001 and copies.count() == 2999
+    assert copies.where("id = 0").count() == 0
+    placed = place_lines(firsts, count_prefixes(firsts))
+    assert placed.where("place = 0").count() <= 8
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
