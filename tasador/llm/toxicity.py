@@ -5,6 +5,9 @@ continuation counts, so an expression that neither class has shown often adds li
 evidence is the difference of its toxic and ordinary log-likelihoods, normalized by length: over
 the whole text and over its most toxic stretches. A logistic curve, fitted on labelled rows that
 the models have not seen, turns it into a score.
+
+The models are a table of all n-grams, which may outgrow any task. Texts are dealt to blocks, and a
+join fetches the evidence of the n-grams that each block has.
 """
 
 from __future__ import annotations
@@ -13,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tasador.llm.components import small_or_shuffled, stored
 from tasador.llm.letters import CODE_BITS, HELD_OUT, fold, grams, letter_blocks
+from tasador.llm.line_dedup import FILTER_BITS, bucket, joined_name, name_filter
 
 GRAM_LENGTH = 5
 DISCOUNT = 0.75
@@ -25,8 +30,8 @@ DISCOUNT = 0.75
 STRETCHES = (8, 16, 40)
 #: The training rows of this fold fit the logistic curve, those of the others the counts.
 CURVE_FOLD = 3
-#: The models hold at most this many n-grams; beyond it the rarest are left to the backoff.
-MAX_GRAMS = 2_000_000
+#: Characters of the texts that are scored together; a longer text stands alone.
+SCORED_CHARS = 16_000_000
 #: Bound on the rows that fit the logistic curve.
 MAX_CURVE_ROWS = 20_000
 
@@ -68,8 +73,7 @@ class GramTable:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    seen: GramTable  # evidence of n-grams that a class has shown
-    unseen: GramTable  # evidence of any other letter after a context
+    evidence: DataFrame  # gram, value: of n-grams that a class has shown, and of any other letter after a context
     curve: np.ndarray  # intercept and weights of the logistic curve
 
 
@@ -92,40 +96,41 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def frequent_grams(counts: DataFrame) -> DataFrame:
-    """The n-grams from the lowest count on at which at most MAX_GRAMS remain."""
-    total = F.col("toxic") + F.col("ordinary")
-    levels = [1 << i for i in range(40)]
-    sizes = counts.agg(*(F.count_if(total >= n).alias(str(n)) for n in levels)).first()
-    return counts.where(total >= next(n for n in levels if sizes[str(n)] <= MAX_GRAMS))
-
-
-def kneser_ney(gram: np.ndarray, counts: list[np.ndarray]) -> tuple[GramTable, GramTable]:
-    """Log-probability differences, toxic less ordinary, of seen n-grams and of unseen letters."""
-
-    context, at = np.unique(gram >> CODE_BITS, return_inverse=True)
-    suffix, suffix_at = np.unique(gram & ((1 << CODE_BITS * (GRAM_LENGTH - 1)) - 1), return_inverse=True)
-    shorter_at = np.unique(suffix >> CODE_BITS, return_inverse=True)[1]
-    continuations = np.bincount(suffix_at, minlength=len(suffix)).astype(float)
-    shared = (continuations / np.bincount(shorter_at, continuations)[shorter_at])[suffix_at]
-    logs, backoffs = [], []
-    for n in counts:
-        total = np.bincount(at, n, len(context))
-        kinds = np.bincount(at, n > 0, len(context))
-        backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        backoffs.append(np.log(backoff))
-        logs.append(np.log(np.maximum(n - DISCOUNT, 0) / np.maximum(total[at], 1) + backoff[at] * shared))
-    return GramTable(gram, logs[1] - logs[0]), GramTable(context, backoffs[1] - backoffs[0])
-
-
-def evidence(texts: list[str | None], seen: GramTable, unseen: GramTable) -> np.ndarray:
+def unseen_after(context):
+    """The name of any other letter after a context, among the n-grams."""
+    return -1 - context
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """Rows gram, value: log-probability differences, toxic less ordinary, of seen n-grams and of unseen letters."""
+    classes = ("toxic", "ordinary")
+    grams_ = counts.withColumn("context", F.shiftright("gram", CODE_BITS))
+    grams_ = grams_.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << CODE_BITS * (GRAM_LENGTH - 1)) - 1)))
+    contexts = grams_.groupBy("context").agg(
+        *(F.sum(c).alias(f"{c}_total") for c in classes), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes)
+    )
+    backoff = {c: F.when(F.col(f"{c}_total") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_total")).otherwise(1.0) for c in classes}
+    suffixes = grams_.groupBy("suffix").agg(F.count("*").alias("continuations"))
+    suffixes = suffixes.withColumn("shorter", F.shiftright("suffix", CODE_BITS))
+    shorter = suffixes.groupBy("shorter").agg(F.sum("continuations").alias("all"))
+    shared = suffixes.join(shorter, "shorter").select("suffix", (F.col("continuations") / F.col("all")).alias("shared"))
+    log = {
+        c: F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(f"{c}_total", F.lit(1)) + backoff[c] * F.col("shared"))
+        for c in classes
+    }
+    seen = grams_.join(contexts, "context").join(shared, "suffix").select("gram", (log["toxic"] - log["ordinary"]).cast("float").alias("value"))
+    unseen = (F.log(backoff["toxic"]) - F.log(backoff["ordinary"])).cast("float")
+    return seen.union(contexts.select(unseen_after(F.col("context")).alias("gram"), unseen.alias("value")))
+
+
+def evidence(texts: list[str | None], known: GramTable) -> np.ndarray:
     """Rows of the length-normalized evidence: whole text, then the best stretch of each length."""
     rows = []
     for codes, starts in letter_blocks(texts):
         gram = grams(codes, starts, GRAM_LENGTH)
-        value, present = seen.find(gram)
+        value, present = known.find(gram)
         missing = np.flatnonzero(~present)
-        value[missing] = unseen.find(gram[missing] >> CODE_BITS)[0]
+        value[missing] = known.find(unseen_after(gram[missing] >> CODE_BITS))[0]
         upto = np.concatenate([[0], np.cumsum(value, dtype=np.float64)])
         ends = np.append(starts[1:], len(codes))
         row_start = np.repeat(starts, ends - starts)
@@ -137,6 +142,53 @@ def evidence(texts: list[str | None], seen: GramTable, unseen: GramTable) -> np.
     return np.concatenate(rows) if rows else np.zeros((0, 1 + len(STRETCHES)))
 
 
+def packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(rows: bytes) -> pa.Table:
+    return pa.ipc.open_stream(rows).read_all()
+
+
+def with_evidence(documents: DataFrame, known: DataFrame, text_column: str = "text") -> DataFrame:
+    """Adds __x, the evidence of each text by the n-grams ``known`` (gram, value)."""
+    chars = documents.agg(F.sum(F.char_length(text_column))).first()[0] or 0
+    # Equal rows get equal blocks, so that a repeated task deals them as before.
+    block = F.pmod(F.xxhash64(F.to_json(F.struct(*documents.columns))), F.lit(chars // SCORED_CHARS + 1))
+    held = name_filter(known.select("gram"))
+
+    def pack(batches):
+        for batch in batches:
+            block, rows = batch.column("__block").to_numpy(), batch.drop_columns(["__block"])
+            for b in np.unique(block):
+                part = packed(rows.filter(pa.array(block == b)))
+                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([part], pa.binary())], ["block", "rows"])
+
+    def ask(batches):
+        for batch in batches:
+            for b, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
+                for part in letter_blocks(unpacked(rows.as_py())[text_column].to_pylist()):
+                    gram = np.unique(grams(*part, GRAM_LENGTH))
+                    gram = np.concatenate([gram, np.unique(unseen_after(gram >> CODE_BITS))])
+                    gram = gram[held[bucket(joined_name(gram), FILTER_BITS)]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), b)), pa.array(gram)], ["block", "gram"])
+
+    def weigh(parts: pa.Table, values: pa.Table) -> pa.Table:
+        table = GramTable(values["gram"].to_numpy(), values["value"].to_numpy())
+        rows = pa.concat_tables([unpacked(part.as_py()) for part in parts["rows"]])
+        x = evidence(rows[text_column].to_pylist(), table)
+        return rows.append_column("__x", pa.array(x.tolist(), pa.list_(pa.float64())))
+
+    dealt = documents.withColumn("__block", block).mapInArrow(pack, "block long, rows binary").repartition("block")
+    asked = dealt.mapInArrow(ask, "block long, gram long").distinct()
+    answers = asked.join(known, "gram").select("block", "gram", "value")
+    schema = StructType([*documents.schema, StructField("__x", ArrayType(DoubleType()))])
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
+
+
 def logistic(x: np.ndarray, curve: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(curve[0] + x @ curve[1:], -30, 30)))
 
@@ -163,34 +215,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     judged = stored(judged, "toxicity-labels")
     rows = documents.select("doc_id", "text").where("text is not null").withColumn("fold", fold(F.col("doc_id")))
     train = ~F.col("fold").isin(HELD_OUT, CURVE_FOLD)
-    counts = count_grams(rows.where(train).join(small_or_shuffled(judged), "doc_id")).persist()
-    found = frequent_grams(counts).toPandas()
-    counts.unpersist()
-    gram = found["gram"].to_numpy(np.int64)
-    tables = kneser_ney(gram, [found[c].to_numpy(np.float64) for c in ("ordinary", "toxic")])
-
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array(evidence(texts.to_pylist(), *tables).tolist(), pa.list_(pa.float64()))
-
+    counts = stored(count_grams(rows.where(train).join(small_or_shuffled(judged), "doc_id")), "gram-counts")
+    known = stored(kneser_ney(counts), "gram-evidence")
     aside = judged.where(fold(F.col("doc_id")) == CURVE_FOLD)
     share = min(1.0, MAX_CURVE_ROWS / max(1, aside.count()))
     sample = rows.where(F.col("fold") == CURVE_FOLD).join(small_or_shuffled(aside.where(F.rand(seed=7) < share)), "doc_id")
-    known = sample.select(features("text").alias("x"), "toxic").collect()
-    if not known:
-        return ToxicityModel(*tables, np.zeros(2 + len(STRETCHES)))
-    x, y = np.array([row.x for row in known]), np.array([float(row.toxic > 0) for row in known])
-    return ToxicityModel(*tables, fit_curve(x, y))
-
-
-def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Score from 0 to 1, higher for likelier toxic texts; null counts as empty."""
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(logistic(evidence(texts.to_pylist(), model.seen, model.unseen), model.curve))
-
-    return score(text)
+    sample = stored(sample.select("doc_id", "text", "toxic"), "curve-sample")
+    judged_rows = with_evidence(sample, known).select("__x", "toxic").collect()
+    if not judged_rows:
+        return ToxicityModel(known, np.zeros(2 + len(STRETCHES)))
+    x, y = np.array([row[0] for row in judged_rows]), np.array([float(row.toxic > 0) for row in judged_rows])
+    return ToxicityModel(known, fit_curve(x, y))
 
 
 def score_toxicity(
@@ -200,5 +235,12 @@ def score_toxicity(
 
     Null and empty texts get the score of a text without evidence. Equal texts get equal scores.
     """
-    scored = documents.withColumn("score", toxicity(F.col(text_column), model))
+    curve = model.curve
+
+    @F.arrow_udf("double")
+    def score(x: pa.Array) -> pa.Array:
+        return pa.array(logistic(x.flatten().to_numpy().reshape(len(x), -1), curve))
+
+    weighed = with_evidence(documents, model.evidence, text_column)
+    scored = weighed.withColumn("score", score("__x")).drop("__x")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

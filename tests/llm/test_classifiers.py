@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasador.llm.language_id import fit_languages, identify_languages
-from tasador.llm.letters import HELD_OUT, fold
-from tasador.llm.toxicity import GramTable, fit_toxicity, score_toxicity
+from tasador.llm.letters import HELD_OUT, fold, grams, letter_blocks
+from tasador.llm.toxicity import CURVE_FOLD, GRAM_LENGTH, GramTable, fit_toxicity, score_toxicity
 
 SOUNDS = {"xa": ["ka", "to", "mi", "ru"], "yb": ["schl", "eno", "ürt", "ag"], "zc": ["éo", "va", "lli", "qu"]}
 
@@ -59,6 +59,18 @@ def test_held_out_toxicity(documents):
     assert by_id[900].score == by_id[901].score < 0.3
 
 
+def test_every_ngram_counts_in_any_block(spark, documents, monkeypatch):
+    labels = documents.where("doc_id < 900").select("doc_id", "toxic")
+    model = fit_toxicity(documents, labels)
+    train = [r for r in documents.where("doc_id < 900").collect() if zlib.crc32(str(r.doc_id).encode()) % 4 not in (HELD_OUT, CURVE_FOLD)]
+    seen = np.unique(np.concatenate([grams(*b, GRAM_LENGTH) for b in letter_blocks([r.text for r in train])]))
+    assert model.evidence.where("gram >= 0").count() == len(seen)
+    whole = {r.doc_id: r.score for r in score_toxicity(documents, model).collect()}
+    monkeypatch.setattr("tasador.llm.toxicity.SCORED_CHARS", 20_000)
+    parts = score_toxicity(documents, model).collect()
+    assert len(parts) == documents.count() and all(whole[r.doc_id] == r.score for r in parts)
+
+
 def test_without_any_labelled_row(documents):
     none = documents.where("doc_id = 900")
     assert identify_languages(documents.limit(5), fit_languages(none)).where("lang_pred = 'und'").count() == 5
