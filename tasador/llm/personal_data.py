@@ -51,6 +51,12 @@ CONTEXT_SCORE = 0.4
 MIN_SCORE = 0.5
 
 
+def address_part(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    number = digits.lstrip("0")
+    return len(number) <= 3 and int(number or "0") <= 255
+
+
 def passes_luhn(digits: str) -> bool:
     """Every second digit from the right is doubled; the digit sum must divide by ten."""
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -107,7 +113,7 @@ def find_personal_data(text: str) -> list[Span]:
             for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("identity", IDENTITY), ("account", ACCOUNT))
         }
         digits = {kind: [(s, only_digits(text[slice(*s)])) for s in spans[kind]] for kind in ("card", "phone")}
-        spans["ip"] = [s for s in spans["ip"] if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text[slice(*s)].split("."))]
+        spans["ip"] = [s for s in spans["ip"] if all(address_part(p) for p in text[slice(*s)].split("."))]
         spans["card"] = [s for s, d in digits["card"] if 13 <= len(d) <= 19 and passes_luhn(d)]
         spans["phone"] = [s for s, d in digits["phone"] if 9 <= len(d) <= 15]
         spans["iban"] = bank_accounts(text)

@@ -45,6 +45,12 @@ def test_checksums_and_context():
     assert of_kind(find_personal_data("part 123-45-6789"), "identity") == []
 
 
+def test_an_address_part_may_have_thousands_of_zeros(spark):
+    texts = ["0" * 5000 + ".0.0.1", "0" * 5000 + "256.0.0.1"]
+    rows = find_personal_spans(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[s.kind for s in row.personal_data if s.base and s.kind == "ip"] for row in rows] == [["ip"], []]
+
+
 def test_words_after_a_bank_account_do_not_hide_it():
     german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
     for text in (f"{german} BIC COBADEFFXXX", f"{german} {british}", f"AB12 {german} EUR 500", f"{german} {german} X"):
