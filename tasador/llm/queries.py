@@ -17,7 +17,7 @@ from tasador.llm.secret_scan import find_secret_spans
 from tasador.llm.simhash_dedup import group_near_duplicates
 from tasador.llm.spans import count_kind, joined_spans
 from tasador.llm.token_counts import count_tokens
-from tasador.llm.token_files import little_endian_bytes, read_token_files, write_token_files
+from tasador.llm.token_files import read_token_files, write_token_files
 from tasador.llm.toxicity import fit_toxicity, score_toxicity
 from tasador.llm.vector_search import search_neighbours
 from tasador.session import work_path
@@ -122,7 +122,5 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, read back from files of token ids: its place, its tokens and their checksum."""
     path = work_path(spark, "token-files")
     write_token_files(documents(spark, folder), tokenizer_path(), path, end_id=2)
-    ids = F.col("token_ids")
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size(ids).cast("long").alias("n_tokens"), F.crc32(little_endian_bytes(ids)).alias("ids_crc32")
-    )
+    tokens = (F.octet_length("token_ids") / 4).cast("long")
+    return read_token_files(spark, path).select("doc_id", "start", tokens.alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))

@@ -10,23 +10,27 @@ Blocks are rows of a Parquet table: Spark commits them whole, and any Parquet re
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tasador.llm.token_counts import byte_symbols
-from tasador.llm.words import load_tokenizer, row_offsets, special_strings
+from tasador.llm.words import load_tokenizer, special_strings
 
 #: Token ids of a block; a longer document makes a longer one.
 BLOCK_IDS = 1_000_000
-#: How byte-level tokenizers split a text into words.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level tokenizers split a text into words. Of several blanks, the last goes to the next
+#: word; a text without two blanks in a row does not need that rule, and is searched faster without.
+WORD = r" ?\p{L}+| ?\p{N}+|'(?:[sdmt]|ll|ve|re)| ?[^\s\p{L}\p{N}]+|\s+"
+WORD_OR_BLANKS = WORD.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
+BLANKS = re.compile(r"\s\s")
 
 BLOCK = "file int, before long, doc_ids array<long>, sizes array<int>, ids array<int>, control binary, data binary"
 
@@ -59,23 +63,31 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        self.tokenizer_json = tokenizer_json
         spec = json.loads(tokenizer_json)
-        self.library, self.quick = Tokenizer.from_str(tokenizer_json), None
-        self.library.no_padding()
-        self.library.no_truncation()
         vocabulary, specials = spec["model"]["vocab"], special_strings(spec)
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         made = [vocabulary[left + right] for left, right in merges]
-        if made == sorted(set(made)):
-            of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-            ranks = {bytes(of[c] for c in piece): i for piece, i in vocabulary.items() if piece not in specials}
-            self.quick = tiktoken.Encoding("file", pat_str=WORD, mergeable_ranks=ranks, special_tokens=specials)
+        of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        ranks = {bytes(of[c] for c in piece): i for piece, i in vocabulary.items() if piece not in specials}
+        self.ordered = made == sorted(set(made))
+        self.plain, self.full = (
+            tiktoken.Encoding("file", pat_str=words, mergeable_ranks=ranks, special_tokens=specials)
+            for words in (WORD, WORD_OR_BLANKS)
+        )
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self.tokenizer_json)
+        library.no_padding()
+        library.no_truncation()
+        return library
 
     def ids(self, text: str) -> np.ndarray:
-        if self.quick:
+        if self.ordered:
             try:
-                return self.quick.encode_to_numpy(text, allowed_special="all")
-            except ValueError:  # its pattern search ran out of space
+                return (self.full if BLANKS.search(text) else self.plain).encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # the search for blanks ran out of space
                 pass
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -131,7 +143,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows doc_id, start, token_ids: every document with the number of ids in all before it."""
+    """Rows doc_id, start, token_ids: every document with the number of ids in all before it.
+
+    The ids are binary, as little-endian unsigned 32-bit integers, which ``numpy.frombuffer`` reads.
+    """
     blocks = spark.read.schema(BLOCK).parquet(path)
     length = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size)
     files = blocks.groupBy("file").agg(F.max(F.col("before") + length).alias("size"))  # one row per file
@@ -145,20 +160,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 docs, sizes, ids = (block.column(c).flatten() for c in ("doc_ids", "sizes", "ids"))
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 found = ids.to_numpy()[unpack_places(control, data, ends[-1])]
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(found, pa.int32()))
+                tokens = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(ends * 4), pa.py_buffer(found.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays([docs, pa.array(start + ends[:-1].astype(np.int64)), tokens], ["doc_id", "start", "token_ids"])
 
     placed = blocks.join(F.broadcast(starts), "file").withColumn("start", F.col("before") + F.col("start"))
-    return placed.select("start", "doc_ids", "sizes", "ids", "control", "data").mapInArrow(decode, "doc_id long, start long, token_ids array<int>")
-
-
-def little_endian_bytes(ids: Column) -> Column:
-    """Arrays of ids as unsigned 32-bit integers, lowest byte first."""
-
-    @F.arrow_udf("binary")
-    def to_bytes(rows: pa.Array) -> pa.Array:
-        ends = row_offsets(rows) * 4
-        data = memoryview(rows.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes())
-        return pa.array([bytes(data[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
-
-    return to_bytes(ids)
+    return placed.select("start", "doc_ids", "sizes", "ids", "control", "data").mapInArrow(decode, "doc_id long, start long, token_ids binary")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 
 import numpy as np
 import pytest
@@ -43,18 +42,16 @@ def test_files_hold_the_librarys_ids_in_order(spark, tokenizer, monkeypatch, tmp
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("file", F.lit("kept out"))
     T.write_token_files(table.repartition(3), tokenizer, str(tmp_path / "tokens"), end_id=2)
     found = T.read_token_files(spark, str(tmp_path / "tokens"))
-    read = sorted(map(tuple, found.collect()), key=lambda r: r[1])
-    assert read == expected(tokenizer, rows)
-    sums = found.select("doc_id", F.crc32(T.little_endian_bytes(F.col("token_ids"))).alias("crc")).collect()
-    assert {tuple(r) for r in sums} == {(doc, zlib.crc32(np.array(ids, "<u4").tobytes())) for doc, _, ids in read}
+    read = [(r.doc_id, r.start, np.frombuffer(r.token_ids, "<u4").tolist()) for r in found.collect()]
+    assert sorted(read, key=lambda r: r[1]) == expected(tokenizer, rows)
 
 
 def test_repeated_ids_and_no_end(spark, tokenizer, tmp_path):
     table = spark.createDataFrame([(1, "b c"), (1, "a"), (1, "a"), (0, None)], "doc_id long, text string")
     T.write_token_files(table, tokenizer, str(tmp_path / "tokens"))
     read = sorted(map(tuple, T.read_token_files(spark, str(tmp_path / "tokens")).collect()), key=lambda r: (r[1], r[0]))
-    assert [r[0] for r in read] == [0, 1, 1, 1] and sorted(len(r[2]) for r in read) == [0, 1, 1, 2]
-    assert [r[1] for r in read[1:]] == np.cumsum([0, *(len(r[2]) for r in read[1:3])]).tolist()
+    assert [r[0] for r in read] == [0, 1, 1, 1] and sorted(len(r[2]) for r in read) == [0, 4, 4, 8]
+    assert [r[1] for r in read[1:]] == np.cumsum([0, *(len(r[2]) // 4 for r in read[1:3])]).tolist()
 
 
 def test_empty_table(spark, tokenizer, tmp_path):
