@@ -52,11 +52,11 @@ _PREPARED: dict[tuple, P.PreparedListings] = {}
 def prepared(spark: SparkSession, data_dir: str) -> P.PreparedListings:
     """The labelled feature table of a folder, built once per session and state of its files.
 
-    The cleaned and labelled tables also keep the capture time for monthly jobs.
+    The cleaned and labelled tables also keep the listing and the capture time.
     """
     key = listings_key(spark, data_dir)
     if key not in _PREPARED:
-        keys = ("row_id", "scraped_at")
+        keys = ("row_id", "listing_id", "scraped_at")
         trimmed = P.clean_listings(listing_rows(spark, data_dir), key_columns=keys)
         _PREPARED[key] = P.prepare_from_clean(
             trimmed.rows, trimmed.price_cutoff, key_columns=keys, feature_keys=("row_id",)
@@ -286,9 +286,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = prepared(spark, data_dir).features
-    split = split_of(feats.select("row_id", "label")).select("row_id", "is_test")
-    return feats.join(split, on="row_id", how="inner")
+    return split_of(prepared(spark, data_dir).features)
 
 
 def numeric_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -690,17 +688,53 @@ def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts(S.validate_requests(read_requests(spark, data_dir)))
 
 
-def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The request table read as a stream of arriving files and scored with a fixed bundle;
-    the final output equals batch scoring of every file."""
+    the final output equals batch scoring of every file.
+
+    Results and progress stay in the shared folder ``keep_in``: a later call with it scores only
+    files that arrived since. Without it the job starts anew in a folder of its own.
+    """
     from tasador.plans.bundle import save_bundle
     from tasador.streaming.score_stream import score_arrived_files
 
     bundle = save_bundle(spark, _run(spark, data_dir), work_path_for(spark, "bundle"))
-    return score_arrived_files(
-        spark, L.table_path(data_dir, "request_files"), bundle,
-        work_path_for(spark, "stream-results"), work_path_for(spark, "stream-checkpoint"),
-    )
+    keep_in = keep_in or work_path_for(spark, "scored-stream")
+    source = L.table_path(data_dir, "request_files")
+    return score_arrived_files(spark, source, bundle, f"{keep_in}/results", f"{keep_in}/progress")
+
+
+def listing_price_history(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """The periods in which each listing of the second export had one asking price.
+
+    The export is read as a stream. The table of periods and the progress stay in the shared folder
+    ``keep_in``: a later call with it merges only files that arrived since. Without it the job starts
+    anew in a folder of its own.
+    """
+    from tasador.streaming.price_history import track_arrived_exports
+
+    keep_in = keep_in or work_path_for(spark, "price-history")
+    source = L.table_path(data_dir, "listing_feed")
+    return track_arrived_exports(spark, source, f"{keep_in}/periods", f"{keep_in}/progress")
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cleaned listings most similar to each valid request, with their prices."""
+    from tasador.plans import scoring as S
+    from tasador.plans.comparables import comparable_listings as comparables
+
+    valid = S.validate_requests(read_requests(spark, data_dir)).where("valid")
+    texts = {c: S.category_value(F.try_element_at("record", F.lit(c))) for c in CATEGORICAL_COLUMNS}
+    return comparables(valid.withColumns(texts), prepared(spark, data_dir).cleaned)
+
+
+def appraise_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned listing's price per m2 next to the one expected from everything but its price."""
+    from tasador.operators.features import encode_categories
+    from tasador.plans.appraisal import appraise_listings as appraise
+
+    prep = prepared(spark, data_dir)
+    return appraise(encode_categories(prep.labelled_text, prep.vocabulary))
 
 
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -733,3 +767,58 @@ def monthly_band_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = exact_quantiles(by_month, "price_per_m2", [0.33, 0.66], group_cols=["month"])
     return cuts.select("month", F.col("rows").cast("long").alias("rows"), F.col("q0").alias("p33"),
                        F.col("q1").alias("p66"))
+
+
+def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one name that each spelling of a neighborhood or property type stands for."""
+    from tasador.operators.spellings import merge_category_spellings as merged
+
+    return merged(union_listing_sources(spark, data_dir))
+
+
+def reconcile_listing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's newest state in both exports, and the columns in which these differ."""
+    from tasador.operators.spellings import reconcile_exports
+
+    captures = L.canonical_listings(listing_rows(spark, data_dir), ("listing_id", "scraped_at", "row_id"))
+    return reconcile_exports(captures, L.canonical_listings(listing_feed(spark, data_dir), P.FEED_KEYS))
+
+
+def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw capture that cleaning drops, with the reason and its raw cells."""
+    return Q.rejected_listings(listing_rows(spark, data_dir))
+
+
+def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how well cutoffs and a model from all earlier captures band its listings."""
+    from tasador.plans.backtest import backtest_by_quarter as backtest
+
+    return backtest(listing_rows(spark, data_dir))
+
+
+def train_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on a training run over the second export's feature table, written and read back first.
+
+    Also saves the model bundle with the run's full record.
+    """
+    from tasador.operators.evaluation import classification_report as report, confusion_lists, confusion_matrix as cm
+    from tasador.plans.bundle import save_bundle
+    from tasador.plans.training import run_training
+
+    path = work_path_for(spark, "feed-training")
+    P.write_feature_table(spark, P.prepare_listing_feed(listing_feed(spark, data_dir)), path, P.FEED_KEYS)
+    run = run_training(P.read_prepared(spark, path))
+    save_bundle(spark, run, f"{path}/bundle")
+    matrix = cm(run.test_predictions)
+    cells = confusion_lists(matrix)
+    row = (
+        run.split.total_rows, run.split.train_rows, run.split.test_rows, run.thresholds.p33, run.thresholds.p66,
+        run.search.chosen, sum(line[i] for i, line in enumerate(cells)) / run.split.test_rows, cells,
+        [tuple(r) for r in report(matrix).collect()],
+    )
+    return spark.createDataFrame(
+        [row],
+        "total_rows bigint, train_rows bigint, test_rows bigint, p33 double, p66 double, chosen_trees int, "
+        "holdout_accuracy double, confusion_matrix array<array<bigint>>, "
+        "classification_report array<struct<name:string,precision:double,recall:double,f1:double,support:bigint>>",
+    )

@@ -42,6 +42,12 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     )
 
 
+def confusion_lists(matrix: DataFrame) -> list[list[int]]:
+    """The counts of a confusion matrix by true class, then by predicted class, in class order."""
+    cells = {(r["actual"], r["predicted"]): r["count"] for r in matrix.collect()}
+    return [[cells[actual, predicted] for predicted in CLASS_LABELS] for actual in CLASS_LABELS]
+
+
 def per_class_metrics(matrix: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class from a confusion matrix (0/0 is 0)."""
     support = matrix.groupBy(F.col("actual").alias("name")).agg(F.sum("count").alias("support"))

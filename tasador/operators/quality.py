@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tasador.config import CANONICAL_COLUMNS, SURFACE_PER_ROOM
 from tasador.operators.cleaning import price_cutoff, repair_listings, repaired_values
 from tasador.operators.quantiles import exact_quantiles
+from tasador.sources.listings import canonical_listings
 
 
 def cleaning_funnel(canonical: DataFrame) -> DataFrame:
@@ -36,6 +37,27 @@ def cleaning_funnel(canonical: DataFrame) -> DataFrame:
     ).withColumn("price_cutoff", F.lit(cutoff).cast("double"))
 
 
+def rejected_listings(raw: DataFrame) -> DataFrame:
+    """Every raw capture that cleaning drops, with the first filter it fails and its raw cells.
+
+    ``raw`` has row_id, listing_id and the original header names. The reasons follow the order of
+    the filters, so their rows add up to the drops of ``cleaning_funnel``.
+    """
+    cells = ("price_aprox_usd", "surface_covered_in_m2", "surface_total_in_m2")
+    kept_cells = raw.withColumns({f"_{c}": F.col(c) for c in cells})
+    canonical = canonical_listings(kept_cells, ("row_id", "listing_id", *(f"_{c}" for c in cells)))
+    cutoff = price_cutoff(repair_listings(canonical))
+    surfaces = F.coalesce((F.col("surface_covered") > 0) & (F.col("surface_total") > 0), F.lit(False))
+    reason = (
+        F.when(F.col("price").isNull(), "price_missing")
+        .when(F.col("price") <= 0, "price_not_positive")
+        .when(~surfaces, "surface_not_positive")
+        .when(F.col("price") > F.lit(cutoff), "price_outlier")
+    )
+    judged = canonical.withColumns(repaired_values()).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return judged.select("row_id", "listing_id", "reason", *(F.col(f"_{c}").alias(c) for c in cells))
+
+
 def repair_counts(canonical: DataFrame, per_room: float = SURFACE_PER_ROOM) -> DataFrame:
     """How many values each repair changed among listings with a valid price."""
     valid = canonical.where(F.col("price").isNotNull() & (F.col("price") > 0))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.config import CLASS_LABELS, N_FOLDS, SEED, TEST_FRACTION
@@ -80,32 +80,52 @@ def split_quotas(counts: dict[str, int], fraction: float = TEST_FRACTION) -> dic
     return base
 
 
+def with_row_id(df: DataFrame) -> DataFrame:
+    """Adds ``row_id`` to rows without a key: a digest of their values, and a number for exact copies.
+
+    Equal tables get equal ids however they are partitioned. Copies are counted before they are
+    numbered, so a row that is repeated very often does not have to pass through one task.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    digest = F.md5(F.to_json(F.struct(*df.columns)))
+    return numbered.select(F.concat_ws("-", digest, F.col("_copy").cast("string")).alias("row_id"), *df.columns)
+
+
 def stratified_split(
     df: DataFrame, seed: int = SEED, salt: str = "split", fraction: float = TEST_FRACTION,
-    label_col: str = "label",
+    label_col: str = "label", counts: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Add ``is_test``: an exact, seeded, class-stratified test side of ``ceil(fraction*n)`` rows."""
-    counts = class_counts(df, label_col)
-    n = sum(counts.values())
-    quotas = split_quotas(counts, fraction)
-    if n == 0 or sum(quotas.values()) == 0 or sum(quotas.values()) == n:
+    """Add ``is_test``: an exact, seeded, class-stratified test side of ``ceil(fraction*n)`` rows.
+
+    ``counts`` may give the rows per class if they are known.
+    """
+    counts = counts or class_counts(df, label_col)
+    ranked = rank_within_class(df, salt, seed, label_col, total_rows=sum(counts.values()))
+    return ranked.withColumn("is_test", within_quota(counts, fraction, label_col)).drop("class_rank")
+
+
+def within_quota(counts: dict[str, int], fraction: float = TEST_FRACTION, label_col: str = "label") -> Column:
+    """Whether ``class_rank`` lies within the test quota of the row's class; false for other classes."""
+    n, quotas = sum(counts.values()), split_quotas(counts, fraction) if counts else {}
+    if n == 0 or sum(quotas.values()) in (0, n):
         raise EmptySplitError(f"Split of {n} rows leaves one side empty")
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col(label_col) == c, F.lit(q)).otherwise(quota)
-    ranked = rank_within_class(df, salt, seed, label_col, total_rows=n)
-    return ranked.withColumn("is_test", F.col("class_rank") <= quota).drop("class_rank")
+    return F.col("class_rank") <= quota
 
 
 def stratified_folds(
-    df: DataFrame, seed: int = SEED, salt: str = "folds", n_folds: int = N_FOLDS, label_col: str = "label"
+    df: DataFrame, seed: int = SEED, salt: str = "folds", n_folds: int = N_FOLDS, label_col: str = "label",
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Add ``fold`` in 0..n_folds-1: class-balanced folds whose sizes differ by at most 1.
 
     Positions run over the classes in class order, so both per-class and total fold
-    sizes are balanced.
+    sizes are balanced. ``counts`` may give the rows per class if they are known.
     """
-    counts = class_counts(df, label_col)
+    counts = counts or class_counts(df, label_col)
     order = [c for c in CLASS_LABELS if c in counts] + sorted(c for c in counts if c not in CLASS_LABELS)
     offset = F.lit(0)
     running = 0

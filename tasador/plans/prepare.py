@@ -24,6 +24,7 @@ from tasador.operators.features import (
     encode_categories,
     fit_vocabulary,
 )
+from tasador.operators.sampling import with_row_id
 from tasador.session import checkpoint_small, checkpoint_table
 from tasador.sources.listings import canonical_listings
 
@@ -39,11 +40,14 @@ def clean_listings(raw: DataFrame, key_columns: tuple[str, ...] = ("row_id",)) -
 
 @dataclass(frozen=True)
 class PreparedListings:
-    """The labelled feature table and the state fitted while building it."""
+    """The labelled feature table and the state fitted while building it.
+
+    One that was read back from files has no cleaned and no labelled rows.
+    """
 
     features: DataFrame
-    cleaned: DataFrame
-    labelled_text: DataFrame
+    cleaned: DataFrame | None
+    labelled_text: DataFrame | None
     vocabulary: DataFrame
     thresholds: BandThresholds
     price_cutoff: float
@@ -130,3 +134,16 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 def read_feature_table_meta(spark: SparkSession, path: str) -> dict:
     """The recorded feature order and thresholds of a written feature table."""
     return json.loads(spark.read.text(f"{path.rstrip('/')}/meta").first()["value"])
+
+
+def read_prepared(spark: SparkSession, path: str) -> PreparedListings:
+    """A written feature table with its vocabularies and thresholds, ready for training.
+
+    Rows without a row id get one from their values.
+    """
+    features, meta = read_feature_table(spark, path), read_feature_table_meta(spark, path)
+    if "row_id" not in features.columns:
+        features = checkpoint_table(with_row_id(features))
+    vocabulary = spark.read.parquet(f"{path.rstrip('/')}/vocabulary")
+    thresholds = BandThresholds(meta["p33"], meta["p66"])
+    return PreparedListings(features, None, None, vocabulary, thresholds, meta["price_cutoff"])

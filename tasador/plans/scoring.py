@@ -98,6 +98,11 @@ def request_text(text: Column) -> Column:
     )
 
 
+def category_value(text: Column) -> Column:
+    """A request value as the category it names; null where JSON or an empty cell has none."""
+    return F.when(~text.isin("null", "NaN"), request_text(text))
+
+
 def request_id_text(record: Column) -> Column:
     """The id used in messages: its text, ``None`` for null, ``desconocida`` without one."""
     return F.when(~F.map_contains_key(record, "id"), F.lit(UNKNOWN_REQUEST_ID)).otherwise(

@@ -44,7 +44,14 @@ from tasador.config import (
 from tasador.operators import evaluation as E
 from tasador.operators.drift import categorical_drift, drift_report, numeric_drift
 from tasador.operators.features import BandThresholds, ScalerStats, class_index, fit_scaler, standardize
-from tasador.operators.sampling import stratified_folds, stratified_split
+from tasador.operators.sampling import (
+    class_counts,
+    rank_within_class,
+    split_quotas,
+    stratified_folds,
+    stratified_split,
+    within_quota,
+)
 from tasador.plans.prepare import PreparedListings
 from tasador.session import checkpoint_table
 
@@ -237,16 +244,15 @@ def split_state(prepared: PreparedListings) -> SplitState:
     over it. The scaler is fitted on the training rows.
     """
     base = prepared.features
-    keys = base.select("row_id", "label")
-    split = stratified_split(keys).select("row_id", "is_test")
-    folds = stratified_folds(keys).select("row_id", "fold")
-    flagged = base.join(split, on="row_id").join(folds, on="row_id")
-    train_keys = flagged.where(~F.col("is_test")).select("row_id", "label")
-    inner = stratified_split(train_keys, salt="inner-split").select(
-        "row_id", F.col("is_test").alias("inner_is_test")
-    )
-    flagged = flagged.join(inner, on="row_id", how="left")
-    n_rows = base.count()
+    counts = class_counts(base)
+    n_rows = sum(counts.values())
+    flagged = stratified_folds(stratified_split(base, counts=counts), counts=counts)
+    # Test rows go along as a class of their own, so that the table is never joined with itself.
+    quotas = split_quotas(counts)
+    inner = within_quota({c: n - quotas[c] for c, n in counts.items()}, label_col="_class")
+    classes = flagged.withColumn("_class", F.when(~F.col("is_test"), F.col("label")).otherwise(F.lit("")))
+    ranked = rank_within_class(classes, "inner-split", label_col="_class", total_rows=n_rows)
+    flagged = ranked.withColumn("inner_is_test", F.when(~F.col("is_test"), inner)).drop("_class", "class_rank")
     table = checkpoint_table(
         flagged.repartition(fit_partitions(n_rows), "row_id").sortWithinPartitions("row_id")
     )

@@ -41,6 +41,22 @@ def test_funnel_counts_and_cutoff(raw):
     assert row.price_cutoff == pytest.approx(8_479_200.0)
 
 
+def test_rejected_rows_name_the_first_filter_they_fail(raw):
+    odd = raw.where("row_id = 1").selectExpr(
+        "20L as row_id", "'' as price_aprox_usd", "' 50 ' as surface_covered_in_m2", *raw.columns[3:])
+    flat = raw.where("row_id = 1").selectExpr("21L as row_id", "'5' as price_aprox_usd", "'-1' as surface_covered_in_m2", *raw.columns[3:])
+    captures = raw.unionByName(odd).unionByName(flat).selectExpr("*", "concat('ZP-', row_id) as listing_id")
+    found = {r.row_id: tuple(r)[1:] for r in Q.rejected_listings(captures).collect()}
+    assert found == {
+        2: ("ZP-2", "price_missing", None, "50", "60"), 3: ("ZP-3", "price_not_positive", "0", "50", "60"),
+        4: ("ZP-4", "price_missing", "consultar", "50", "60"), 9: ("ZP-9", "surface_not_positive", "50000", "0", "30"),
+        10: ("ZP-10", "price_outlier", "9000000", "100", "100"), 20: ("ZP-20", "price_missing", "", " 50 ", "60"),
+        21: ("ZP-21", "surface_not_positive", "5", "-1", "60"),
+    }
+    kept = {r.row_id for r in clean_listings(captures).rows.collect()}
+    assert kept | found.keys() == {r.row_id for r in captures.collect()} and not kept & found.keys()
+
+
 def test_repaired_rows(raw):
     rows = {r.row_id: r for r in clean_listings(raw).rows.collect()}
     assert sorted(rows) == [1, 5, 6, 7, 8, 11]

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tasador.operators.sampling import stratified_folds, stratified_split, split_quotas
+from tasador.operators.sampling import with_row_id, stratified_folds, stratified_split, split_quotas
 
 
 def labelled(spark, counts):
@@ -67,3 +67,10 @@ def test_bucketed_ranks_equal_one_global_sort(spark, monkeypatch):
         ids = [r.row_id for r in df.where(F.col("label") == label).collect()]
         order = sorted(ids, key=lambda i: (hashlib.md5(f"42:split:{i}".encode()).hexdigest(), i))
         assert [ranked[i] for i in order] == list(range(1, len(ids) + 1))
+
+
+def test_rows_without_a_key_get_repeatable_ids(spark):
+    table = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", None), (None, 1.0), ("a", 1.0)], "x string, y double")
+    found = {tuple(r) for r in with_row_id(table).collect()}
+    assert len({r[0] for r in found}) == 5 and sorted(map(repr, (r[1:] for r in found))) == sorted(repr(tuple(r)) for r in table.collect())
+    assert {tuple(r) for r in with_row_id(table.repartition(4)).collect()} == found
