@@ -72,6 +72,17 @@ def read_request_folder(spark: SparkSession, path: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- JSON helpers
 
+# Everything up to the next number outside strings, and the number. The parser rewrites numbers
+# (154000.00 as 154000), so they are parsed as marked strings, and the marks are removed later.
+NEXT_NUMBER = r'((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][-+.0-9eE]*+)'
+MARKED_NUMBER = r'"\\u0001([-+.0-9eE]++)"'
+
+
+def _marked_numbers(text_sql: str) -> str:
+    """SQL: a JSON text in which every number is a string that starts with a mark."""
+    return f"regexp_replace({text_sql}, '(?s){_escaped(NEXT_NUMBER)}', '$1\"{_escaped(chr(92) * 2)}u0001$2\"')"
+
+
 def _object_array(text_sql: str) -> str:
     """SQL: ``array<variant>`` of a text that must be exactly one JSON value; null when it is not.
 
@@ -79,22 +90,21 @@ def _object_array(text_sql: str) -> str:
     not also close the braces of an object around it, so both must parse."""
     return (
         f"CASE WHEN try_parse_json(concat('{{\"v\":', {text_sql}, '}}')) IS NOT NULL "
-        f"THEN try_variant_get(try_parse_json(concat('[', {text_sql}, ']')), '$', 'array<variant>') END"
+        f"THEN try_variant_get(try_parse_json(concat('[', {_marked_numbers(text_sql)}, ']')), '$', 'array<variant>') END"
     )
 
 
 def _as_record(variant_sql: str) -> str:
-    """SQL: key -> JSON text map of a variant object; null for any other value."""
+    """SQL: key -> JSON text map of a variant object, numbers as written; null for any other value."""
     return (
         f"transform_values(try_variant_get({variant_sql}, '$', 'map<string,variant>'), "
-        f"(k, v) -> to_json(v))"
+        f"(k, v) -> regexp_replace(to_json(v), '{_escaped(MARKED_NUMBER)}', '$1'))"
     )
 
 
-def _single_object_record(text_sql: str) -> str:
-    """SQL: the record of a text holding exactly one JSON object, else null."""
-    arr = _object_array(text_sql)
-    return f"CASE WHEN size({arr}) = 1 THEN {_as_record(f'element_at({arr}, 1)')} END"
+def _only_record(array_sql: str) -> str:
+    """SQL: the record of a text whose ``_object_array`` holds exactly one JSON object, else null."""
+    return f"CASE WHEN size({array_sql}) = 1 THEN {_as_record(f'element_at({array_sql}, 1)')} END"
 
 
 # --------------------------------------------------------------------------- JSON Lines
@@ -102,7 +112,8 @@ def _single_object_record(text_sql: str) -> str:
 def _jsonl_results(lines: DataFrame) -> DataFrame:
     """Records or line errors of ``(source, line, raw)`` rows (``line`` counts from 1)."""
     lines = computed(lines, {"text": F.expr(_strip("raw"))}).where(F.col("text") != "")
-    lines = computed(lines, {"record": F.expr(_single_object_record("text")).cast(RECORD_TYPE)})
+    lines = computed(lines, {"values": F.expr(_object_array("text"))})
+    lines = computed(lines, {"record": F.expr(_only_record("values")).cast(RECORD_TYPE)})
     head, tail = MSG_JSON_LINE.split("{line}")
     error = F.when(
         F.col("record").isNull(),
@@ -194,14 +205,14 @@ def _json_stages(prefix: str = "j_") -> Stages:
     """JSON documents: JSON Lines if every non-blank line is an object starting with ``{``,
     otherwise one JSON value (object or array); anything else fails the file."""
     p = prefix
-    whole = _object_array(f"{p}text")
     return [
         {f"{p}text": _strip("content")},
         {f"{p}lines": f"filter(split({p}text, '{_escaped(LINE_BREAK)}'), l -> {_strip('l')} != '')"},
-        {
-            f"{p}as_lines": f"forall({p}lines, l -> startswith(l, '{{') AND ({_single_object_record('l')}) IS NOT NULL)",
-            f"{p}whole": f"CASE WHEN size({whole}) = 1 THEN element_at({whole}, 1) END",
-        },
+        {f"{p}parsed": f"transform({p}lines, l -> CASE WHEN startswith(l, '{{') THEN {_object_array('l')} END)"},
+        {f"{p}line_records": f"transform({p}parsed, v -> {_only_record('v')})"},
+        {f"{p}as_lines": f"forall({p}line_records, r -> r IS NOT NULL)"},
+        {f"{p}values": f"CASE WHEN NOT {p}as_lines THEN {_object_array(f'{p}text')} END"},
+        {f"{p}whole": f"CASE WHEN size({p}values) = 1 THEN element_at({p}values, 1) END"},
         {
             f"{p}object": f"try_variant_get({p}whole, '$', 'map<string,variant>') IS NOT NULL",
             f"{p}array": f"try_variant_get({p}whole, '$', 'array<variant>')",
@@ -209,7 +220,7 @@ def _json_stages(prefix: str = "j_") -> Stages:
         {
             f"{p}records": (
                 f"CASE WHEN {p}text = '' THEN array() "
-                f"WHEN {p}as_lines THEN transform({p}lines, l -> {_as_record('try_parse_json(l)')}) "
+                f"WHEN {p}as_lines THEN {p}line_records "
                 f"WHEN {p}object THEN array({_as_record(f'{p}whole')}) "
                 f"WHEN {p}array IS NOT NULL THEN transform({p}array, v -> {_as_record('v')}) END"
             ),
@@ -231,20 +242,26 @@ def _error_result_dynamic(message_sql: str) -> str:
     return f"array(named_struct('position', 0L, 'record', CAST(NULL AS {RECORD_TYPE}), 'error', {message_sql}))"
 
 
-# One CSV field after its separator: a double-quoted field with doubled quotes inside, or
-# unquoted text. Lines get a leading comma so that every field, the first included,
-# consumes its separator and no match is empty. Possessive, so that long cells need no stack.
-CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV cell: a double-quoted field with doubled quotes inside (and what follows it), or text that
+# does not start with a quote; quotes further inside such text are plain characters. Possessive, so
+# that long cells need no stack.
+QUOTED = r'"(?:[^"]++|"")*+"'
+CSV_CELL = rf'(?:{QUOTED}[^,\r\n]*+|(?!")[^,\r\n]*+)'
 # One CSV record: line breaks inside quotes belong to it.
-CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+CSV_RECORD = rf"{CSV_CELL}(?:,{CSV_CELL})*+"
+# The cells of one record; it gets a leading comma so that no match is empty.
+CSV_FIELD = rf',({QUOTED}[^,]*+|[^,]*+)'
+# Any cell with its separator; the group holds one whose quote is never closed.
+OPEN_CELL = rf'(?:^|[,\r\n])(?:{CSV_CELL}|("(?:[^"]++|"")*+)$)'
 
 
 def _csv_cells(line_sql: str) -> str:
     """SQL: the unquoted cells of one CSV line."""
+    parts = _escaped(r'(?s)^"((?:[^"]++|"")*+)"(.*)$')
     return (
         f"transform(regexp_extract_all(concat(',', {line_sql}), '{_escaped(CSV_FIELD)}', 1), "
-        "c -> CASE WHEN startswith(c, '\"') AND endswith(c, '\"') AND length(c) >= 2 "
-        "THEN replace(substring(c, 2, length(c) - 2), '\"\"', '\"') ELSE c END)"
+        f"c -> CASE WHEN startswith(c, '\"') THEN concat(replace(regexp_extract(c, '{parts}', 1), '\"\"', '\"'), "
+        f"regexp_extract(c, '{parts}', 2)) ELSE c END)"
     )
 
 
@@ -294,7 +311,7 @@ def _csv_stages(prefix: str = "c_") -> Stages:
         {f"{p}values": f"transform({p}rows, cells -> {json_cells})"},
         {
             "results": (
-                f"CASE WHEN length(replace(content, '\"', '')) % 2 != length(content) % 2 "
+                f"CASE WHEN exists(regexp_extract_all(content, '{_escaped(OPEN_CELL)}', 1), c -> c != '') "
                 f"THEN {_error_result(MSG_CSV_OPEN_QUOTE)} WHEN size({p}lines) = 0 THEN array() "
                 f"WHEN size({p}missing) > 0 THEN {_error_result_dynamic(f'concat({_sql_str(MSG_CSV_MISSING_COLUMNS)}, array_join({p}missing, {_sql_str(chr(44) + chr(32))}))')} "
                 f"ELSE transform({p}values, (v, i) -> named_struct('position', CAST(i + 1 AS BIGINT), "

@@ -165,3 +165,28 @@ def test_long_cells_and_open_quotes_never_stop_other_files(spark):
     assert rows["long.csv"].record["notes"] == json.dumps(long)
     assert (rows["open.csv"].position, rows["open.csv"].error) == (0, config.MSG_CSV_OPEN_QUOTE)
     assert rows["b.jsonl"].record["floor"] == "8"
+
+
+def test_quotes_inside_csv_cells_are_plain_text(spark):
+    lines = ['TV 50" smart', "mid", 'TV 60" smart', '"quoted, ""so"""', '"with" rest', ' "late"', '"', 'a""b']
+    content = HEADER + "".join(f"{i},2,3,4,5,6,x,y,{cell}\r\n" for i, cell in enumerate(lines) if cell != '"')
+    rows = R.read_requests_csv(files_frame(spark, [("r.csv", content)])).orderBy("position").collect()
+    assert [json.loads(r.record["notes"]) for r in rows] == [
+        'TV 50" smart', "mid", 'TV 60" smart', 'quoted, "so"', "with rest", ' "late"', 'a""b']
+    files = [("one.csv", HEADER + "1,2,3,4,5,6,x,y,\""), ("two.csv", HEADER + '1,2,3,4,5,6,x,"y,z\n1,2,3,4,5,6,x,y,z\n')]
+    rows = R.read_requests_csv(files_frame(spark, files)).collect()
+    assert [(r.position, r.error) for r in rows] == [(0, config.MSG_CSV_OPEN_QUOTE)] * 2
+
+
+@pytest.mark.parametrize("name,text", [("a.jsonl", "{}"), ("a.json", "{}"), ("b.json", "[{}]"), ("c.md", "```json\n{}\n```")])
+def test_json_numbers_stay_as_written(spark, name, text):
+    line = '{"a": 154000.00, "b 1.50": 1.5e5, "c":0.10, "d": [-1.0, {"e": 2E+3}], "f": "7.00 \\\\\\" 8.0", "g": -0, "h": true}'
+    record = R.read_requests(files_frame(spark, [(name, text.replace("{}", line))])).first().record
+    assert record == {
+        "a": "154000.00", "b 1.50": "1.5e5", "c": "0.10", "d": '[-1.0,{"e":2E+3}]', "f": '"7.00 \\\\\\" 8.0"', "g": "-0", "h": "true"}
+
+
+@pytest.mark.parametrize("number", ["01", "1.2.3", "--5", "1e", "+1", ".5"])
+def test_texts_that_are_no_json_numbers_fail(spark, number):
+    row = R.read_requests_jsonl(files_frame(spark, [("a.jsonl", f'{{"a": {number}}}')])).first()
+    assert row.record is None and row.error
