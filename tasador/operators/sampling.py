@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.config import CLASS_LABELS, N_FOLDS, SEED, TEST_FRACTION
-from tasador.session import checkpoint_small
+from tasador.session import checkpoint_table
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKET_DIGITS = 5
@@ -52,7 +52,7 @@ def rank_within_class(
     hashed = df.withColumn("_h", h).withColumn("_bucket", F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"))
     counts = hashed.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     running = Window.partitionBy(label_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = checkpoint_small(
+    offsets = checkpoint_table(
         counts.select(label_col, "_bucket", F.coalesce(F.sum("_bn").over(running), F.lit(0)).alias("_boff"))
     )
     side = F.broadcast(offsets) if 3 * 16 ** digits <= OFFSETS_BROADCAST_LIMIT else offsets

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tasador.config import MAX_BINS, N_FOLDS, SEED
 from tasador.plans.training import CONCURRENT_FITS, VECTOR, fit_partitions
-from tasador.session import checkpoint_table
+from tasador.session import checkpoint_partitions
 
 #: What the models see of a listing.
 APPRAISAL_FEATURES = (
@@ -52,7 +52,7 @@ def appraise_listings(rows: DataFrame) -> DataFrame:
     keep = ["row_id", "listing_id", "price_per_m2", "fold"]
     vectors = VectorAssembler(inputCols=list(APPRAISAL_FEATURES), outputCol=VECTOR).transform(appraisal_folds(rows))
     size = rows.count()
-    table = checkpoint_table(
+    table = checkpoint_partitions(
         vectors.select(*keep, VECTOR).repartition(fit_partitions(size), "row_id").sortWithinPartitions("row_id")
     )
     folds = {r["fold"]: r["highest"] for r in table.groupBy("fold").agg(F.max("price_per_m2").alias("highest")).collect()}

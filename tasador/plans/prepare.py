@@ -25,7 +25,7 @@ from tasador.operators.features import (
     fit_vocabulary,
 )
 from tasador.operators.sampling import with_row_id
-from tasador.session import checkpoint_small, checkpoint_table
+from tasador.session import checkpoint_table
 from tasador.sources.listings import canonical_listings
 
 #: What identifies a row of the canonical export, which has no row id.
@@ -72,7 +72,7 @@ def prepare_from_clean(
     if materialize:
         cleaned = checkpoint_table(cleaned)
     with_ratios = add_ratios(cleaned)
-    vocabulary = checkpoint_small(fit_vocabulary(with_ratios))
+    vocabulary = checkpoint_table(fit_vocabulary(with_ratios))
     thresholds = band_thresholds(with_ratios)
     labelled = assign_price_band(with_ratios, thresholds)
     encoded = encode_categories(labelled, vocabulary)

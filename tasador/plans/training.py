@@ -53,14 +53,16 @@ from tasador.operators.sampling import (
     within_quota,
 )
 from tasador.plans.prepare import PreparedListings
-from tasador.session import checkpoint_table
+from tasador.session import checkpoint_partitions, checkpoint_table
 
-ROWS_PER_FIT_PARTITION = 100_000
+ROWS_PER_FIT_PARTITION = 1_000_000
 MIN_FIT_PARTITIONS = 8
 # Independent fits submitted together from driver threads (Spark schedules their jobs
 # side by side); the results do not depend on this number.
 CONCURRENT_FITS = 6
-NODE_ID_CACHE_ROWS = 1_000_000
+# Bound on the rows a forest is fitted on, chosen by a hash of their ids; more rows hardly change
+# trees of this depth, and each concurrent fit keeps its own copy of them. All rows are evaluated.
+MAX_FIT_ROWS = 1_000_000
 
 VECTOR = "features_vector"
 LABEL_INDEX = "label_index"
@@ -68,12 +70,8 @@ LABEL_INDEX = "label_index"
 
 # ----------------------------------------------------------------------------- forest
 
-def forest_estimator(n_trees: int, seed: int = SEED, n_rows: int = 0) -> RandomForestClassifier:
-    """The price-band forest: depth 15, 5 rows per leaf, 3 features per split, bootstrap.
-
-    Node ids are cached (and checkpointed every 10 levels) only for large inputs, where
-    re-routing every row through deep trees at each level costs more than the cache.
-    """
+def forest_estimator(n_trees: int, seed: int = SEED) -> RandomForestClassifier:
+    """The price-band forest: depth 15, 5 rows per leaf, 3 features per split, bootstrap."""
     return RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL_INDEX,
@@ -85,7 +83,6 @@ def forest_estimator(n_trees: int, seed: int = SEED, n_rows: int = 0) -> RandomF
         subsamplingRate=1.0,
         maxBins=MAX_BINS,
         seed=seed,
-        cacheNodeIds=n_rows > NODE_ID_CACHE_ROWS,
         maxMemoryInMB=512,
     )
 
@@ -113,11 +110,9 @@ def fit_forest(train: DataFrame, scaler: ScalerStats, n_trees: int, n_rows: int)
     by row id and sorted within partitions; a filter keeps that layout, so each fit sees
     the same partitions in the same order on every run and needs no shuffle of its own.
     """
-    data = _label_column(assemble(train, scaler)).select("row_id", VECTOR, LABEL_INDEX).persist()
-    try:
-        return forest_estimator(n_trees, n_rows=n_rows).fit(data)
-    finally:
-        data.unpersist()
+    if n_rows > MAX_FIT_ROWS:
+        train = train.where(F.pmod(F.xxhash64("row_id"), F.lit(n_rows)) < MAX_FIT_ROWS)
+    return forest_estimator(n_trees).fit(_label_column(assemble(train, scaler)).select(VECTOR, LABEL_INDEX))
 
 
 def predict(model: RandomForestClassificationModel, df: DataFrame, scaler: ScalerStats) -> DataFrame:
@@ -253,7 +248,7 @@ def split_state(prepared: PreparedListings) -> SplitState:
     classes = flagged.withColumn("_class", F.when(~F.col("is_test"), F.col("label")).otherwise(F.lit("")))
     ranked = rank_within_class(classes, "inner-split", label_col="_class", total_rows=n_rows)
     flagged = ranked.withColumn("inner_is_test", F.when(~F.col("is_test"), inner)).drop("_class", "class_rank")
-    table = checkpoint_table(
+    table = checkpoint_partitions(
         flagged.repartition(fit_partitions(n_rows), "row_id").sortWithinPartitions("row_id")
     )
     counts = table.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).first()

@@ -35,20 +35,28 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tasador/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint_small(df: DataFrame) -> DataFrame:
-    """Materialize a small intermediate table in the shared folder and cut its lineage.
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Write a reused table once to the shared folder and read it from there.
 
-    Used for per-group state of iterative jobs so that each round does not recompute all
-    earlier rounds, and a lost executor does not lose it.
+    It cuts the lineage: a lost executor does not lose it, and later jobs read only the columns
+    they need. ``DataFrame.checkpoint`` would compute the table twice.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
-    """Materialize a reused table (such as the feature table) reliably in the shared folder."""
+def checkpoint_partitions(df: DataFrame) -> DataFrame:
+    """Keep a table in the shared folder with its partitions and the order of their rows.
+
+    Forests depend on that order. The rows are cached meanwhile, so that they are computed once.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def session_key(spark: SparkSession) -> tuple:
