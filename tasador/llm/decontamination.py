@@ -93,37 +93,48 @@ def find_phrases(postings: DataFrame, placed: DataFrame, slop: int = 0) -> DataF
     return confirm(starts, there, terms, 3, 2**30, slop)
 
 
-def find_contamination(documents: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """Adds n_words, n_hit, items and contaminated to every document (doc_id, text and more).
+def find_contamination(documents: DataFrame, items: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
+    """Adds n_words, n_hit, items, near_items and contaminated to every document (doc_id, text and more).
 
     A word is hit if it lies in an occurrence of ``size`` consecutive words of an item, or
-    of a whole shorter item. ``items`` lists the item ids found, sorted as strings. Null texts and
-    items have no words. Repeated rows get equal results; columns of the four names are replaced.
+    of a whole shorter item. ``items`` lists the item ids found, sorted as strings. ``near_items``
+    lists further items, of which the document has such words only up to ``slop`` places off, as
+    after an inserted word; they don't count as hits. Null texts and items have no words. Repeated
+    rows get equal results; columns of the five names are replaced.
     """
     key = F.xxhash64("doc_id", "text")
     phrases = stored(phrases_of(items, size), "phrases")
     keyed = documents.select(key.alias("doc"), "text").where("text is not null")
     placed = phrase_words(phrases.select("phrase", "words").distinct())
     postings = build_index(keyed, placed)
-    found = stored(
-        find_phrases(postings, placed)
-        .select("phrase", "doc", "start", (F.col("start") + F.col("length")).alias("end")).distinct(),
+    every = stored(
+        find_phrases(postings, placed, slop)
+        .select("phrase", "doc", "start", (F.col("start") + F.col("length")).alias("end"), "exact").distinct(),
         "occurrences",
     )
+    found = every.where("exact")
     before = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
     spans = found.select("doc", "start", "end").distinct()
     hits = spans.withColumn("hit", covered).groupBy("doc").agg(F.sum("hit").alias("n_hit"))
-    named = found.select("doc", "phrase").distinct().join(phrases.select("phrase", "item_id"), "phrase")
-    named = named.groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+
+    def named(occurrences: DataFrame, name: str) -> DataFrame:
+        rows = occurrences.select("doc", "phrase").distinct().join(phrases.select("phrase", "item_id"), "phrase")
+        return rows.groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias(name))
+
     lengths = postings.where(F.col("term") == END_TERM).groupBy("doc").agg(F.first("pos").alias("n_words"))
-    result = lengths.join(hits.join(named, "doc"), "doc", "left").withColumnRenamed("doc", "__doc")
-    kept = documents.drop("n_words", "n_hit", "items", "contaminated").withColumn("__doc", key)
+    result = lengths.join(hits.join(named(found, "items"), "doc"), "doc", "left")
+    near = named(every.where("not exact"), "near_items") if slop else None
+    result = result.join(near, "doc", "left") if slop else result.withColumn("near_items", F.lit(None))
+    result = result.withColumnRenamed("doc", "__doc")
+    kept = documents.drop("n_words", "n_hit", "items", "near_items", "contaminated").withColumn("__doc", key)
+    none = F.array().cast("array<string>")
     return kept.join(result, "__doc", "left").drop("__doc").withColumns(
         {
             "n_words": F.coalesce("n_words", F.lit(0)).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
-            "items": F.coalesce("items", F.array().cast("array<string>")),
+            "items": F.coalesce("items", none),
+            "near_items": F.coalesce(F.array_except(F.col("near_items").cast("array<string>"), F.coalesce("items", none)), none),
             "contaminated": F.coalesce("n_hit", F.lit(0)) > 0,
         }
     )

@@ -98,12 +98,15 @@ def document_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many of its words repeat benchmark passages of ten words, and which."""
+    """Per document: how many of its words repeat benchmark passages of ten words, and of which items.
+
+    Items are near if the document has ten of their words in order with a word more or less between.
+    """
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = find_contamination(documents(spark, folder).select("doc_id", "text"), items, size=10)
+    found = find_contamination(documents(spark, folder).select("doc_id", "text"), items, size=10, slop=1)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", "near_items",
     )
 
 

@@ -55,6 +55,15 @@ def test_proximity_matches(spark):
     assert [r.doc for r in find_phrases(index, placed).collect()] == [1]
 
 
+def test_passages_with_a_word_more_or_less_are_near(spark):
+    passage = "the quick brown fox jumps over one lazy old dog"
+    docs = [(1, passage), (2, passage.replace("jumps", "jumps right")), (3, passage.replace("over ", "") + " x"), (4, "one lazy old dog jumps")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([("a", passage), ("b", "lazy old dog"), ("c", "one old")], "item_id string, text string")
+    found = {r.doc_id: (r["items"], r.near_items, r.n_hit) for r in find_contamination(table, items, 10, slop=1).collect()}
+    assert found == {1: (["a", "b"], ["c"], 10), 2: (["b"], ["a", "c"], 3), 3: (["b"], ["c"], 3), 4: (["b"], ["c"], 3)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
