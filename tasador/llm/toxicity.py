@@ -144,7 +144,7 @@ def evidence(texts: list[str | None], known: GramTable) -> np.ndarray:
 
 def packed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
         stream.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
@@ -167,14 +167,14 @@ def with_evidence(documents: DataFrame, known: DataFrame, text_column: str = "te
                 part = packed(rows.filter(pa.array(block == b)))
                 yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([part], pa.binary())], ["block", "rows"])
 
-    def ask(batches):
-        for batch in batches:
-            for b, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
-                for part in letter_blocks(unpacked(rows.as_py())[text_column].to_pylist()):
-                    gram = np.unique(grams(*part, GRAM_LENGTH))
-                    gram = np.concatenate([gram, np.unique(unseen_after(gram >> CODE_BITS))])
-                    gram = gram[held[bucket(joined_name(gram), FILTER_BITS)]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), b)), pa.array(gram)], ["block", "gram"])
+    def ask(parts: pa.Table) -> pa.Table:
+        asked = np.zeros(0, np.int64)
+        for rows in parts["rows"]:
+            for part in letter_blocks(unpacked(rows.as_py())[text_column].to_pylist()):
+                gram = np.unique(grams(*part, GRAM_LENGTH))
+                gram = np.concatenate([gram, np.unique(unseen_after(gram >> CODE_BITS))])
+                asked = np.union1d(asked, gram[held[bucket(joined_name(gram), FILTER_BITS)]])
+        return pa.table({"block": pa.array(np.full(len(asked), parts["block"][0].as_py()), pa.int64()), "gram": asked})
 
     def weigh(parts: pa.Table, values: pa.Table) -> pa.Table:
         table = GramTable(values["gram"].to_numpy(), values["value"].to_numpy())
@@ -183,7 +183,7 @@ def with_evidence(documents: DataFrame, known: DataFrame, text_column: str = "te
         return rows.append_column("__x", pa.array(x.tolist(), pa.list_(pa.float64())))
 
     dealt = documents.withColumn("__block", block).mapInArrow(pack, "block long, rows binary").repartition("block")
-    asked = dealt.mapInArrow(ask, "block long, gram long").distinct()
+    asked = dealt.groupBy("block").applyInArrow(ask, "block long, gram long")
     answers = asked.join(known, "gram").select("block", "gram", "value")
     schema = StructType([*documents.schema, StructField("__x", ArrayType(DoubleType()))])
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
