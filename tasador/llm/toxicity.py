@@ -168,12 +168,13 @@ def with_evidence(documents: DataFrame, known: DataFrame, text_column: str = "te
                 yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([part], pa.binary())], ["block", "rows"])
 
     def ask(parts: pa.Table) -> pa.Table:
-        asked = np.zeros(0, np.int64)
+        found = [np.zeros(0, np.int64)]
         for rows in parts["rows"]:
             for part in letter_blocks(unpacked(rows.as_py())[text_column].to_pylist()):
                 gram = np.unique(grams(*part, GRAM_LENGTH))
                 gram = np.concatenate([gram, np.unique(unseen_after(gram >> CODE_BITS))])
-                asked = np.union1d(asked, gram[held[bucket(joined_name(gram), FILTER_BITS)]])
+                found.append(gram[held[bucket(joined_name(gram), FILTER_BITS)]])
+        asked = np.unique(np.concatenate(found))
         return pa.table({"block": pa.array(np.full(len(asked), parts["block"][0].as_py()), pa.int64()), "gram": asked})
 
     def weigh(parts: pa.Table, values: pa.Table) -> pa.Table:
