@@ -166,6 +166,7 @@ def with_evidence(documents: DataFrame, known: DataFrame, text_column: str = "te
             for b in np.unique(block):
                 part = packed(rows.filter(pa.array(block == b)))
                 yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([part], pa.binary())], ["block", "rows"])
+            pa.default_memory_pool().release_unused()  # workers live on, and would keep it
 
     def ask(parts: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64)]
@@ -175,12 +176,14 @@ def with_evidence(documents: DataFrame, known: DataFrame, text_column: str = "te
                 gram = np.concatenate([gram, np.unique(unseen_after(gram >> CODE_BITS))])
                 found.append(gram[held[bucket(joined_name(gram), FILTER_BITS)]])
         asked = np.unique(np.concatenate(found))
+        pa.default_memory_pool().release_unused()
         return pa.table({"block": pa.array(np.full(len(asked), parts["block"][0].as_py()), pa.int64()), "gram": asked})
 
     def weigh(parts: pa.Table, values: pa.Table) -> pa.Table:
         table = GramTable(values["gram"].to_numpy(), values["value"].to_numpy())
         rows = pa.concat_tables([unpacked(part.as_py()) for part in parts["rows"]])
         x = evidence(rows[text_column].to_pylist(), table)
+        pa.default_memory_pool().release_unused()
         return rows.append_column("__x", pa.array(x.tolist(), pa.list_(pa.float64())))
 
     dealt = documents.withColumn("__block", block).mapInArrow(pack, "block long, rows binary").repartition("block")
