@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tasador.llm.components import release_shuffles, small_or_shuffled, stored
+from tasador.llm.components import BROADCAST_ROWS, release_shuffles, small_or_shuffled, stored
 from tasador.llm.words import positions, row_blocks, row_offsets
 
 #: Words are counted by hash in so many buckets; any count gives a valid order of the words.
@@ -27,9 +29,20 @@ COUNT_BITS = 20
 FILTER_BITS = 23
 #: Bytes of text whose words a task holds at once; a longer text stands alone.
 BYTES_AT_ONCE = 2_000_000
+#: Longer words, in bytes, are hashed one by one.
+LONG_WORD = 1_024
+#: Unicode white space: bytes that stand alone, and characters of two and three bytes.
+BLANKS = [chr(c) for c in (*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+WIDE_BLANKS = {n: [int.from_bytes(b.encode()) for b in BLANKS if len(b.encode()) == n] for n in (2, 3)}
+BLANK_BYTES = np.isin(np.arange(256), [ord(b) for b in BLANKS if b.isascii()])
+WIDE_BLANK_LEADS = np.isin(np.arange(256), [b.encode()[0] for b in BLANKS if not b.isascii()])
 #: A word with more lines than this is compared in several parts.
 PART_LINES = 50_000
 LINE = "id long, place long"
+#: Lines with more words than a signature has bits also have a sketch of so many bits.
+SKETCH_BITS = 512
+#: Two signatures that differ in more bits than this may belong to unrelated long lines.
+SURE_BITS = 14
 #: What tells sets of words apart: the sum of their hashes, their size and their parity.
 SET = ["whole", "size", "signature"]
 EPSILON = 1e-9
@@ -37,18 +50,55 @@ EPSILON = 1e-9
 
 def word_sets(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Row and number of each line; line and index of each word; hashes of the distinct words."""
-    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
-    counts = lines.value_lengths().to_numpy(zero_copy_only=False)
+    texts = pc.fill_null(texts, "")
+    counts = pc.count_substring(texts, "\n").to_numpy(zero_copy_only=False) + 1
     row = np.repeat(np.arange(len(texts)), counts)
     number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    words = pc.utf8_split_whitespace(pc.utf8_lower(lines.flatten()))
-    line = np.repeat(np.arange(len(row)), words.value_lengths().to_numpy(zero_copy_only=False))
-    table = words.flatten().dictionary_encode()
-    distinct = table.dictionary.to_pylist()
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in distinct), np.uint64, len(distinct))
-    index = table.indices.to_numpy()
-    filled = np.array([w != "" for w in distinct], bool)[index] if len(index) else np.zeros(0, bool)
-    return row, number, line[filled], index[filled], hashes
+    # All lines stand in one buffer, a line feed between them.
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], pc.utf8_lower(texts)), "\n")[0].as_buffer()
+    data = np.frombuffer(joined, np.uint8)
+    starts, ends = word_edges(data)
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    table = pa.array(hash_words(data, starts, ends)).dictionary_encode()
+    return row, number, line, table.indices.to_numpy(), table.dictionary.to_numpy()
+
+
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 text begin and end; Unicode white space stands between them."""
+    ink = np.ones(len(data) + 2, bool)
+    ink[0] = ink[-1] = False
+    ink[1:-1] = ~BLANK_BYTES[data]
+    lead = np.flatnonzero(WIDE_BLANK_LEADS[data])
+    lead = lead[lead + 1 < len(data)]
+    two = data[lead].astype(np.int32) << 8 | data[lead + 1]
+    three = two << 8 | data[np.minimum(lead + 2, len(data) - 1)]
+    for codes, found in ((WIDE_BLANKS[2], two), (WIDE_BLANKS[3], three)):
+        at = lead[np.isin(found, codes)]
+        for step in range(2 if found is two else 3):
+            ink[at + step + 1] = False
+    edges = np.flatnonzero(ink[1:] != ink[:-1])
+    return edges[::2], edges[1::2]
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, mixed from eight bytes at a time; equal words have equal hashes."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from any place on
+    lengths = ends - starts
+    hashes = lengths.astype(np.uint64)
+    short = np.flatnonzero(lengths <= LONG_WORD)
+    done = 0
+    while len(short):
+        left = np.minimum(lengths[short] - done, 8).astype(np.uint64)
+        part = eight[starts[short] + done] & (np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * left))
+        mixed = (hashes[short] ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        hashes[short] = mixed ^ mixed >> np.uint64(32)
+        done += 8
+        short = short[lengths[short] > done]
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        hashes[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]])
+    return hashes
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +166,18 @@ def parity(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, first) if len(first) else np.zeros(0, np.uint64)
 
 
+def sketches(words: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """The same parity in SKETCH_BITS bits for lines of over 64 words; an empty list for others."""
+    long = np.flatnonzero(sizes > 64)
+    owner = np.repeat(np.arange(len(long)), sizes[long])
+    place = (words[positions(first[long], sizes[long])] >> np.uint64(20)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(owner * SKETCH_BITS + place, minlength=len(long) * SKETCH_BITS).astype(np.uint8) & 1
+    offsets = np.concatenate([[0], np.cumsum((sizes > 64) * (SKETCH_BITS // 64))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def line_sets(documents: DataFrame, counts: np.ndarray, alike: float) -> DataFrame:
-    """Rows whole, size, signature, id, place, prefix: every line with words, and its rarest words."""
+    """Rows whole, size, signature, id, place, prefix, sketch: every line with words, and its rarest words."""
 
     def describe(batches):
         for batch in small_batches(batches):
@@ -134,9 +194,10 @@ def line_sets(documents: DataFrame, counts: np.ndarray, alike: float) -> DataFra
             rarest = pa.ListArray.from_arrays(offsets, pa.array(words[positions(first, prefix)].view(np.int64)))
             places = marks[row].astype(np.int64) << 32 | number
             columns = [whole.view(np.int64), sizes, parity(words, first).view(np.int64), ids[row], places]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), rarest], [*SET, "id", "place", "prefix"])
+            lists = [rarest, sketches(words, sizes, first)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], [*SET, "id", "place", "prefix", "sketch"])
 
-    return documents.mapInArrow(describe, f"whole long, size long, signature long, {LINE}, prefix array<long>")
+    return documents.mapInArrow(describe, f"whole long, size long, signature long, {LINE}, prefix array<long>, sketch array<long>")
 
 
 def split_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +205,7 @@ def split_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Minima are aggregated before any shuffle, so a line with very many copies is no hot spot.
     """
-    groups = lines.groupBy(SET).agg(F.min(F.struct("id", "place", "prefix")).alias("first"), F.count("*").alias("copies"))
+    groups = lines.groupBy(SET).agg(F.min(F.struct("id", "place", "prefix", "sketch")).alias("first"), F.count("*").alias("copies"))
     firsts = stored(groups.select(*SET, "first.*", "copies"), "first-lines")
     repeated = firsts.where("copies > 1").select(*SET, F.col("id").alias("first_id"), F.col("place").alias("first_place"))
     met = lines.select(*SET, "id", "place").join(small_or_shuffled(repeated), SET)
@@ -210,7 +271,7 @@ def earlier_lines(columns: list[np.ndarray], alike: float, all_pairs: bool) -> I
         close &= apart <= a + b - 2 * shared
         own = (id_[later] == id_[earlier]) & (place[later] == place[earlier])  # a repeated row
         met = close & ~own
-        sure = met & (2 * apart <= a + b - 2 * shared)
+        sure = met & (2 * apart <= a + b - 2 * shared) & (apart <= SURE_BITS)
         yield later[met], earlier[met], sure[met]
         step += 1
         left = later if all_pairs else later[~sure]
@@ -243,6 +304,18 @@ def candidate_pairs(placed: DataFrame, alike: float, all_pairs: bool) -> DataFra
     return ordered.mapInArrow(compare, f"{LINE}, other_id long, other_place long, sure boolean").distinct()
 
 
+def compare_sketches(pairs: DataFrame, firsts: DataFrame, alike: float) -> DataFrame:
+    """The pairs with ``plausible``: false if the sketches of two long lines rule them out."""
+    long = firsts.where("size > 64").select("id", "place", "size", "sketch")
+    other = long.select(*(F.col(name).alias(f"other_{name}") for name in long.columns))
+    both = pairs.join(long, ["id", "place"], "left").join(other, ["other_id", "other_place"], "left")
+    bits = F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    words = F.col("size") + F.col("other_size")
+    most = words - 2 * F.ceil(alike / (1 + alike) * words - EPSILON)
+    return both.select(*pairs.columns, F.coalesce(apart <= most, F.lit(True)).alias("plausible"))
+
+
 def name_filter(values: DataFrame) -> np.ndarray:
     """A fixed-size filter that holds the rows of one or two long columns, and few others."""
 
@@ -261,8 +334,9 @@ def joined_name(first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
         return first * np.int64(0x5851F42D4C957F2D) + second
 
 
-def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> tuple[DataFrame, DataFrame]:
-    """The stored later lines with sure and matched (the two sets are alike enough); all word sets."""
+def verify(documents: DataFrame, compared: DataFrame, alike: float) -> DataFrame:
+    """The stored later lines with sure and matched (the two sets are alike enough)."""
+    pairs = compared.where("plausible")
     lines = pairs.select("id", "place").union(pairs.select("other_id", "other_place")).distinct()
     held = name_filter(lines)
 
@@ -284,7 +358,8 @@ def verify(documents: DataFrame, pairs: DataFrame, alike: float) -> tuple[DataFr
     shared = F.size(F.array_intersect("words", "others"))
     union = F.size(F.array_union("words", "others"))
     judged = both.select("id", "place", "sure", (shared >= alike * union - EPSILON).alias("matched"))
-    return stored(judged, "line-matches"), sets
+    ruled_out = compared.where("not plausible").select("id", "place", "sure", F.lit(False).alias("matched"))
+    return stored(judged.union(ruled_out), "line-matches")
 
 
 def later_matches(documents: DataFrame, alike: float) -> DataFrame:
@@ -294,21 +369,33 @@ def later_matches(documents: DataFrame, alike: float) -> DataFrame:
     release_shuffles(documents.sparkSession)
     pairs = stored(candidate_pairs(place_lines(firsts, counts), alike, False), "line-pairs")
     release_shuffles(documents.sparkSession)
-    judged, sets = verify(documents, pairs, alike)
+    judged = verify(documents, stored(compare_sketches(pairs, firsts, alike), "compared-lines"), alike)
     release_shuffles(documents.sparkSession)
     matched = judged.where("matched").select("id", "place").distinct()
     # A line that stopped at a partner which failed after all is compared with every line.
     failed = judged.where("sure and not matched").join(matched, ["id", "place"], "left_anti").select("id", "place").distinct()
     if failed.isEmpty():
         return copies.union(matched)
-    asking, words = name_filter(failed), sets.join(failed, ["id", "place"], "left_semi")
-    wanted = name_filter(words.select(F.explode("words").alias("word")))
+    asking, words = name_filter(failed), firsts.join(failed, ["id", "place"], "left_semi")
+    wanted = name_filter(words.select(F.explode("prefix").alias("word")))
     again = candidate_pairs(place_lines(firsts, counts, asking, wanted), alike, True)
     again = stored(again.join(failed, ["id", "place"], "left_semi"), "line-pairs")
-    late = verify(documents, again, alike)[0].where("matched").select("id", "place").distinct()
+    again = stored(compare_sketches(again, firsts, alike), "compared-lines")
+    late = verify(documents, again, alike).where("matched").select("id", "place").distinct()
     return copies.union(matched).union(late)
 
 
+@F.pandas_udf(StringType())
+def remaining_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """The texts without the lines whose numbers are listed, in time linear in the lines."""
+
+    def rest(text: str, numbers: np.ndarray) -> str:
+        left_out = set(numbers.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in left_out)
+
+    return pd.Series([t if t is None or n is None else rest(t, n) for t, n in zip(texts, gone)], dtype=object)
+
+
 def remove_repeated_lines(
     documents: DataFrame, alike: float = 0.8, text_column: str = "text", id_column: str = "doc_id"
 ) -> DataFrame:
@@ -323,13 +410,16 @@ def remove_repeated_lines(
     id_ = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
     mark = F.shiftright(F.xxhash64(text_column), 33).cast("int")
     keyed = documents.select(id_.alias("id"), mark.alias("mark"), F.col(text_column).alias("text")).where("text is not null")
-    gone = later_matches(keyed, alike).groupBy(F.col("id").alias("__id"), F.shiftright("place", 32).cast("int").alias("__mark"))
+    lines = stored(later_matches(keyed, alike), "repeated-lines")
+    gone = lines.groupBy(F.col("id").alias("__id"), F.shiftright("place", 32).cast("int").alias("__mark"))
     gone = gone.agg(F.collect_set(F.col("place").bitwiseAND(F.lit(2**32 - 1)).cast("int")).alias("__gone"))
+    # Few lines make a small table, so that the texts need no shuffle.
+    gone = F.broadcast(gone) if lines.count() <= BROADCAST_ROWS else gone
     rows = documents.withColumns({"__id": id_, "__mark": mark}).join(gone, ["__id", "__mark"], "left")
-    lines = F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("__gone", i))
+    kept = remaining_lines(F.col(text_column), F.col("__gone"))
     return rows.withColumns(
         {
-            text_column: F.when(F.col("__gone").isNull(), F.col(text_column)).otherwise(F.array_join(lines, "\n")),
+            text_column: F.when(F.col("__gone").isNull(), F.col(text_column)).otherwise(kept),
             "removed_lines": F.coalesce(F.size("__gone"), F.lit(0)),
         }
     ).drop("__id", "__mark", "__gone")

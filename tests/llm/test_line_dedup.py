@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tasador.llm.line_dedup import count_prefixes, count_words, line_sets, place_lines, remove_repeated_lines, small_batches, split_copies
+from tasador.llm.line_dedup import count_prefixes, count_words, line_sets, place_lines, remove_repeated_lines, small_batches, split_copies, word_sets
 
 
 def expected(docs):
@@ -45,6 +45,29 @@ def test_equals_all_pairs(spark, monkeypatch, part_lines):
         assert row.text == (None if texts[row.doc_id] is None else known[row.doc_id, texts[row.doc_id]]), row.doc_id
 
 
+def test_long_lines_equal_all_pairs(spark):
+    chance, docs = random.Random(3), []
+    for family in range(6):
+        words = [f"f{family}w{i}" for i in range(chance.randint(60, 220))]
+        for share in (0.99, 0.95, 0.91, 0.88, 0.85, 0.7):  # some just above the limit, some just below
+            docs.append((len(docs), " ".join(w if chance.random() < share else f"x{chance.random()}" for w in words)))
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(i, t) for (i, _), t in expected(docs).items()}
+
+
+def test_words_are_those_between_white_space():
+    chance = random.Random(5)
+    signs = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000", "\u200b", "\u00c9", "\u65e5", "B", "c", "x" * 9, "y" * 1500]
+    for _ in range(200):
+        texts = [None if chance.random() < 0.1 else "".join(chance.choices(signs, k=chance.randint(0, 30))) for _ in range(chance.randint(0, 5))]
+        row, number, line, index, hashes = word_sets(pa.array(texts, pa.string()))
+        lines = [(i, j, part) for i, text in enumerate(texts) for j, part in enumerate((text or "").split("\n"))]
+        words = [(n, word) for n, (_, _, part) in enumerate(lines) for word in part.lower().split()]
+        assert list(zip(row.tolist(), number.tolist())) == [(i, j) for i, j, _ in lines]
+        assert line.tolist() == [n for n, _ in words]
+        assert len({(w, i) for (_, w), i in zip(words, index.tolist())}) == len({w for _, w in words}) == len(hashes)
+
+
 def test_texts_that_share_an_id(spark):
     rows = [(1, "a b c\nonly here"), (1, "other text\na b c"), (2, "A B C")]
     found = sorted(r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
