@@ -796,19 +796,56 @@ def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(listing_rows(spark, data_dir))
 
 
-def train_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on a training run over the second export's feature table, written and read back first.
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price level with the mix of sizes, neighborhoods and types taken out, and without that."""
+    from tasador.operators.price_index import price_index as index
 
-    Also saves the model bundle with the run's full record.
-    """
-    from tasador.operators.evaluation import classification_report as report, confusion_lists, confusion_matrix as cm
+    cleaned = P.clean_listings(listing_rows(spark, data_dir), key_columns=("row_id", "scraped_at")).rows
+    month = utc_month(F.col("scraped_at"), spark.conf.get("spark.sql.session.timeZone"))
+    return index(cleaned.withColumn("month", month))
+
+
+def recover_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures whose missing details are taken from other captures of the same listing, in both exports."""
+    from tasador.operators.recovery import recover_missing_values as recovered
+
+    captures = listing_rows(spark, data_dir).withColumnRenamed("scraped_at", "captured_at")
+    feed = listing_feed(spark, data_dir).withColumnRenamed("exported_at", "captured_at")
+    keys = ("listing_id", "captured_at")
+    return recovered(L.canonical_listings(captures, ("row_id", *keys)), L.canonical_listings(feed, keys))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved model of each export classes every valid request."""
+    from tasador.plans.bundle import load_bundle, save_bundle
+    from tasador.plans.comparison import compare_models as compared
+    from tasador.plans.scoring import validate_requests as validated
+
+    current = save_bundle(spark, _run(spark, data_dir), work_path_for(spark, "bundle"))
+    candidate = _feed_training(spark, data_dir)[1]
+    requests = validated(read_requests(spark, data_dir))
+    return compared(requests, load_bundle(spark, current), load_bundle(spark, candidate))
+
+
+def _feed_training(spark: SparkSession, data_dir: str):
+    """A training run over the second export's saved feature table, and the path of its model bundle."""
     from tasador.plans.bundle import save_bundle
     from tasador.plans.training import run_training
 
     path = work_path_for(spark, "feed-training")
     P.write_feature_table(spark, P.prepare_listing_feed(listing_feed(spark, data_dir)), path, P.FEED_KEYS)
     run = run_training(P.read_prepared(spark, path))
-    save_bundle(spark, run, f"{path}/bundle")
+    return run, save_bundle(spark, run, f"{path}/bundle")
+
+
+def train_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on a training run over the second export's feature table, written and read back first.
+
+    Also saves the model bundle with the run's full record.
+    """
+    from tasador.operators.evaluation import classification_report as report, confusion_lists, confusion_matrix as cm
+
+    run, _ = _feed_training(spark, data_dir)
     matrix = cm(run.test_predictions)
     cells = confusion_lists(matrix)
     row = (
