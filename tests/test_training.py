@@ -12,6 +12,7 @@ from tasador.operators.evaluation import accuracy, classification_report, confus
 from tasador.plans.bundle import BundleNotFoundError, load_bundle, save_bundle, scoring_model
 from tasador.plans.prepare import prepare_listings
 from tasador.plans.scoring import featurize_requests, predict_requests, score_requests, validate_requests
+from tasador.plans import training
 from tasador.plans.training import run_training
 from tasador.sources.listings import read_table
 from tasador.sources.requests import read_requests
@@ -43,6 +44,19 @@ def test_search_and_forest_outputs(run):
     assert len(run.cv) == 5 and all(0 <= a <= 1 for _, _, a in run.cv)
 
 
+def test_large_fits_remember_nodes_and_grow_the_same_trees(run, monkeypatch):
+    split = run.split
+    train = split.split_features.where(~F.col("is_test"))
+    estimators = []
+    make = training.forest_estimator
+    monkeypatch.setattr(training, "forest_estimator", lambda *a, **k: estimators.append(make(*a, **k)) or estimators[-1])
+    small = training.fit_forest(train, split.scaler, 5, split.train_rows)
+    monkeypatch.setattr(training, "REMEMBER_NODES_ROWS", split.train_rows)
+    large = training.fit_forest(train, split.scaler, 5, split.train_rows)
+    assert [e.getCacheNodeIds() for e in estimators] == [False, True]
+    assert [t.toDebugString.split("\n", 1)[1] for t in small.trees] == [t.toDebugString.split("\n", 1)[1] for t in large.trees]
+
+
 def test_confusion_cells_sum_to_quotas(run):
     cells = confusion_matrix(run.test_predictions).collect()
     assert len(cells) == 9
