@@ -3,7 +3,8 @@
 Requests and listings meet where neighborhood and property type are the same, whatever their
 spelling. A popular neighborhood has very many of both, so they are not paired there: per covered
 surface and room count only a few listings can ever be among the nearest, these are grouped by
-surface, and a request looks up the few surfaces next to its own.
+surface, and each surface asked for looks up the few surfaces next to it. Requests with the same place,
+surface and rooms share one list.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.spelling import same_spelling
+from tasador.session import checkpoint_table
 
 PLACE = ["_hood", "_kind"]
 
@@ -24,8 +26,8 @@ def placed(df: DataFrame, neighborhood: Column, property_type: Column) -> DataFr
 
 def newest_captures(cleaned: DataFrame) -> DataFrame:
     """The latest cleaned capture of each listing; of several at once, the one with the highest row id."""
-    rest = [c for c in cleaned.columns if c not in ("listing_id", "scraped_at", "row_id")]
-    newest = F.max(F.struct("scraped_at", "row_id", *rest)).alias("newest")
+    details = ["price", "surface_covered", "rooms", "neighborhood", "property_type"]
+    newest = F.max(F.struct("scraped_at", "row_id", *details)).alias("newest")
     return cleaned.groupBy("listing_id").agg(newest).select("listing_id", "newest.*")
 
 
@@ -49,12 +51,14 @@ def comparable_listings(requests: DataFrame, cleaned: DataFrame, most: int = 5)
     matches nothing, and a request without a match gives no row.
     """
     listings = placed(newest_captures(cleaned), F.col("neighborhood"), F.col("property_type"))
-    levels = surface_levels(listings, most)
-    asked = placed(requests, F.col("neighborhood"), F.col("property_type")).select(
-        "source", "position", *PLACE, F.col("surface_covered").alias("_surface"), F.col("rooms").alias("_rooms")
-    )
+    # Both are read several times below, and are costly to compute.
+    levels = checkpoint_table(surface_levels(listings, most))
+    asked = checkpoint_table(placed(requests, F.col("neighborhood"), F.col("property_type")).select(
+        "source", "position", F.struct(*PLACE, F.col("surface_covered").alias("_surface"), F.col("rooms").alias("_rooms")).alias("_wish")
+    ))
+    wishes = asked.select("_wish").distinct().select("_wish", "_wish.*")
     # Each level holds a listing at least, so the nearest ones lie in ``most`` levels on either side.
-    surfaces = asked.select(*PLACE, "_surface").distinct()
+    surfaces = wishes.select(*PLACE, "_surface").distinct()
     marks = levels.select(*PLACE, F.col("surface_covered").alias("_surface"), "level", F.lit(False).alias("_asked"))
     marks = marks.unionByName(surfaces.withColumns({"level": F.lit(None).cast("int"), "_asked": F.lit(True)}))
     below = F.coalesce(F.max("level").over(Window.partitionBy(*PLACE).orderBy("_surface")), F.lit(0))
@@ -67,9 +71,8 @@ def comparable_listings(requests: DataFrame, cleaned: DataFrame, most: int = 5)
         F.abs(near.surface_covered - F.col("_surface")).alias("surface_apart"),
         F.abs(near.rooms - F.col("_rooms")).alias("rooms_apart"), near.row_id.alias("row_id"), near.alias("listing"),
     ))
-    nearest = asked.join(near, [*PLACE, "_surface"]).select(
-        "source", "position", F.posexplode(F.slice(F.array_sort(apart), 1, most)).alias("_place", "_found")
-    )
+    lists = wishes.join(near, [*PLACE, "_surface"]).select("_wish", F.slice(F.array_sort(apart), 1, most).alias("_list"))
+    nearest = asked.join(lists, "_wish").select("source", "position", F.posexplode("_list").alias("_place", "_found"))
     listing = F.col("_found.listing")
     return nearest.select(
         "source", "position", (F.col("_place") + 1).alias("rank"), listing.row_id.alias("row_id"),

@@ -55,3 +55,17 @@ def test_few_or_no_listings(spark):
     requests = [("a", 1, "palermo", "house", 10.0, 9.0), ("a", 1, "palermo", "house", 10.0, 9.0), ("b", 1, "Retiro", "house", 50.0, 1.0)]
     assert found(spark, requests, [listing]) == [("a", 1, 1, 7, "ZP-1", 100.0, 50.0, 2.0)] * 2
     assert found(spark, requests, []) == [] and found(spark, [], [listing]) == []
+
+
+def test_requests_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("a", i, "Palermo", "house", 50.0 + i % 3, 2.0) for i in range(9)]
+    requests = spark.createDataFrame(rows, REQUEST).mapInArrow(counted, REQUEST)
+    listings = spark.createDataFrame([(7, "ZP-1", 1, 100.0, 50.0, 1.0, "Palermo", "house")], LISTING)
+    assert comparable_listings(requests, listings).count() == 9 and read.value == 9
