@@ -9,6 +9,7 @@ one product of its presence matrix with that matrix.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,7 @@ class LanguageModel:
     weights: np.ndarray  # places x languages
 
 
-def presence(texts: list[str | None]):
+def presence(texts: Iterable[str | None]):
     """Yields presence matrices (rows x places) of consecutive rows, scaled to length one."""
     for codes, starts in letter_blocks(texts):
         ends = np.append(starts[1:], len(codes))
@@ -45,7 +46,8 @@ def presence(texts: list[str | None]):
             matrix = np.zeros((last - first, PLACES), np.float32)
             for place in places:
                 matrix.reshape(-1)[row + place[a:b]] = 1
-            yield matrix / np.sqrt(matrix.sum(axis=1, keepdims=True))
+            matrix /= np.sqrt(matrix.sum(axis=1, keepdims=True))
+            yield matrix
 
 
 def scaled_presence(bits: np.ndarray) -> np.ndarray:
@@ -77,8 +79,9 @@ def fit_languages(
 
     @F.arrow_udf("binary")
     def present(texts: pa.Array) -> pa.Array:
-        rows = (np.packbits(row > 0).tobytes() for m in presence(texts.to_pylist()) for row in m)
-        return pa.array(list(rows), pa.binary())
+        rows = [np.packbits(row > 0).tobytes() for m in presence(text.as_py() for text in texts) for row in m]
+        pa.default_memory_pool().release_unused()  # workers live on, and would keep it
+        return pa.array(rows, pa.binary())
 
     rows = documents.select(text_column, lang_column, fold(F.col(id_column)).alias("__fold"))
     sample = labelled_sample(rows, per_language, text_column, lang_column)
@@ -106,7 +109,8 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def classify(texts: pa.Array) -> pa.Array:
-        values = [m @ model.weights for m in presence(texts.to_pylist())]
+        values = [m @ model.weights for m in presence(text.as_py() for text in texts)]
+        pa.default_memory_pool().release_unused()
         scores = np.concatenate(values) if values else np.zeros((0, len(model.languages)))
         best = scores.argmax(axis=1)
         names = pa.array([model.languages[i] for i in best], pa.string())

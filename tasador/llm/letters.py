@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,7 @@ def code_of_character() -> np.ndarray:
     return np.where(letters, np.arange(0x110000) % 1023 + 1, BOUNDARY).astype(np.int16)
 
 
-def letter_blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def letter_blocks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of rows as (codes, start of each row). Every row begins and ends with a boundary."""
     block: list[str] = []
     size = 0
