@@ -57,6 +57,14 @@ def test_large_fits_remember_nodes_and_grow_the_same_trees(run, monkeypatch):
     assert [t.toDebugString.split("\n", 1)[1] for t in small.trees] == [t.toDebugString.split("\n", 1)[1] for t in large.trees]
 
 
+def test_large_fits_use_all_rows(run):
+    split = run.split
+    train = split.split_features.where(~F.col("is_test"))
+    few, many = (training.fit_forest(train, split.scaler, 3, rows) for rows in (split.train_rows, 20_000_000))
+    assert [t.toDebugString.split("\n", 1)[1] for t in few.trees] == [t.toDebugString.split("\n", 1)[1] for t in many.trees]
+    assert [training.fits_at_once(rows) for rows in (0, 1_000_000, 3_000_000, 20_000_000)] == [6, 6, 2, 1]
+
+
 def test_confusion_cells_sum_to_quotas(run):
     cells = confusion_matrix(run.test_predictions).collect()
     assert len(cells) == 9
