@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasador.operators.features import encode_categories, fit_scaler, price_band
 from tasador.plans.prepare import PreparedListings, clean_listings, prepare_from_clean
-from tasador.plans.training import fit_forest, fit_partitions, predict
+from tasador.plans.training import fit_partitions, forests_of, predict
 
 SCHEMA = (
     "quarter string, train_rows bigint, test_rows bigint, train_p33 double, train_p66 double, test_p33 double, "
@@ -35,7 +35,7 @@ def backtest_quarter(captures: DataFrame, quarter: str, n_trees: int = TREES) ->
     rows = train.features.count()
     fitted = train.features.repartition(fit_partitions(rows), "row_id").sortWithinPartitions("row_id")
     scaler = fit_scaler(fitted)
-    forest = fit_forest(fitted, scaler, n_trees, rows)
+    forest = forests_of(fitted, scaler, rows)(n_trees)
     coded = encode_categories(test.labelled_text, train.vocabulary)
     agrees = price_band(F.col("price_per_m2"), train.thresholds) == F.col("label")
     right = predict(forest, coded.withColumn("agrees", agrees), scaler).agg(
