@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,13 @@ def test_leaves_hold_all_sampled_rows(listings):
         leaves = of_tree.where("feature < 0").agg(F.sum("size"), F.min("size")).first()
         assert leaves[0] == of_tree.where("node = 1").first()["size"] and leaves[1] >= MIN_SAMPLES_LEAF
         assert 0.9 * ROWS < leaves[0] < 1.1 * ROWS
+
+
+def test_rows_are_counted_by_node_from_their_numbers_alone():
+    rows = np.array([[7, 1, 0], [7, 2, 1], [9, 2, 1]], np.uint8)  # two features and the class
+    codes, tried = forest.coded(rows), np.array([[0], [1]])
+    counts = forest.histograms(codes, [np.array([0, 1, 1]), np.array([2])], tried)
+    assert counts.shape == (2, 1, 256, 3) and counts.sum() == 4
+    assert counts[0, 0, 7].tolist() == [1, 2, 0] and counts[1, 0, 2].tolist() == [0, 1, 0]
+    left, right = forest.parted(codes, np.array([0, 1, 2]), 1, 1)
+    assert left.tolist() == [0] and right.tolist() == [1, 2]
