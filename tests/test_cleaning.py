@@ -134,3 +134,8 @@ def test_sanitized_ratios_never_fail(spark):
     )
     rows = add_ratios(df).select("price_per_m2", "room_density", "expenses_ratio").collect()
     assert [tuple(r) for r in rows] == [(0.0, 0.0, 0.0), (0.0, 0.0, 0.0), (5.0, 0.0, 0.0)]
+
+
+def test_each_number_is_parsed_once(raw):
+    plan = clean_listings(raw).rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") == 6  # one for each numeric column
