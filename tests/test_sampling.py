@@ -74,3 +74,18 @@ def test_rows_without_a_key_get_repeatable_ids(spark):
     found = {tuple(r) for r in with_row_id(table).collect()}
     assert len({r[0] for r in found}) == 5 and sorted(map(repr, (r[1:] for r in found))) == sorted(repr(tuple(r)) for r in table.collect())
     assert {tuple(r) for r in with_row_id(table.repartition(4)).collect()} == found
+
+
+def test_folds_read_their_rows_once_if_these_are_counted_elsewhere(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counts = {"BARATO": 7, "CARO": 5, "REGULAR": 8}
+    df = labelled(spark, counts)
+    folds = stratified_folds(df.mapInArrow(counted, df.schema), counts=counts, counted_in=df).collect()
+    assert read.value == 20
+    assert sorted(folds) == sorted(stratified_folds(df).collect())
