@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,10 @@ def test_report_text(spark, values, text):
     for band, advice in RECOMMENDATIONS.items():
         text = text.replace(f"%{band}%", advice)
     assert report == text
+
+
+def test_generated_code_of_validation_is_small_enough_to_be_compiled(spark, capsys):
+    rows = spark.createDataFrame([("t", 1, record_of(BASE), None)], "source string, position bigint, record map<string,string>, error string")
+    validate_requests(rows).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000  # the JVM interprets longer methods
